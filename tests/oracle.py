@@ -1,0 +1,68 @@
+"""Compare a Spark result with the same query written in SQL and run by DuckDB."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
+    """Run `sql` in DuckDB with every Parquet table of `tables_dir` as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(tables_dir, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _sort_key(row):
+    return tuple((x is None, str(type(x)), str(x) if not isinstance(x, float) else f"{x:.6e}") for x in row)
+
+
+def _close(a, b, rel, abs_tol):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        if isinstance(a, str) or isinstance(b, str):
+            return a == b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(spark_df, sql: str, tables_dir: str, rel: float = 1e-9, abs_tol: float = 1e-6,
+                     ordered: bool = False) -> int:
+    """Assert that `spark_df` and the DuckDB result hold the same multiset of rows."""
+    cols, expected = duckdb_rows(sql, tables_dir)
+    got_rows = spark_df.collect()
+    assert list(spark_df.columns) == cols, (spark_df.columns, cols)
+    got = [tuple(_norm(v) for v in r) for r in got_rows]
+    exp = [tuple(_norm(v) for v in r) for r in expected]
+    assert len(got) == len(exp), (len(got), len(exp))
+    if not ordered:
+        got = sorted(got, key=_sort_key)
+        exp = sorted(exp, key=_sort_key)
+    for g, e in zip(got, exp):
+        assert _close(g, e, rel, abs_tol), (g, e)
+    return len(got)
