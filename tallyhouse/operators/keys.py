@@ -65,6 +65,18 @@ def prefix_sums(df: DataFrame, order: Sequence[str], value: str, column: str = "
     return joined.select(*df.columns, total_before.cast("bigint").alias(column))
 
 
+def global_rank(df: DataFrame, value: str, column: str = "rank") -> DataFrame:
+    """Add `column`: 1 + the number of rows with a smaller `value` (ties share a rank).
+
+    Rows are first counted per distinct value, so the ordering work runs over the
+    distinct values, split across tasks by `prefix_sums`, never over one task.
+    """
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    before = prefix_sums(counts, [value], "_n", column="_before")
+    ranks = before.select(F.col(value).alias("_rank_value"), (F.col("_before") + 1).cast("int").alias(column))
+    return df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"])).drop("_rank_value")
+
+
 def duplicate_keys(df: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """Key values held by two or more rows, with their row count as `copies`."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"), *extra).where(F.col("copies") > 1)

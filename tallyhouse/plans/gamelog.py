@@ -365,7 +365,7 @@ def curated_log_merge_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- the same results in SQL
 # Written for DuckDB over the stored tables, as an independent check of the plans above.
 
-_RAW_LOGS_CTE = r"""
+RAW_LOGS_CTE = r"""
 first_landing AS (
     SELECT r.* FROM game_log_records r
     JOIN (SELECT log_file_name, min(landed_at) AS landed_at FROM game_log_records GROUP BY 1) f
@@ -388,7 +388,7 @@ raw_logs AS (
     FROM parsed
 )"""
 
-_ENRICHED_LOGS_CTE = _RAW_LOGS_CTE + r""",
+_ENRICHED_LOGS_CTE = RAW_LOGS_CTE + r""",
 ip_parts AS (
     SELECT *, [try_cast(split_part(ip_address, '.', i) AS BIGINT) FOR i IN range(1, 5)] AS p,
            [length(ltrim(split_part(ip_address, '.', i), '0')) FOR i IN range(1, 5)] AS w
@@ -438,13 +438,13 @@ sessions AS (
     FROM curated
 )"""
 
-RAW_LOGS_SQL = "WITH " + _RAW_LOGS_CTE + "\nSELECT * FROM raw_logs"
+RAW_LOGS_SQL = "WITH " + RAW_LOGS_CTE + "\nSELECT * FROM raw_logs"
 
 ENRICHED_LOGS_SQL = "WITH " + _ENRICHED_LOGS_CTE + "\nSELECT * FROM enriched"
 
 CURATED_EVENTS_SQL = "WITH " + _CURATED_EVENTS_CTE + "\nSELECT * FROM curated"
 
-PENDING_ROWS_SQL = "WITH " + _RAW_LOGS_CTE + """
+PENDING_ROWS_SQL = "WITH " + RAW_LOGS_CTE + """
 SELECT log_file_name, log_file_row_id, landed_at, true AS has_pending
 FROM raw_logs WHERE landed_at > TIMESTAMP '2025-03-01 00:00:00'"""
 
