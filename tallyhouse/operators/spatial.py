@@ -10,7 +10,7 @@ exact distance filter follows. No pair further apart than about three cells is e
 formed, and nothing is dropped.
 
 `nearest` finds the k nearest targets of each centre (ties included) by running that
-join with a radius that doubles until every centre has k targets inside it; a centre
+join with a radius that grows (doubles by default) until every centre has k targets inside it; a centre
 is settled once its k-th distance lies within the searched radius, which makes the
 answer exact.
 """
@@ -31,13 +31,17 @@ def _band_height_deg(radius_m: float, sphere: float) -> float:
     return min(180.0, math.degrees(radius_m / sphere))
 
 
-def _cell_width(band: Column, h: float) -> Column:
+def _as_col(x) -> Column:
+    return x if isinstance(x, Column) else F.lit(float(x))
+
+
+def _cell_width(band: Column, h: Column) -> Column:
     """Longitude width of the cells of one band, from the band's latitude furthest from the equator."""
-    lo = band * F.lit(h) - 90
-    hi = lo + F.lit(h)
+    lo = band * h - 90
+    hi = lo + h
     far = F.least(F.greatest(F.abs(lo), F.abs(hi)), F.lit(90.0))
     cos_far = F.cos(F.radians(far))
-    width = F.lit(h) / cos_far
+    width = h / cos_far
     return F.when((cos_far <= 1e-9) | (width >= 360), F.lit(360.0)).otherwise(width)
 
 
@@ -45,38 +49,53 @@ def _cells_in_band(width: Column) -> Column:
     return F.greatest(F.ceil(F.lit(360.0) / width), F.lit(1)).cast("long")
 
 
+def cell_of(lat: Column, lng: Column, h) -> Column:
+    """struct(band, cell) of a point on the grid whose band height is `h` degrees."""
+    h = _as_col(h)
+    band = F.floor((lat + 90) / h).cast("long")
+    width = _cell_width(band, h)
+    cell = F.pmod(F.floor((lng + 180) / width).cast("long"), _cells_in_band(width))
+    return F.struct(band.alias("band"), cell.alias("cell"))
+
+
+def cells_reached(lat: Column, lng: Column, h) -> Column:
+    """array<struct(band, cell)>: every cell a disc of angular radius `h` degrees touches."""
+    h = _as_col(h)
+    max_band = F.ceil(F.lit(180.0) / h).cast("long") - 1
+    lo_band = F.greatest(F.floor((lat - h + 90) / h), F.lit(0)).cast("long")
+    hi_band = F.least(F.floor((lat + h + 90) / h).cast("long"), max_band)
+    sin_delta = F.sin(F.radians(h))
+
+    def band_cells(b: Column) -> Column:
+        width = _cell_width(b, h)
+        n_cells = _cells_in_band(width)
+        b_lo = b * h - 90
+        near_lo = F.greatest(b_lo, lat - h)
+        near_hi = F.least(b_lo + h, lat + h)
+        far = F.least(F.greatest(F.abs(near_lo), F.abs(near_hi)), F.lit(90.0))
+        ratio = sin_delta / F.cos(F.radians(far))
+        span = F.when(ratio >= 1, F.lit(180.0)).otherwise(F.degrees(F.asin(ratio)))
+        first = F.floor((lng - span + 180) / width).cast("long")
+        last = F.floor((lng + span + 180) / width).cast("long")
+        idx = F.when((last - first + 1) >= n_cells, F.sequence(F.lit(0).cast("long"), n_cells - 1)).otherwise(
+            F.transform(F.sequence(first, last), lambda c: F.pmod(c, n_cells)))
+        return F.transform(idx, lambda c: F.struct(b.alias("band"), c.alias("cell")))
+
+    return F.array_distinct(F.flatten(F.transform(F.sequence(lo_band, hi_band), band_cells)))
+
+
 def point_cells(df: DataFrame, lat: str, lng: str, radius_m: float, sphere: float = EARTH_RADIUS_M) -> DataFrame:
     """The one grid cell of each point: columns `_band`, `_cell`."""
-    h = _band_height_deg(radius_m, sphere)
-    band = F.floor((F.col(lat) + 90) / F.lit(h)).cast("long")
-    width = _cell_width(band, h)
-    cell = F.pmod(F.floor((F.col(lng) + 180) / width).cast("long"), _cells_in_band(width))
-    return df.withColumn("_band", band).withColumn("_cell", cell)
+    c = cell_of(F.col(lat), F.col(lng), _band_height_deg(radius_m, sphere))
+    return df.withColumn("_bc", c).select("*", F.col("_bc.band").alias("_band"), F.col("_bc.cell").alias("_cell")) \
+        .drop("_bc")
 
 
 def reach_cells(df: DataFrame, lat: str, lng: str, radius_m: float, sphere: float = EARTH_RADIUS_M) -> DataFrame:
     """One row per grid cell that a disc of `radius_m` around each point touches."""
-    h = _band_height_deg(radius_m, sphere)
-    delta = math.radians(h)
-    max_band = math.ceil(180.0 / h) - 1
-    lo_band = F.greatest(F.floor((F.col(lat) - h + 90) / F.lit(h)), F.lit(0)).cast("long")
-    hi_band = F.least(F.floor((F.col(lat) + h + 90) / F.lit(h)), F.lit(max_band)).cast("long")
-    with_band = df.withColumn("_band", F.explode(F.sequence(lo_band, hi_band)))
-    width = _cell_width(F.col("_band"), h)
-    n_cells = _cells_in_band(width)
-    # Furthest latitude a reachable point can have inside this band.
-    b_lo = F.col("_band") * F.lit(h) - 90
-    near_lo = F.greatest(b_lo, F.col(lat) - h)
-    near_hi = F.least(b_lo + F.lit(h), F.col(lat) + h)
-    far = F.least(F.greatest(F.abs(near_lo), F.abs(near_hi)), F.lit(90.0))
-    ratio = F.lit(math.sin(delta)) / F.cos(F.radians(far))
-    span = F.when(ratio >= 1, F.lit(180.0)).otherwise(F.degrees(F.asin(ratio)))
-    first = F.floor((F.col(lng) - span + 180) / width).cast("long")
-    last = F.floor((F.col(lng) + span + 180) / width).cast("long")
-    whole_ring = (last - first + 1) >= n_cells
-    cells = F.when(whole_ring, F.sequence(F.lit(0).cast("long"), n_cells - 1)).otherwise(
-        F.transform(F.sequence(first, last), lambda c: F.pmod(c, n_cells)))
-    return with_band.withColumn("_cell", F.explode(F.array_distinct(cells)))
+    reached = cells_reached(F.col(lat), F.col(lng), _band_height_deg(radius_m, sphere))
+    return df.withColumn("_bc", F.explode(reached)) \
+        .select("*", F.col("_bc.band").alias("_band"), F.col("_bc.cell").alias("_cell")).drop("_bc")
 
 
 def within_distance(centers: DataFrame, targets: DataFrame, radius_m: float,
@@ -99,11 +118,13 @@ def within_distance(centers: DataFrame, targets: DataFrame, radius_m: float,
 def nearest(centers: DataFrame, targets: DataFrame, k: int, center_key: str,
             center_lat: str = "c_lat", center_lng: str = "c_lng",
             target_lat: str = "t_lat", target_lng: str = "t_lng",
-            distance: str = "distance", rank: str = "rank",
-            start_radius_m: float = 1000.0, sphere: float = EARTH_RADIUS_M) -> DataFrame:
+            distance: str = "distance", rank: str = "rank", keep: Column | None = None,
+            start_radius_m: float = 1000.0, growth: float = 2.0, sphere: float = EARTH_RADIUS_M) -> DataFrame:
     """For each centre, the targets whose distance rank (with gaps) is at most `k`.
 
     `rank` counts from 1 and ties share a rank, so more than k rows may come back.
+    `keep`, a condition over centre and target columns, excludes pairs (for example
+    a centre's own points) before ranking.
     """
     spark = centers.sparkSession
     full = _HALF_CIRCUMFERENCE_FACTOR * sphere
@@ -114,17 +135,60 @@ def nearest(centers: DataFrame, targets: DataFrame, k: int, center_key: str,
         radius = min(radius, full)
         pairs = within_distance(pending, targets, radius, center_lat, center_lng, target_lat, target_lng,
                                 distance, sphere)
-        counts = pairs.groupBy(center_key).agg(F.count(F.lit(1)).alias("_n"))
-        settled_keys = counts.where(F.col("_n") >= k) if radius < full else counts
-        settled = pairs.join(settled_keys.select(center_key), center_key, "left_semi")
+        if keep is not None:
+            pairs = pairs.where(keep)
+        # Rank within each centre; a centre is settled when its k-th rank exists.
         w = Window.partitionBy(center_key).orderBy(F.col(distance))
-        ranked = settled.withColumn(rank, F.rank().over(w)).where(F.col(rank) <= k)
+        ranked = pairs.withColumn(rank, F.rank().over(w)).where(F.col(rank) <= k) \
+            .withColumn("_count", F.count(F.lit(1)).over(Window.partitionBy(center_key)))
         ranked = ranked.checkpoint(eager=True)
-        found = ranked if found is None else found.unionByName(ranked)
+        settled_keys = ranked.where(F.col("_count") >= k) if radius < full else ranked
+        settled_keys = settled_keys.select(center_key).distinct()
+        kept = ranked.join(settled_keys, center_key, "left_semi").drop("_count")
+        found = kept if found is None else found.unionByName(kept)
         if radius >= full:
             break
-        pending = pending.join(settled_keys.select(center_key), center_key, "left_anti").checkpoint(eager=True)
+        pending = pending.join(settled_keys, center_key, "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
-        radius *= 2
+        radius *= growth
     return found if found is not None else spark.createDataFrame([], centers.schema)
+
+
+def distance_to_some_other(centres: DataFrame, points: DataFrame, group: str,
+                           sphere: float = EARTH_RADIUS_M, finest_m: float = 1000.0,
+                           factor: float = 4.0) -> DataFrame:
+    """For each centre, the distance to one nearby point of another group: an upper bound.
+
+    `centres` and `points` both have columns `group`, `lat`, `lng`. The grid is built
+    at radii finest_m, finest_m * factor, ... up to the whole sphere, all levels in one
+    pass. Per level and cell, one point of each group is kept together with the
+    smallest and largest group present. Each centre takes the finest level at which a
+    cell it reaches holds another group, and is measured against the kept points of
+    the other groups there. The result is a true point distance, so it bounds the
+    distance to that group from above.
+    """
+    full = _HALF_CIRCUMFERENCE_FACTOR * sphere
+    heights = []
+    r = finest_m
+    while r < full:
+        heights.append(_band_height_deg(r, sphere))
+        r *= factor
+    heights.append(180.0)
+    levels = F.posexplode(F.array(*[F.lit(h) for h in heights])).alias("_level", "_h")
+    pts = points.select(F.col(group).alias("_g"), F.col("lat").alias("_lat"), F.col("lng").alias("_lng"), levels)
+    cells = pts.select("_g", "_lat", "_lng", "_level",
+                       cell_of(F.col("_lat"), F.col("_lng"), F.col("_h")).alias("_bc")) \
+        .select("_g", "_lat", "_lng", "_level", F.col("_bc.band").alias("_band"), F.col("_bc.cell").alias("_cell"))
+    keys = ["_level", "_band", "_cell"]
+    reps = cells.groupBy(*keys, "_g").agg(F.min(F.struct("_lat", "_lng")).alias("_p"))
+    summaries = reps.groupBy(*keys).agg(F.min("_g").alias("_gmin"), F.max("_g").alias("_gmax"))
+    cen = centres.select(F.col(group).alias("_c"), F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"), levels)
+    reaches = cen.select("_c", "c_lat", "c_lng", "_level",
+                         F.explode(cells_reached(F.col("c_lat"), F.col("c_lng"), F.col("_h"))).alias("_bc")) \
+        .select("_c", "c_lat", "c_lng", "_level", F.col("_bc.band").alias("_band"), F.col("_bc.cell").alias("_cell"))
+    other_here = (F.col("_gmin") != F.col("_c")) | (F.col("_gmax") != F.col("_c"))
+    finest = reaches.join(summaries, keys).where(other_here).groupBy("_c").agg(F.min("_level").alias("_level"))
+    near = reaches.join(finest, ["_c", "_level"]).join(reps, keys).where(F.col("_g") != F.col("_c"))
+    d = haversine(F.col("c_lat"), F.col("c_lng"), F.col("_p._lat"), F.col("_p._lng"), sphere)
+    return near.groupBy("_c").agg(F.min(d).alias("bound")).withColumnRenamed("_c", group)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents as J
 from tallyhouse.functions.geo import haversine, path_length, plain_number
+from tallyhouse.operators.line_distance import arcs_of, nearest_lines
 from tallyhouse.operators.ordered import with_next
 from tallyhouse.session import new_work_dir, read_table
 from tallyhouse.sources.tables import write_table
@@ -119,6 +120,22 @@ def wkt_lines(points: DataFrame) -> DataFrame:
                             .otherwise(F.concat(F.lit("LINESTRING("), "_body", F.lit(")"))).alias("wkt"))
 
 
+def nearest_trails(points: DataFrame) -> DataFrame:
+    """For each trail of two or more vertices, the other such trail nearest to it by line distance."""
+    pts = distinct_points(points)
+    linked = with_next(pts, group=["trail_name"], bucket=_bucket(pts), order=ORDER,
+                       values=["longitude", "latitude"]).select(
+        F.col("trail_name").alias("line"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng"),
+        F.col("next_latitude").alias("next_lat"), F.col("next_longitude").alias("next_lng"))
+    linked = linked.checkpoint(eager=True)  # read by every search round below
+    arcs = arcs_of(linked)
+    lines = arcs.select("line").distinct()
+    vertices = linked.join(lines, "line", "left_semi").select("line", "lat", "lng")
+    starts = trail_starts(points).select(F.col("trail_name").alias("line"), F.col("start_lat").alias("lat"),
+                                         F.col("start_lng").alias("lng")).join(lines, "line", "left_semi")
+    return nearest_lines(arcs, vertices, starts)
+
+
 # ---------------------------------------------------------------- queries
 
 def trail_lines_from_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,6 +153,10 @@ def trail_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def nearest_trail_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest_trails(read_table(spark, tables_dir, "trail_points"))
+
+
 def trail_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelope(read_table(spark, tables_dir, "trail_points"))
 
