@@ -1,4 +1,9 @@
-"""IPv4 address parsing as native column expressions (no Python per row)."""
+"""IPv4 address parsing as native column expressions (no Python per row).
+
+The parse is one anchored regular expression, one split and four integer casts, so
+it stays cheap even where the optimizer evaluates it more than once (a join on the
+parsed value gets an inferred not-null filter below the projection).
+"""
 
 from __future__ import annotations
 
@@ -11,25 +16,35 @@ from pyspark.sql import functions as F
 IPV4_SHAPE = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
-def _octets(address: Column) -> list[Column]:
-    # split_part never fails past the end; leading zeros are dropped but one digit is kept.
-    return [
-        F.regexp_replace(F.split_part(address, F.lit("."), F.lit(i)), r"^0+(?=[0-9])", "")
-        for i in range(1, 5)
-    ]
+def _octet_values(address: Column) -> list[Column]:
+    parts = F.split(address, r"\.")
+    values = []
+    for i in range(1, 5):
+        text = F.try_element_at(parts, F.lit(i))
+        # Leading zeros are allowed; only very long digit runs need them stripped before the cast.
+        long_run = F.regexp_replace(text, r"^0+(?=[0-9])", "")
+        values.append(F.when(F.length(text) <= 9, text.try_cast("int")).otherwise(
+            F.when(F.length(long_run) <= 3, long_run.try_cast("int"))))
+    return values
+
+
+def _parsed(address: Column) -> tuple[Column, Column]:
+    values = _octet_values(address)
+    ok = address.rlike(IPV4_SHAPE) & reduce(lambda a, b: a & b, [v.between(0, 255) for v in values])
+    number = reduce(lambda acc, v: F.shiftleft(acc, 8) + v, [v.cast("long") for v in values[1:]],
+                    values[0].cast("long"))
+    return F.coalesce(ok, F.lit(False)), number
 
 
 def ipv4_is_valid(address: Column) -> Column:
     """True when the text is a dotted quad with each part 0-255 (leading zeros allowed)."""
-    in_range = [(F.length(o) <= 3) & (o.try_cast("int") <= 255) for o in _octets(address)]
-    return F.coalesce(address.rlike(IPV4_SHAPE) & reduce(lambda a, b: a & b, in_range), F.lit(False))
+    return _parsed(address)[0]
 
 
 def ipv4_to_long(address: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid dotted quad, else NULL."""
-    octets = [o.try_cast("long") for o in _octets(address)]
-    value = reduce(lambda acc, o: F.shiftleft(acc, 8) + o, octets[1:], octets[0])
-    return F.when(ipv4_is_valid(address), value)
+    ok, number = _parsed(address)
+    return F.when(ok, number)
 
 
 def ipv4_block(value: Column, bits: int = 16) -> Column:

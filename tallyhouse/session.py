@@ -17,9 +17,29 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Below this estimated size a table is not worth spreading over more tasks.
+SPREAD_MIN_BYTES = 4 << 20
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored Parquet table."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one stored Parquet table, spread over the cluster when its scan is too narrow."""
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
+    """Round-robin `df` over the cluster's parallelism when its scan yields fewer splits.
+
+    A large table in few files (or one Parquet row group) is read by few tasks, and
+    everything up to the first shuffle would run on those few cores. A table already
+    split wider than the cluster, as any large table is, is returned unchanged, so no
+    shuffle is added where the scan itself spreads the work.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if target <= 1 or df.rdd.getNumPartitions() >= target:
+        return df
+    if estimated_bytes(df) < min_bytes:
+        return df
+    return df.repartition(target)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,12 +62,24 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark `df` for broadcast only after proving it holds at most `max_rows` rows.
+# Largest optimizer size estimate, in bytes, accepted as proof that a side is small.
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of `df` (file sizes carried through the plan)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Mark `df` for broadcast only when it is proven small.
 
-    The check reads at most `max_rows + 1` rows. Past the bound the frame is returned
-    as it is, so the join falls back to a shuffled join (with skew splitting by AQE).
+    Proof is either the optimizer's size estimate being under `max_bytes`, or a
+    count that reads at most `max_rows + 1` rows. Past both bounds the frame is
+    returned as it is, so the join falls back to a shuffled join (with skew
+    splitting by AQE).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes or df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
