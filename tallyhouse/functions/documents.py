@@ -37,3 +37,9 @@ def array_at(doc: Column, path: str) -> Column:
 def array_length(doc: Column, path: str) -> Column:
     """Number of elements of the array at `path`; NULL when absent or not an array."""
     return F.array_size(array_at(doc, path))
+
+
+def row_as_document(*columns: str) -> Column:
+    """The named columns of a row (all when none are named) as one VARIANT object."""
+    cols = [F.col(c) for c in columns] if columns else [F.col("*")]
+    return F.to_variant_object(F.struct(*cols))

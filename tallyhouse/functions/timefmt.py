@@ -31,3 +31,17 @@ def compact_wall_time(ts: Column) -> Column:
 def local_wall_time(utc_wall_time: Column, zone: Column) -> Column:
     """Wall time in `zone` of the instant whose UTC wall time is given (DST included)."""
     return F.convert_timezone(F.lit("UTC"), zone, utc_wall_time)
+
+
+# Date and time layouts accepted when a load states no format, tried in this order.
+AUTO_TIMESTAMP_FORMATS = (
+    "yyyy-MM-dd HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd'T'HH:mm:ss",
+    "yyyy-MM-dd HH:mm", "yyyy-MM-dd", "yyyy/MM/dd HH:mm:ss", "yyyy/MM/dd", "MM/dd/yyyy HH:mm:ss", "MM/dd/yyyy",
+    "dd-MMM-yyyy", "d MMM yyyy",
+)
+
+
+def parse_any_wall_time(text: Column, formats=AUTO_TIMESTAMP_FORMATS) -> Column:
+    """Wall time from text in any of the accepted layouts (first that fits); NULL otherwise."""
+    trimmed = F.trim(text)
+    return F.coalesce(*[F.try_to_timestamp(trimmed, F.lit(f)).cast("timestamp_ntz") for f in formats])

@@ -108,6 +108,13 @@ class StagedLoad:
         recorded = self.spark.read.parquet(self.history_path).select("load_id").distinct()
         return data.join(recorded, "load_id", "left_semi").drop("load_id")
 
+    def errors(self, load_id: int | None = None) -> DataFrame:
+        """Rejected lines of one recorded load, by default the latest one."""
+        history = self.spark.read.parquet(self.history_path)
+        if load_id is None:
+            load_id = history.agg(F.max("load_id")).collect()[0][0]
+        return self.spark.read.parquet(self.rejects_path).where(F.col("load_id") == load_id)
+
     def load(self, files: DataFrame, lines: DataFrame, policy=L.load_continue, force: bool = False) -> int | None:
         """Load the chosen files that still need loading; returns the new load id (None if none)."""
         history = self.history()

@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 from tallyhouse.session import bounded_broadcast
 
 
-def field_pattern(sep: str = ";", quote: str = '"') -> str:
+def field_pattern(sep: str = ";", quote: str | None = '"') -> str:
     """Regex whose group 1 is one field, when run over the line plus a trailing separator."""
-    s, q = re.escape(sep), re.escape(quote)
+    s = re.escape(sep)
+    if not quote:
+        return f"([^{s}]*){s}"
+    q = re.escape(quote)
     return f"({q}[^{q}]*{q}|[^{s}]*){s}"
 
 
-def split_fields(line: Column, sep: str = ";", quote: str = '"') -> Column:
+def split_fields(line: Column, sep: str = ";", quote: str | None = '"') -> Column:
     """Fields of a delimited line, separators inside quotes kept, enclosing quotes removed.
 
-    An empty line has one empty field. No field is trimmed.
+    An empty line has one empty field. No field is trimmed. `quote=None` turns
+    quoting off, so quote characters are ordinary text.
     """
     raw = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field_pattern(sep, quote)), 1)
+    if not quote:
+        return raw
     q = re.escape(quote)
     return F.transform(raw, lambda f: F.regexp_replace(f, f"(?s)^{q}(.*){q}\\z", "$1"))
 

@@ -56,3 +56,14 @@ def test_column_changes_fill_old_rows(spark, small_dir):
     assert "menu_type_id" not in df.columns
     assert df.where("is_seasonal = false").count() == df.count() > 0
     assert df.where("promo_note is null").count() == df.count()
+
+
+def test_row_as_document_and_loose_times(spark):
+    from pyspark.sql import functions as F
+    from tallyhouse.functions.documents import row_as_document
+    from tallyhouse.functions.timefmt import parse_any_wall_time
+    df = spark.createDataFrame([(1, "a", " 2025-02-05 10:11:12 "), (2, None, "02/05/2025"), (3, "c", "soon")],
+                               "id int, name string, t string")
+    docs = df.select(row_as_document("id", "name").alias("v"), parse_any_wall_time(F.col("t")).alias("ts"))
+    got = [(r.i, r.ts) for r in docs.select(F.try_variant_get("v", "$.id", "int").alias("i"), "ts").collect()]
+    assert got == [(1, dt.datetime(2025, 2, 5, 10, 11, 12)), (2, dt.datetime(2025, 2, 5)), (3, None)]

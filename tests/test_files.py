@@ -74,3 +74,9 @@ def test_typed_read_with_json_field(spark, tmp_path):
     got = sorted((r.menu_id, r.n) for r in df.select(
         "menu_id", F.array_size(F.try_variant_get("metrics", "$.ingredients", "array<string>")).alias("n")).collect())
     assert got == [(1, 2), (2, None)]
+
+
+def test_unquoted_fields_keep_quote_characters(spark, tmp_path):
+    _write(str(tmp_path / "q" / "raw.txt"), 'a%"b%c\n')
+    got = fs.read_delimited(spark, str(tmp_path / "q"), sep="%", n_fields=3, quote=None).collect()
+    assert [(r.c1, r.c2, r.c3) for r in got] == [("a", '"b', "c")]

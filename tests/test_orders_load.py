@@ -114,3 +114,11 @@ def test_staged_load_skips_loaded_files_on_rerun(spark, small_dir, tmp_path):
     hist = target.history()
     assert hist.select("load_id").distinct().count() == 2
     assert hist.where("status = 'LOADED'").count() > 0
+
+
+def test_errors_of_a_recorded_load(spark, small_dir, tmp_path):
+    files, lines = o._stage(spark, small_dir)
+    target = o.StagedLoad(spark, str(tmp_path / "store"))
+    load_id = target.load(files, lines)
+    assert target.errors(load_id).count() == L.validation_errors(o.checked_lines(files, lines)).count()
+    assert target.errors().count() == target.errors(load_id).count()
