@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.plans import checks as c
 
-from oracle import assert_same_rows
+from sql_compare import assert_same_rows
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

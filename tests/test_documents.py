@@ -5,7 +5,7 @@ import pytest
 from tallyhouse.plans import documents as d
 from tallyhouse.plans import menu as m
 
-from oracle import assert_same_rows
+from sql_compare import assert_same_rows
 
 CASES = [
     (d.staff_profile_view, d.STAFF_VIEW_SQL),

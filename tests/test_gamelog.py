@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import gamelog as g
 
-from oracle import assert_same_rows
+from sql_compare import assert_same_rows
 
 CASES = [
     (g.game_log_ingest, g.RAW_LOGS_SQL),

@@ -7,7 +7,7 @@ from tallyhouse.plans import iplookup as ip
 from tallyhouse.plans import places as pl
 from tallyhouse.plans import trails as tr
 
-from oracle import assert_same_rows
+from sql_compare import assert_same_rows
 
 CASES = [
     (tr.trail_lines_from_points, tr.TRAIL_LINES_SQL),

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import loading as L
 from tallyhouse.plans import orders_load as o
 
-from oracle import assert_same_rows
+from sql_compare import assert_same_rows
 
 CASES = [
     (o.orders_export_load, o.ORDERS_EXPORT_LOAD_SQL),

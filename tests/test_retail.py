@@ -1,6 +1,6 @@
 from tallyhouse.plans import retail
 
-from oracle import assert_same_rows
+from sql_compare import assert_same_rows
 
 
 def test_pricing_summary_matches_sql(spark, small_dir):
