@@ -127,6 +127,95 @@ def weekday_sales(t: Tables, year: int, gmt_offset: float, k: int = 100) -> Data
         .limit(k)
 
 
+def out_of_zip_brand_revenue(t: Tables, manager_id: int, month: int, year: int, k: int = 100) -> DataFrame:
+    """Store revenue per brand and manufacturer from customers whose home ZIP differs from the store's."""
+    sales = _sold_on(t, "store_sales", (F.col("d_moy") == month) & (F.col("d_year") == year)) \
+        .join(t["item"].where(F.col("i_manager_id") == manager_id), F.col("ss_item_sk") == F.col("i_item_sk")) \
+        .join(t["customer"], F.col("ss_customer_sk") == F.col("c_customer_sk")) \
+        .join(t["customer_address"], F.col("c_current_addr_sk") == F.col("ca_address_sk")) \
+        .join(t["store"], F.col("ss_store_sk") == F.col("s_store_sk")) \
+        .where(F.substring("ca_zip", 1, 5) != F.substring("s_zip", 1, 5))
+    keys = ["i_brand_id", "i_brand", "i_manufact_id", "i_manufact"]
+    return sales.groupBy(*keys).agg(F.sum("ss_ext_sales_price").alias("ext_price")) \
+        .orderBy(_desc("ext_price"), _asc("i_brand"), _asc("i_brand_id"), _asc("i_manufact_id"), _asc("i_manufact")) \
+        .limit(k)
+
+
+def ticket_size_customers(t: Tables, days_of_month: Sequence[tuple[int, int]], years: Sequence[int],
+                          counties: Sequence[str], min_lines: int, max_lines: int) -> DataFrame:
+    """Customers with tickets of a given number of lines, bought by households with more
+    dependants than vehicles in listed counties on listed days of the month."""
+    day_ok = None
+    for lo, hi in days_of_month:
+        term = F.col("d_dom").between(lo, hi)
+        day_ok = term if day_ok is None else day_ok | term
+    homes = t["household_demographics"].where(
+        F.col("hd_buy_potential").isin(">10000", "Unknown") & (F.col("hd_vehicle_count") > 0)
+        & (F.col("hd_dep_count") / F.col("hd_vehicle_count") > 1))
+    tickets = _sold_on(t, "store_sales", day_ok & F.col("d_year").isin(*years)) \
+        .join(t["store"].where(F.col("s_county").isin(*counties)), F.col("ss_store_sk") == F.col("s_store_sk")) \
+        .join(homes, F.col("ss_hdemo_sk") == F.col("hd_demo_sk")) \
+        .groupBy("ss_ticket_number", "ss_customer_sk").agg(F.count(F.lit(1)).alias("cnt")) \
+        .where(F.col("cnt").between(min_lines, max_lines))
+    return tickets.join(t["customer"], F.col("ss_customer_sk") == F.col("c_customer_sk")).select(
+        "c_last_name", "c_first_name", "c_preferred_cust_flag", "ss_ticket_number", "cnt") \
+        .orderBy(_desc("cnt"), _asc("c_last_name"), _asc("c_first_name"), _asc("c_preferred_cust_flag"),
+                 _asc("ss_ticket_number"))
+
+
+def _name_days(t: Tables, fact: str, month_seq_from: int) -> DataFrame:
+    sold = _sold_on(t, fact, F.col("d_month_seq").between(month_seq_from, month_seq_from + 11))
+    return sold.join(t["customer"], F.col(CHANNEL_CUSTOMER[fact]) == F.col("c_customer_sk")) \
+        .select("c_last_name", "c_first_name", "d_date")
+
+
+def name_days_in_all_channels(t: Tables, month_seq_from: int) -> DataFrame:
+    """Number of distinct (last name, first name, day) seen in store, catalog and web sales."""
+    both = _name_days(t, "store_sales", month_seq_from).intersect(_name_days(t, "catalog_sales", month_seq_from)) \
+        .intersect(_name_days(t, "web_sales", month_seq_from))
+    return both.agg(F.count(F.lit(1)).alias("name_days"))
+
+
+def name_days_in_stores_only(t: Tables, month_seq_from: int) -> DataFrame:
+    """Number of distinct (last name, first name, day) seen in store sales but in no other channel."""
+    only = _name_days(t, "store_sales", month_seq_from).subtract(_name_days(t, "catalog_sales", month_seq_from)) \
+        .subtract(_name_days(t, "web_sales", month_seq_from))
+    return only.agg(F.count(F.lit(1)).alias("name_days"))
+
+
+def channel_overlap(t: Tables, month_seq_from: int) -> DataFrame:
+    """Customer-item pairs bought in stores only, by catalogue only, or both, over twelve months."""
+    def pairs(fact: str, cust: str) -> DataFrame:
+        p = CHANNEL_PREFIX[fact]
+        return _sold_on(t, fact, F.col("d_month_seq").between(month_seq_from, month_seq_from + 11)) \
+            .select(F.col(cust).alias(f"{p}_c"), F.col(f"{p}_item_sk").alias(f"{p}_i")).distinct()
+    ss, cs = pairs("store_sales", "ss_customer_sk"), pairs("catalog_sales", "cs_bill_customer_sk")
+    joined = ss.join(cs, (F.col("ss_c") == F.col("cs_c")) & (F.col("ss_i") == F.col("cs_i")), "full")
+    in_s, in_c = F.col("ss_c").isNotNull(), F.col("cs_c").isNotNull()
+    return joined.agg(
+        F.sum(F.when(in_s & ~in_c, 1).otherwise(0)).alias("store_only"),
+        F.sum(F.when(~in_s & in_c, 1).otherwise(0)).alias("catalog_only"),
+        F.sum(F.when(in_s & in_c, 1).otherwise(0)).alias("store_and_catalog"))
+
+
+def half_hour_slots(t: Tables, store_name: str, dep_vehicle: Sequence[tuple[int, int]]) -> DataFrame:
+    """Store sale counts in the eight half hours from 8:30 to 12:30, in one scan."""
+    who = None
+    for dep, veh in dep_vehicle:
+        term = (F.col("hd_dep_count") == dep) & (F.col("hd_vehicle_count") <= dep + 2) if veh is None else \
+            (F.col("hd_dep_count") == dep) & (F.col("hd_vehicle_count") <= veh)
+        who = term if who is None else who | term
+    sales = t["store_sales"].join(t["household_demographics"].where(who), F.col("ss_hdemo_sk") == F.col("hd_demo_sk")) \
+        .join(t["time_dim"].where(F.col("t_hour").between(8, 12)), F.col("ss_sold_time_sk") == F.col("t_time_sk")) \
+        .join(t["store"].where(F.col("s_store_name") == store_name), F.col("ss_store_sk") == F.col("s_store_sk"))
+    slots = [(8, 30), (9, 0), (9, 30), (10, 0), (10, 30), (11, 0), (11, 30), (12, 0)]
+    aggs = []
+    for h, m in slots:
+        hit = (F.col("t_hour") == h) & (F.col("t_minute") >= m) & (F.col("t_minute") < m + 30)
+        aggs.append(F.count(F.when(hit, 1)).alias(f"h{h}_{m:02d}"))
+    return sales.agg(*aggs)
+
+
 # ---------------------------------------------------------------- the reports, with their parameters
 
 def tpcds_q3(t: Tables) -> DataFrame:
@@ -173,10 +262,40 @@ def tpcds_q43(t: Tables) -> DataFrame:
     return weekday_sales(t, year=2000, gmt_offset=-5.0)
 
 
+def tpcds_q19(t: Tables) -> DataFrame:
+    return out_of_zip_brand_revenue(t, manager_id=8, month=11, year=1998)
+
+
+def tpcds_q34(t: Tables) -> DataFrame:
+    return ticket_size_customers(t, [(1, 3), (25, 28)], [1999, 2000, 2001], ["County0", "County1", "County2"], 5, 10)
+
+
+def tpcds_q73(t: Tables) -> DataFrame:
+    return ticket_size_customers(t, [(1, 2)], [1999, 2000, 2001], ["County0", "County1", "County2", "County3"], 1, 5)
+
+
+def tpcds_q38(t: Tables) -> DataFrame:
+    return name_days_in_all_channels(t, month_seq_from=1200)
+
+
+def tpcds_q87(t: Tables) -> DataFrame:
+    return name_days_in_stores_only(t, month_seq_from=1200)
+
+
+def tpcds_q97(t: Tables) -> DataFrame:
+    return channel_overlap(t, month_seq_from=1200)
+
+
+def tpcds_q88(t: Tables) -> DataFrame:
+    return half_hour_slots(t, "ese", [(4, None), (2, None), (0, None)])
+
+
 REPORTS = {
     "tpcds_q3": tpcds_q3, "tpcds_q7": tpcds_q7, "tpcds_q12": tpcds_q12, "tpcds_q20": tpcds_q20,
     "tpcds_q26": tpcds_q26, "tpcds_q42": tpcds_q42, "tpcds_q43": tpcds_q43, "tpcds_q52": tpcds_q52,
-    "tpcds_q55": tpcds_q55, "tpcds_q96": tpcds_q96, "tpcds_q98": tpcds_q98,
+    "tpcds_q55": tpcds_q55, "tpcds_q96": tpcds_q96, "tpcds_q98": tpcds_q98, "tpcds_q19": tpcds_q19,
+    "tpcds_q34": tpcds_q34, "tpcds_q73": tpcds_q73, "tpcds_q38": tpcds_q38, "tpcds_q87": tpcds_q87,
+    "tpcds_q97": tpcds_q97, "tpcds_q88": tpcds_q88,
 }
 
 
@@ -253,3 +372,61 @@ ORDER BY i_category ASC NULLS LAST, i_class ASC NULLS LAST, i_item_id ASC NULLS
 REPORT_SQL["tpcds_q12"] = _SHARE.format(p="ws", fact="web_sales", limit="LIMIT 100")
 REPORT_SQL["tpcds_q20"] = _SHARE.format(p="cs", fact="catalog_sales", limit="LIMIT 100")
 REPORT_SQL["tpcds_q98"] = _SHARE.format(p="ss", fact="store_sales", limit="")
+
+REPORT_SQL["tpcds_q19"] = """
+SELECT i_brand_id, i_brand, i_manufact_id, i_manufact, sum(ss_ext_sales_price) AS ext_price
+FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN item ON ss_item_sk = i_item_sk
+JOIN customer ON ss_customer_sk = c_customer_sk JOIN customer_address ON c_current_addr_sk = ca_address_sk
+JOIN store ON ss_store_sk = s_store_sk
+WHERE i_manager_id = 8 AND d_moy = 11 AND d_year = 1998 AND substr(ca_zip, 1, 5) <> substr(s_zip, 1, 5)
+GROUP BY i_brand_id, i_brand, i_manufact_id, i_manufact
+ORDER BY ext_price DESC NULLS FIRST, i_brand ASC NULLS LAST, i_brand_id ASC NULLS LAST,
+         i_manufact_id ASC NULLS LAST, i_manufact ASC NULLS LAST
+LIMIT 100"""
+
+_TICKETS = """
+SELECT c_last_name, c_first_name, c_preferred_cust_flag, ss_ticket_number, cnt
+FROM (SELECT ss_ticket_number, ss_customer_sk, count(*) AS cnt
+      FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN store ON ss_store_sk = s_store_sk
+      JOIN household_demographics ON ss_hdemo_sk = hd_demo_sk
+      WHERE ({days}) AND d_year IN (1999, 2000, 2001) AND s_county IN ({counties})
+        AND hd_buy_potential IN ('>10000', 'Unknown') AND hd_vehicle_count > 0
+        AND hd_dep_count / hd_vehicle_count > 1
+      GROUP BY ss_ticket_number, ss_customer_sk) t
+JOIN customer ON ss_customer_sk = c_customer_sk
+WHERE cnt BETWEEN {lo} AND {hi}
+ORDER BY cnt DESC NULLS FIRST, c_last_name ASC NULLS LAST, c_first_name ASC NULLS LAST,
+         c_preferred_cust_flag ASC NULLS LAST, ss_ticket_number ASC NULLS LAST"""
+REPORT_SQL["tpcds_q34"] = _TICKETS.format(days="d_dom BETWEEN 1 AND 3 OR d_dom BETWEEN 25 AND 28",
+                                          counties="'County0', 'County1', 'County2'", lo=5, hi=10)
+REPORT_SQL["tpcds_q73"] = _TICKETS.format(days="d_dom BETWEEN 1 AND 2",
+                                          counties="'County0', 'County1', 'County2', 'County3'", lo=1, hi=5)
+
+_NAME_DAYS = """
+SELECT DISTINCT c_last_name, c_first_name, d_date
+FROM {fact} JOIN date_dim ON {p}_sold_date_sk = d_date_sk JOIN customer ON {cust} = c_customer_sk
+WHERE d_month_seq BETWEEN 1200 AND 1211"""
+_S = _NAME_DAYS.format(fact="store_sales", p="ss", cust="ss_customer_sk")
+_C = _NAME_DAYS.format(fact="catalog_sales", p="cs", cust="cs_bill_customer_sk")
+_W = _NAME_DAYS.format(fact="web_sales", p="ws", cust="ws_bill_customer_sk")
+REPORT_SQL["tpcds_q38"] = f"SELECT count(*) AS name_days FROM ({_S} INTERSECT {_C} INTERSECT {_W})"
+REPORT_SQL["tpcds_q87"] = f"SELECT count(*) AS name_days FROM (({_S}) EXCEPT ({_C}) EXCEPT ({_W}))"
+
+REPORT_SQL["tpcds_q97"] = """
+WITH ss AS (SELECT DISTINCT ss_customer_sk AS c, ss_item_sk AS i FROM store_sales
+            JOIN date_dim ON ss_sold_date_sk = d_date_sk WHERE d_month_seq BETWEEN 1200 AND 1211),
+     cs AS (SELECT DISTINCT cs_bill_customer_sk AS c, cs_item_sk AS i FROM catalog_sales
+            JOIN date_dim ON cs_sold_date_sk = d_date_sk WHERE d_month_seq BETWEEN 1200 AND 1211)
+SELECT sum(CASE WHEN ss.c IS NOT NULL AND cs.c IS NULL THEN 1 ELSE 0 END) AS store_only,
+       sum(CASE WHEN ss.c IS NULL AND cs.c IS NOT NULL THEN 1 ELSE 0 END) AS catalog_only,
+       sum(CASE WHEN ss.c IS NOT NULL AND cs.c IS NOT NULL THEN 1 ELSE 0 END) AS store_and_catalog
+FROM ss FULL OUTER JOIN cs ON ss.c = cs.c AND ss.i = cs.i"""
+
+REPORT_SQL["tpcds_q88"] = "SELECT " + ", ".join(
+    f"count(*) FILTER (WHERE t_hour = {h} AND t_minute >= {m} AND t_minute < {m + 30}) AS h{h}_{m:02d}"
+    for h, m in [(8, 30), (9, 0), (9, 30), (10, 0), (10, 30), (11, 0), (11, 30), (12, 0)]) + """
+FROM store_sales JOIN household_demographics ON ss_hdemo_sk = hd_demo_sk
+JOIN time_dim ON ss_sold_time_sk = t_time_sk JOIN store ON ss_store_sk = s_store_sk
+WHERE t_hour BETWEEN 8 AND 12 AND s_store_name = 'ese'
+  AND ((hd_dep_count = 4 AND hd_vehicle_count <= 6) OR (hd_dep_count = 2 AND hd_vehicle_count <= 4)
+       OR (hd_dep_count = 0 AND hd_vehicle_count <= 2))"""
