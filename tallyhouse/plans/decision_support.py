@@ -216,6 +216,109 @@ def half_hour_slots(t: Tables, store_name: str, dep_vehicle: Sequence[tuple[int,
     return sales.agg(*aggs)
 
 
+def state_averages_with_subtotals(t: Tables, gender: str, marital: str, education: str, year: int,
+                                  states: Sequence[str], k: int = 100) -> DataFrame:
+    """Average store quantity and prices per item and state, with a subtotal per item and a grand total.
+
+    `g_state` is 1 on rows where the state is a subtotal, telling it from a NULL state.
+    """
+    demo = t["customer_demographics"].where(
+        (F.col("cd_gender") == gender) & (F.col("cd_marital_status") == marital)
+        & (F.col("cd_education_status") == education))
+    sales = _sold_on(t, "store_sales", F.col("d_year") == year) \
+        .join(demo, F.col("ss_cdemo_sk") == F.col("cd_demo_sk")) \
+        .join(t["store"].where(F.col("s_state").isin(*states)), F.col("ss_store_sk") == F.col("s_store_sk")) \
+        .join(t["item"], F.col("ss_item_sk") == F.col("i_item_sk"))
+    out = sales.rollup("i_item_id", "s_state").agg(
+        F.grouping("s_state").cast("int").alias("g_state"),
+        F.avg(F.col("ss_quantity").cast("double")).alias("agg1"),
+        F.avg(F.col("ss_list_price").cast("double")).alias("agg2"),
+        F.avg(F.col("ss_coupon_amt").cast("double")).alias("agg3"),
+        F.avg(F.col("ss_sales_price").cast("double")).alias("agg4"))
+    return out.orderBy(_asc("i_item_id"), _asc("s_state"), _asc("g_state")).limit(k)
+
+
+def _item_mix(items: DataFrame, mix: Sequence[tuple[Sequence[str], Sequence[str]]]) -> DataFrame:
+    cond = None
+    for categories, classes in mix:
+        term = F.col("i_category").isin(*categories) & F.col("i_class").isin(*classes)
+        cond = term if cond is None else cond | term
+    return items.where(cond)
+
+
+def period_deviation(t: Tables, key: str, period: str, month_seq_from: int,
+                     mix: Sequence[tuple[Sequence[str], Sequence[str]]], k: int = 100) -> DataFrame:
+    """Per `key` (manufacturer or manager) and period (quarter or month) of a year, store sales
+    that differ from the key's average period by more than 10%."""
+    sales = _sold_on(t, "store_sales", F.col("d_month_seq").between(month_seq_from, month_seq_from + 11)) \
+        .join(_item_mix(t["item"], mix), F.col("ss_item_sk") == F.col("i_item_sk")) \
+        .join(t["store"], F.col("ss_store_sk") == F.col("s_store_sk"))
+    per = sales.groupBy(key, period).agg(F.sum("ss_sales_price").alias("sum_sales"))
+    avg = F.avg("sum_sales").over(Window.partitionBy(key))
+    out = per.withColumn("avg_sales", avg.cast("double")).where(
+        F.when(F.col("avg_sales") > 0, F.abs(F.col("sum_sales").cast("double") - F.col("avg_sales")) / F.col("avg_sales"))
+        > 0.1).select(key, "sum_sales", "avg_sales", period)
+    return out.orderBy(_asc("avg_sales"), _asc("sum_sales"), _asc(key), _asc(period)).limit(k)
+
+
+def store_month_deviation(t: Tables, year: int, mix: Sequence[tuple[Sequence[str], Sequence[str]]],
+                          k: int = 100) -> DataFrame:
+    """Monthly store sales per class, brand and store that differ from their yearly average by over 10%."""
+    sales = _sold_on(t, "store_sales", F.col("d_year") == year) \
+        .join(_item_mix(t["item"], mix), F.col("ss_item_sk") == F.col("i_item_sk")) \
+        .join(t["store"], F.col("ss_store_sk") == F.col("s_store_sk"))
+    keys = ["i_category", "i_class", "i_brand", "s_store_name", "s_company_name", "d_moy"]
+    per = sales.groupBy(*keys).agg(F.sum("ss_sales_price").alias("sum_sales"))
+    avg = F.avg("sum_sales").over(Window.partitionBy("i_category", "i_brand", "s_store_name", "s_company_name"))
+    out = per.withColumn("avg_monthly_sales", avg.cast("double")).where(
+        F.when(F.col("avg_monthly_sales") != 0,
+               F.abs(F.col("sum_sales").cast("double") - F.col("avg_monthly_sales")) / F.col("avg_monthly_sales")) > 0.1)
+    gap = (F.col("sum_sales").cast("double") - F.col("avg_monthly_sales")).alias("_gap")
+    return out.select("*", gap).orderBy(_asc("_gap"), _asc("s_store_name"), *[_asc(c) for c in keys]) \
+        .drop("_gap").limit(k)
+
+
+def promoted_share(t: Tables, category: str, gmt_offset: float, year: int, month: int) -> DataFrame:
+    """Store sales of one category to customers in one time zone, and the share sold under a
+    promotion advertised by mail, e-mail or TV, in one scan."""
+    promoted_ids = t["promotion"].where((F.col("p_channel_dmail") == "Y") | (F.col("p_channel_email") == "Y")
+                                        | (F.col("p_channel_tv") == "Y")).select(
+        F.col("p_promo_sk").alias("_promo"), F.lit(True).alias("_promoted"))
+    sales = _sold_on(t, "store_sales", (F.col("d_year") == year) & (F.col("d_moy") == month)) \
+        .join(t["store"].where(F.col("s_gmt_offset") == gmt_offset), F.col("ss_store_sk") == F.col("s_store_sk")) \
+        .join(t["customer"], F.col("ss_customer_sk") == F.col("c_customer_sk")) \
+        .join(t["customer_address"].where(F.col("ca_gmt_offset") == gmt_offset),
+              F.col("c_current_addr_sk") == F.col("ca_address_sk")) \
+        .join(t["item"].where(F.col("i_category") == category), F.col("ss_item_sk") == F.col("i_item_sk")) \
+        .join(promoted_ids, F.col("ss_promo_sk") == F.col("_promo"), "left")
+    totals = sales.agg(F.sum(F.when(F.col("_promoted"), F.col("ss_ext_sales_price"))).alias("promotions"),
+                       F.sum("ss_ext_sales_price").alias("total"))
+    return totals.select("promotions", "total", (F.col("promotions").cast("double") / F.col("total").cast("double") * 100)
+                         .alias("promo_percent"))
+
+
+def morning_evening_ratio(t: Tables, morning: int, evening: int, dep_count: int) -> DataFrame:
+    """Web sales in one morning hour against one evening hour, for one household size."""
+    sales = t["web_sales"].join(t["household_demographics"].where(F.col("hd_dep_count") == dep_count),
+                                F.col("ws_ship_hdemo_sk") == F.col("hd_demo_sk")) \
+        .join(t["time_dim"].where(F.col("t_hour").isin(morning, evening)), F.col("ws_sold_time_sk") == F.col("t_time_sk"))
+    counts = sales.agg(F.count(F.when(F.col("t_hour") == morning, 1)).alias("amc"),
+                       F.count(F.when(F.col("t_hour") == evening, 1)).alias("pmc"))
+    return counts.select(F.try_divide(F.col("amc").cast("decimal(15,4)"), F.col("pmc").cast("decimal(15,4)"))
+                         .cast("double").alias("am_pm_ratio"))
+
+
+def catalog_sales_by_zip(t: Tables, zips: Sequence[str], states: Sequence[str], min_price: float, year: int,
+                         quarter: int, k: int = 100) -> DataFrame:
+    """Catalog sales per customer ZIP in one quarter, for listed ZIPs, listed states or large sales."""
+    sales = _sold_on(t, "catalog_sales", (F.col("d_year") == year) & (F.col("d_qoy") == quarter)) \
+        .join(t["customer"], F.col("cs_bill_customer_sk") == F.col("c_customer_sk")) \
+        .join(t["customer_address"], F.col("c_current_addr_sk") == F.col("ca_address_sk")) \
+        .where(F.substring("ca_zip", 1, 5).isin(*zips) | F.col("ca_state").isin(*states)
+               | (F.col("cs_sales_price") > min_price))
+    return sales.groupBy("ca_zip").agg(F.sum("cs_sales_price").alias("sales")).orderBy(_asc("ca_zip")).limit(k)
+
+
 # ---------------------------------------------------------------- the reports, with their parameters
 
 def tpcds_q3(t: Tables) -> DataFrame:
@@ -290,12 +393,47 @@ def tpcds_q88(t: Tables) -> DataFrame:
     return half_hour_slots(t, "ese", [(4, None), (2, None), (0, None)])
 
 
+MIX_A = [(["Economy", "Promo", "Small"], ["widget", "gear", "plate"]), (["Large", "Medium", "Standard"], ["bolt", "rod", "ring"])]
+MIX_B = [(["Economy", "Promo", "Small"], ["gizmo", "anvil", "widget"]), (["Large", "Medium", "Standard"], ["gear", "plate", "rod"])]
+
+
+def tpcds_q27(t: Tables) -> DataFrame:
+    return state_averages_with_subtotals(t, "F", "W", "Primary", 2000, ["TN", "GA", "TX", "CA", "NY", "OH"])
+
+
+def tpcds_q53(t: Tables) -> DataFrame:
+    return period_deviation(t, "i_manufact_id", "d_qoy", 1200, MIX_A)
+
+
+def tpcds_q63(t: Tables) -> DataFrame:
+    return period_deviation(t, "i_manager_id", "d_moy", 1200, MIX_B)
+
+
+def tpcds_q89(t: Tables) -> DataFrame:
+    return store_month_deviation(t, 1999, MIX_A)
+
+
+def tpcds_q61(t: Tables) -> DataFrame:
+    return promoted_share(t, "Economy", -5.0, 1998, 11)
+
+
+def tpcds_q90(t: Tables) -> DataFrame:
+    return morning_evening_ratio(t, morning=8, evening=19, dep_count=6)
+
+
+def tpcds_q15(t: Tables) -> DataFrame:
+    return catalog_sales_by_zip(t, ["85669", "86197", "88274", "83405", "86475", "85392", "85460", "80348", "81792"],
+                                ["CA", "WA", "GA"], 500.0, 2001, 2)
+
+
 REPORTS = {
     "tpcds_q3": tpcds_q3, "tpcds_q7": tpcds_q7, "tpcds_q12": tpcds_q12, "tpcds_q20": tpcds_q20,
     "tpcds_q26": tpcds_q26, "tpcds_q42": tpcds_q42, "tpcds_q43": tpcds_q43, "tpcds_q52": tpcds_q52,
     "tpcds_q55": tpcds_q55, "tpcds_q96": tpcds_q96, "tpcds_q98": tpcds_q98, "tpcds_q19": tpcds_q19,
     "tpcds_q34": tpcds_q34, "tpcds_q73": tpcds_q73, "tpcds_q38": tpcds_q38, "tpcds_q87": tpcds_q87,
-    "tpcds_q97": tpcds_q97, "tpcds_q88": tpcds_q88,
+    "tpcds_q97": tpcds_q97, "tpcds_q88": tpcds_q88, "tpcds_q27": tpcds_q27, "tpcds_q53": tpcds_q53,
+    "tpcds_q63": tpcds_q63, "tpcds_q89": tpcds_q89, "tpcds_q61": tpcds_q61, "tpcds_q90": tpcds_q90,
+    "tpcds_q15": tpcds_q15,
 }
 
 
@@ -430,3 +568,72 @@ JOIN time_dim ON ss_sold_time_sk = t_time_sk JOIN store ON ss_store_sk = s_store
 WHERE t_hour BETWEEN 8 AND 12 AND s_store_name = 'ese'
   AND ((hd_dep_count = 4 AND hd_vehicle_count <= 6) OR (hd_dep_count = 2 AND hd_vehicle_count <= 4)
        OR (hd_dep_count = 0 AND hd_vehicle_count <= 2))"""
+
+REPORT_SQL["tpcds_q27"] = """
+SELECT i_item_id, s_state, grouping(s_state)::INTEGER AS g_state, avg(ss_quantity::DOUBLE) AS agg1,
+       avg(ss_list_price::DOUBLE) AS agg2, avg(ss_coupon_amt::DOUBLE) AS agg3, avg(ss_sales_price::DOUBLE) AS agg4
+FROM store_sales JOIN customer_demographics ON ss_cdemo_sk = cd_demo_sk JOIN date_dim ON ss_sold_date_sk = d_date_sk
+JOIN store ON ss_store_sk = s_store_sk JOIN item ON ss_item_sk = i_item_sk
+WHERE cd_gender = 'F' AND cd_marital_status = 'W' AND cd_education_status = 'Primary' AND d_year = 2000
+  AND s_state IN ('TN', 'GA', 'TX', 'CA', 'NY', 'OH')
+GROUP BY ROLLUP (i_item_id, s_state)
+ORDER BY i_item_id ASC NULLS LAST, s_state ASC NULLS LAST, g_state ASC NULLS LAST LIMIT 100"""
+
+_MIX_A_SQL = ("((i_category IN ('Economy', 'Promo', 'Small') AND i_class IN ('widget', 'gear', 'plate')) OR "
+              "(i_category IN ('Large', 'Medium', 'Standard') AND i_class IN ('bolt', 'rod', 'ring')))")
+_MIX_B_SQL = ("((i_category IN ('Economy', 'Promo', 'Small') AND i_class IN ('gizmo', 'anvil', 'widget')) OR "
+              "(i_category IN ('Large', 'Medium', 'Standard') AND i_class IN ('gear', 'plate', 'rod')))")
+_DEVIATION = """
+SELECT {key}, sum_sales, avg_sales, {period} FROM (
+    SELECT {key}, {period}, sum_sales, (avg(sum_sales) OVER (PARTITION BY {key}))::DOUBLE AS avg_sales
+    FROM (SELECT {key}, {period}, sum(ss_sales_price) AS sum_sales
+          FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN item ON ss_item_sk = i_item_sk
+          JOIN store ON ss_store_sk = s_store_sk
+          WHERE d_month_seq BETWEEN 1200 AND 1211 AND {mix}
+          GROUP BY {key}, {period}))
+WHERE CASE WHEN avg_sales > 0 THEN abs(sum_sales::DOUBLE - avg_sales) / avg_sales END > 0.1
+ORDER BY avg_sales ASC NULLS LAST, sum_sales ASC NULLS LAST, {key} ASC NULLS LAST, {period} ASC NULLS LAST
+LIMIT 100"""
+REPORT_SQL["tpcds_q53"] = _DEVIATION.format(key="i_manufact_id", period="d_qoy", mix=_MIX_A_SQL)
+REPORT_SQL["tpcds_q63"] = _DEVIATION.format(key="i_manager_id", period="d_moy", mix=_MIX_B_SQL)
+
+REPORT_SQL["tpcds_q89"] = """
+SELECT i_category, i_class, i_brand, s_store_name, s_company_name, d_moy, sum_sales, avg_monthly_sales FROM (
+    SELECT *, (avg(sum_sales) OVER (PARTITION BY i_category, i_brand, s_store_name, s_company_name))::DOUBLE
+               AS avg_monthly_sales
+    FROM (SELECT i_category, i_class, i_brand, s_store_name, s_company_name, d_moy, sum(ss_sales_price) AS sum_sales
+          FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN item ON ss_item_sk = i_item_sk
+          JOIN store ON ss_store_sk = s_store_sk
+          WHERE d_year = 1999 AND """ + _MIX_A_SQL + """
+          GROUP BY i_category, i_class, i_brand, s_store_name, s_company_name, d_moy))
+WHERE CASE WHEN avg_monthly_sales <> 0 THEN abs(sum_sales::DOUBLE - avg_monthly_sales) / avg_monthly_sales END > 0.1
+ORDER BY sum_sales::DOUBLE - avg_monthly_sales ASC NULLS LAST, s_store_name ASC NULLS LAST,
+         i_category ASC NULLS LAST, i_class ASC NULLS LAST, i_brand ASC NULLS LAST, s_store_name ASC NULLS LAST,
+         s_company_name ASC NULLS LAST, d_moy ASC NULLS LAST
+LIMIT 100"""
+
+REPORT_SQL["tpcds_q61"] = """
+SELECT promotions, total, promotions::DOUBLE / total::DOUBLE * 100 AS promo_percent FROM (
+    SELECT sum(CASE WHEN p_channel_dmail = 'Y' OR p_channel_email = 'Y' OR p_channel_tv = 'Y'
+                    THEN ss_ext_sales_price END) AS promotions,
+           sum(ss_ext_sales_price) AS total
+    FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN store ON ss_store_sk = s_store_sk
+    JOIN customer ON ss_customer_sk = c_customer_sk JOIN customer_address ON c_current_addr_sk = ca_address_sk
+    JOIN item ON ss_item_sk = i_item_sk LEFT JOIN promotion ON ss_promo_sk = p_promo_sk
+    WHERE d_year = 1998 AND d_moy = 11 AND s_gmt_offset = -5 AND ca_gmt_offset = -5 AND i_category = 'Economy')"""
+
+REPORT_SQL["tpcds_q90"] = """
+SELECT (CASE WHEN pmc = 0 THEN NULL ELSE amc::DECIMAL(15, 4) / pmc::DECIMAL(15, 4) END)::DOUBLE AS am_pm_ratio FROM (
+    SELECT count(*) FILTER (WHERE t_hour = 8) AS amc, count(*) FILTER (WHERE t_hour = 19) AS pmc
+    FROM web_sales JOIN household_demographics ON ws_ship_hdemo_sk = hd_demo_sk
+    JOIN time_dim ON ws_sold_time_sk = t_time_sk
+    WHERE hd_dep_count = 6 AND t_hour IN (8, 19))"""
+
+REPORT_SQL["tpcds_q15"] = """
+SELECT ca_zip, sum(cs_sales_price) AS sales
+FROM catalog_sales JOIN customer ON cs_bill_customer_sk = c_customer_sk
+JOIN customer_address ON c_current_addr_sk = ca_address_sk JOIN date_dim ON cs_sold_date_sk = d_date_sk
+WHERE (substr(ca_zip, 1, 5) IN ('85669', '86197', '88274', '83405', '86475', '85392', '85460', '80348', '81792')
+       OR ca_state IN ('CA', 'WA', 'GA') OR cs_sales_price > 500)
+  AND d_qoy = 2 AND d_year = 2001
+GROUP BY ca_zip ORDER BY ca_zip ASC NULLS LAST LIMIT 100"""
