@@ -319,6 +319,74 @@ def catalog_sales_by_zip(t: Tables, zips: Sequence[str], states: Sequence[str],
     return sales.groupBy("ca_zip").agg(F.sum("cs_sales_price").alias("sales")).orderBy(_asc("ca_zip")).limit(k)
 
 
+RETURNS = {"store_returns": ("sr", "sr_customer_sk", "sr_returned_date_sk", "sr_return_amt"),
+           "catalog_returns": ("cr", "cr_returning_customer_sk", "cr_returned_date_sk", "cr_return_amount"),
+           "web_returns": ("wr", "wr_returning_customer_sk", "wr_returned_date_sk", "wr_return_amt")}
+
+
+def heavy_store_returners(t: Tables, year: int, state: str, factor: float = 1.2, k: int = 100) -> DataFrame:
+    """Customers whose returns at a store exceed `factor` times that store's average per customer."""
+    per = t["store_returns"].join(t["date_dim"].where(F.col("d_year") == year),
+                                  F.col("sr_returned_date_sk") == F.col("d_date_sk")) \
+        .groupBy("sr_customer_sk", "sr_store_sk").agg(F.sum("sr_return_amt").alias("total_return"))
+    avg = F.avg("total_return").over(Window.partitionBy("sr_store_sk"))
+    heavy = per.withColumn("_avg", avg).where(F.col("total_return") > F.col("_avg") * factor)
+    return heavy.join(t["store"].where(F.col("s_state") == state), F.col("sr_store_sk") == F.col("s_store_sk")) \
+        .join(t["customer"], F.col("sr_customer_sk") == F.col("c_customer_sk")) \
+        .select("c_customer_id").orderBy(_asc("c_customer_id")).limit(k)
+
+
+def heavy_returners_by_state(t: Tables, returns: str, year: int, home_state: str, factor: float = 1.2,
+                             k: int = 100) -> DataFrame:
+    """Customers living in one state whose returns exceed `factor` times the average of
+    returners from the same address state (web or catalog returns)."""
+    _, cust, date_col, amount = RETURNS[returns]
+    addr = cust.replace("customer_sk", "addr_sk")
+    per = t[returns].join(t["date_dim"].where(F.col("d_year") == year), F.col(date_col) == F.col("d_date_sk")) \
+        .join(t["customer_address"].select(F.col("ca_address_sk").alias("_ra"), F.col("ca_state").alias("_rstate")),
+              F.col(addr) == F.col("_ra")) \
+        .groupBy(F.col(cust).alias("ctr_customer_sk"), "_rstate").agg(F.sum(amount).alias("ctr_total_return"))
+    avg = F.avg("ctr_total_return").over(Window.partitionBy("_rstate"))
+    heavy = per.withColumn("_avg", avg).where(F.col("ctr_total_return") > F.col("_avg") * factor)
+    out = heavy.join(t["customer"], F.col("ctr_customer_sk") == F.col("c_customer_sk")) \
+        .join(t["customer_address"].where(F.col("ca_state") == home_state),
+              F.col("c_current_addr_sk") == F.col("ca_address_sk")) \
+        .select("c_customer_id", "c_first_name", "c_last_name", "c_preferred_cust_flag", "ca_state",
+                "ctr_total_return")
+    return out.orderBy(*[_asc(c) for c in out.columns]).limit(k)
+
+
+def return_delay_bands(t: Tables, year: int, month: int, k: int = 100) -> DataFrame:
+    """Per store, returns in one month counted by days since the sale: 30-day bands up to 120 and more."""
+    returned = t["store_returns"].join(
+        t["date_dim"].where((F.col("d_year") == year) & (F.col("d_moy") == month)).select(F.col("d_date_sk").alias("_rd")),
+        F.col("sr_returned_date_sk") == F.col("_rd"))
+    sales = t["store_sales"].join(returned, (F.col("ss_ticket_number") == F.col("sr_ticket_number"))
+                                  & (F.col("ss_item_sk") == F.col("sr_item_sk"))
+                                  & (F.col("ss_customer_sk") == F.col("sr_customer_sk"))) \
+        .join(t["store"], F.col("ss_store_sk") == F.col("s_store_sk"))
+    days = F.col("sr_returned_date_sk") - F.col("ss_sold_date_sk")
+    bands = [("d30", days <= 30), ("d31_60", (days > 30) & (days <= 60)), ("d61_90", (days > 60) & (days <= 90)),
+             ("d91_120", (days > 90) & (days <= 120)), ("d_over_120", days > 120)]
+    keys = ["s_store_name", "s_company_name", "s_store_id", "s_city", "s_county", "s_state", "s_zip"]
+    out = sales.groupBy(*keys).agg(*[F.sum(F.when(c, 1).otherwise(0)).alias(n) for n, c in bands])
+    return out.orderBy(*[_asc(c) for c in keys]).limit(k)
+
+
+def net_of_returns(t: Tables, reason_desc: str, k: int = 100) -> DataFrame:
+    """Per customer, store sales net of units returned for one reason."""
+    returns = t["store_returns"].join(t["reason"].where(F.col("r_reason_desc") == reason_desc),
+                                      F.col("sr_reason_sk") == F.col("r_reason_sk"))
+    joined = t["store_sales"].join(returns, (F.col("sr_item_sk") == F.col("ss_item_sk"))
+                                   & (F.col("sr_ticket_number") == F.col("ss_ticket_number")), "left") \
+        .where(F.col("r_reason_desc") == reason_desc)
+    act = F.when(F.col("sr_return_quantity").isNotNull(),
+                 (F.col("ss_quantity") - F.col("sr_return_quantity")) * F.col("ss_sales_price")) \
+        .otherwise(F.col("ss_quantity") * F.col("ss_sales_price"))
+    return joined.groupBy("ss_customer_sk").agg(F.sum(act).alias("sumsales")) \
+        .orderBy(_asc("sumsales"), _asc("ss_customer_sk")).limit(k)
+
+
 # ---------------------------------------------------------------- the reports, with their parameters
 
 def tpcds_q3(t: Tables) -> DataFrame:
@@ -426,6 +494,26 @@ def tpcds_q15(t: Tables) -> DataFrame:
                                 ["CA", "WA", "GA"], 500.0, 2001, 2)
 
 
+def tpcds_q1(t: Tables) -> DataFrame:
+    return heavy_store_returners(t, year=2000, state="TN")
+
+
+def tpcds_q30(t: Tables) -> DataFrame:
+    return heavy_returners_by_state(t, "web_returns", year=2000, home_state="GA")
+
+
+def tpcds_q81(t: Tables) -> DataFrame:
+    return heavy_returners_by_state(t, "catalog_returns", year=2000, home_state="TX")
+
+
+def tpcds_q50(t: Tables) -> DataFrame:
+    return return_delay_bands(t, year=2000, month=8)
+
+
+def tpcds_q93(t: Tables) -> DataFrame:
+    return net_of_returns(t, "reason 28")
+
+
 REPORTS = {
     "tpcds_q3": tpcds_q3, "tpcds_q7": tpcds_q7, "tpcds_q12": tpcds_q12, "tpcds_q20": tpcds_q20,
     "tpcds_q26": tpcds_q26, "tpcds_q42": tpcds_q42, "tpcds_q43": tpcds_q43, "tpcds_q52": tpcds_q52,
@@ -433,7 +521,8 @@ REPORTS = {
     "tpcds_q34": tpcds_q34, "tpcds_q73": tpcds_q73, "tpcds_q38": tpcds_q38, "tpcds_q87": tpcds_q87,
     "tpcds_q97": tpcds_q97, "tpcds_q88": tpcds_q88, "tpcds_q27": tpcds_q27, "tpcds_q53": tpcds_q53,
     "tpcds_q63": tpcds_q63, "tpcds_q89": tpcds_q89, "tpcds_q61": tpcds_q61, "tpcds_q90": tpcds_q90,
-    "tpcds_q15": tpcds_q15,
+    "tpcds_q15": tpcds_q15, "tpcds_q1": tpcds_q1, "tpcds_q30": tpcds_q30, "tpcds_q81": tpcds_q81,
+    "tpcds_q50": tpcds_q50, "tpcds_q93": tpcds_q93,
 }
 
 
@@ -637,3 +726,63 @@ WHERE (substr(ca_zip, 1, 5) IN ('85669', '86197', '88274', '83405', '86475', '85
        OR ca_state IN ('CA', 'WA', 'GA') OR cs_sales_price > 500)
   AND d_qoy = 2 AND d_year = 2001
 GROUP BY ca_zip ORDER BY ca_zip ASC NULLS LAST LIMIT 100"""
+
+REPORT_SQL["tpcds_q1"] = """
+WITH ctr AS (
+    SELECT sr_customer_sk, sr_store_sk, sum(sr_return_amt) AS total_return
+    FROM store_returns JOIN date_dim ON sr_returned_date_sk = d_date_sk WHERE d_year = 2000
+    GROUP BY sr_customer_sk, sr_store_sk)
+SELECT c_customer_id
+FROM ctr c1 JOIN store ON c1.sr_store_sk = s_store_sk JOIN customer ON c1.sr_customer_sk = c_customer_sk
+WHERE c1.total_return > (SELECT avg(total_return) * 1.2 FROM ctr c2 WHERE c2.sr_store_sk = c1.sr_store_sk)
+  AND s_state = 'TN'
+ORDER BY c_customer_id ASC NULLS LAST LIMIT 100"""
+
+_BY_STATE = """
+WITH ctr AS (
+    SELECT {cust} AS ctr_customer_sk, a.ca_state AS ctr_state, sum({amount}) AS ctr_total_return
+    FROM {returns} JOIN date_dim ON {date_col} = d_date_sk
+    JOIN customer_address a ON {addr} = a.ca_address_sk
+    WHERE d_year = 2000
+    GROUP BY {cust}, a.ca_state)
+SELECT c_customer_id, c_first_name, c_last_name, c_preferred_cust_flag, h.ca_state, ctr_total_return
+FROM ctr c1 JOIN customer ON c1.ctr_customer_sk = c_customer_sk
+JOIN customer_address h ON c_current_addr_sk = h.ca_address_sk
+WHERE c1.ctr_total_return > (SELECT avg(ctr_total_return) * 1.2 FROM ctr c2 WHERE c2.ctr_state = c1.ctr_state)
+  AND h.ca_state = '{state}'
+ORDER BY c_customer_id ASC NULLS LAST, c_first_name ASC NULLS LAST, c_last_name ASC NULLS LAST,
+         c_preferred_cust_flag ASC NULLS LAST, h.ca_state ASC NULLS LAST, ctr_total_return ASC NULLS LAST
+LIMIT 100"""
+REPORT_SQL["tpcds_q30"] = _BY_STATE.format(cust="wr_returning_customer_sk", amount="wr_return_amt", returns="web_returns",
+                                           date_col="wr_returned_date_sk", addr="wr_returning_addr_sk", state="GA")
+REPORT_SQL["tpcds_q81"] = _BY_STATE.format(cust="cr_returning_customer_sk", amount="cr_return_amount",
+                                           returns="catalog_returns", date_col="cr_returned_date_sk",
+                                           addr="cr_returning_addr_sk", state="TX")
+
+REPORT_SQL["tpcds_q50"] = """
+SELECT s_store_name, s_company_name, s_store_id, s_city, s_county, s_state, s_zip,
+       sum(CASE WHEN sr_returned_date_sk - ss_sold_date_sk <= 30 THEN 1 ELSE 0 END) AS d30,
+       sum(CASE WHEN sr_returned_date_sk - ss_sold_date_sk > 30 AND sr_returned_date_sk - ss_sold_date_sk <= 60
+                THEN 1 ELSE 0 END) AS d31_60,
+       sum(CASE WHEN sr_returned_date_sk - ss_sold_date_sk > 60 AND sr_returned_date_sk - ss_sold_date_sk <= 90
+                THEN 1 ELSE 0 END) AS d61_90,
+       sum(CASE WHEN sr_returned_date_sk - ss_sold_date_sk > 90 AND sr_returned_date_sk - ss_sold_date_sk <= 120
+                THEN 1 ELSE 0 END) AS d91_120,
+       sum(CASE WHEN sr_returned_date_sk - ss_sold_date_sk > 120 THEN 1 ELSE 0 END) AS d_over_120
+FROM store_sales JOIN store_returns ON ss_ticket_number = sr_ticket_number AND ss_item_sk = sr_item_sk
+                                    AND ss_customer_sk = sr_customer_sk
+JOIN store ON ss_store_sk = s_store_sk JOIN date_dim d2 ON sr_returned_date_sk = d2.d_date_sk
+WHERE d2.d_year = 2000 AND d2.d_moy = 8
+GROUP BY s_store_name, s_company_name, s_store_id, s_city, s_county, s_state, s_zip
+ORDER BY s_store_name ASC NULLS LAST, s_company_name ASC NULLS LAST, s_store_id ASC NULLS LAST,
+         s_city ASC NULLS LAST, s_county ASC NULLS LAST, s_state ASC NULLS LAST, s_zip ASC NULLS LAST
+LIMIT 100"""
+
+REPORT_SQL["tpcds_q93"] = """
+SELECT ss_customer_sk, sum(CASE WHEN sr_return_quantity IS NOT NULL
+                                THEN (ss_quantity - sr_return_quantity) * ss_sales_price
+                                ELSE ss_quantity * ss_sales_price END) AS sumsales
+FROM store_sales LEFT JOIN store_returns ON sr_item_sk = ss_item_sk AND sr_ticket_number = ss_ticket_number
+LEFT JOIN reason ON sr_reason_sk = r_reason_sk
+WHERE r_reason_desc = 'reason 28'
+GROUP BY ss_customer_sk ORDER BY sumsales ASC NULLS LAST, ss_customer_sk ASC NULLS LAST LIMIT 100"""
