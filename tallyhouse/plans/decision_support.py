@@ -387,6 +387,55 @@ def net_of_returns(t: Tables, reason_desc: str, k: int = 100) -> DataFrame:
         .orderBy(_asc("sumsales"), _asc("ss_customer_sk")).limit(k)
 
 
+def weak_items_per_store(t: Tables, month_seq_from: int, share: float = 0.1, k: int = 100) -> DataFrame:
+    """Items whose revenue at a store is at most `share` of that store's average item revenue."""
+    per = _sold_on(t, "store_sales", F.col("d_month_seq").between(month_seq_from, month_seq_from + 11)) \
+        .groupBy("ss_store_sk", "ss_item_sk").agg(F.sum("ss_sales_price").alias("revenue"))
+    avg = F.avg("revenue").over(Window.partitionBy("ss_store_sk"))
+    weak = per.withColumn("_ave", avg).where(F.col("revenue") <= F.col("_ave") * share)
+    out = weak.join(t["store"], F.col("ss_store_sk") == F.col("s_store_sk")) \
+        .join(t["item"], F.col("ss_item_sk") == F.col("i_item_sk")) \
+        .select("s_store_name", "i_item_desc", "revenue", "i_current_price", "i_brand")
+    return out.orderBy(*[_asc(c) for c in out.columns]).limit(k)
+
+
+def banded_quantity(t: Tables, year: int, demo_bands: Sequence[tuple[str, str, float, float]],
+                    address_bands: Sequence[tuple[Sequence[str], float, float]]) -> DataFrame:
+    """Total store quantity for sales matching any demographic band and any address band."""
+    demo_ok = None
+    for marital, education, lo, hi in demo_bands:
+        term = (F.col("cd_marital_status") == marital) & (F.col("cd_education_status") == education) \
+            & F.col("ss_sales_price").between(lo, hi)
+        demo_ok = term if demo_ok is None else demo_ok | term
+    addr_ok = None
+    for states, lo, hi in address_bands:
+        term = (F.col("ca_country") == "United States") & F.col("ca_state").isin(*states) \
+            & F.col("ss_net_profit").between(lo, hi)
+        addr_ok = term if addr_ok is None else addr_ok | term
+    sales = _sold_on(t, "store_sales", F.col("d_year") == year) \
+        .join(t["store"], F.col("ss_store_sk") == F.col("s_store_sk")) \
+        .join(t["customer_demographics"], F.col("ss_cdemo_sk") == F.col("cd_demo_sk")) \
+        .join(t["customer_address"], F.col("ss_addr_sk") == F.col("ca_address_sk")) \
+        .where(demo_ok & addr_ok)
+    return sales.agg(F.sum("ss_quantity").alias("total_quantity"))
+
+
+def weekday_ticket_totals(t: Tables, dow: int, years: Sequence[int], employees: tuple[int, int],
+                          dep_count: int, min_vehicles: int, k: int = 100) -> DataFrame:
+    """Coupon amount and profit per ticket on one weekday, for mid-size stores and chosen households."""
+    homes = t["household_demographics"].where((F.col("hd_dep_count") == dep_count)
+                                              | (F.col("hd_vehicle_count") > min_vehicles))
+    tickets = _sold_on(t, "store_sales", (F.col("d_dow") == dow) & F.col("d_year").isin(*years)) \
+        .join(t["store"].where(F.col("s_number_employees").between(*employees)), F.col("ss_store_sk") == F.col("s_store_sk")) \
+        .join(homes, F.col("ss_hdemo_sk") == F.col("hd_demo_sk")) \
+        .groupBy("ss_ticket_number", "ss_customer_sk", "ss_addr_sk", "s_city") \
+        .agg(F.sum("ss_coupon_amt").alias("amt"), F.sum("ss_net_profit").alias("profit"))
+    out = tickets.join(t["customer"], F.col("ss_customer_sk") == F.col("c_customer_sk")).select(
+        "c_last_name", "c_first_name", F.substring("s_city", 1, 30).alias("city"), "ss_ticket_number", "amt", "profit")
+    return out.orderBy(_asc("c_last_name"), _asc("c_first_name"), _asc("city"), _asc("profit"),
+                       _asc("ss_ticket_number"), _asc("amt")).limit(k)
+
+
 # ---------------------------------------------------------------- the reports, with their parameters
 
 def tpcds_q3(t: Tables) -> DataFrame:
@@ -514,6 +563,22 @@ def tpcds_q93(t: Tables) -> DataFrame:
     return net_of_returns(t, "reason 28")
 
 
+def tpcds_q65(t: Tables) -> DataFrame:
+    return weak_items_per_store(t, month_seq_from=1200)
+
+
+def tpcds_q48(t: Tables) -> DataFrame:
+    return banded_quantity(
+        t, 2000,
+        [("M", "4 yr Degree", 900.0, 1100.0), ("D", "2 yr Degree", 1100.0, 1300.0), ("S", "College", 1300.0, 1500.0)],
+        [(["CA", "GA", "TN"], 0.0, 2000.0), (["TX", "NY", "OH"], 150.0, 3000.0), (["WA", "IL", "MI"], 50.0, 25000.0)])
+
+
+def tpcds_q79(t: Tables) -> DataFrame:
+    return weekday_ticket_totals(t, dow=1, years=[1998, 1999, 2000], employees=(150, 250), dep_count=6,
+                                 min_vehicles=2)
+
+
 REPORTS = {
     "tpcds_q3": tpcds_q3, "tpcds_q7": tpcds_q7, "tpcds_q12": tpcds_q12, "tpcds_q20": tpcds_q20,
     "tpcds_q26": tpcds_q26, "tpcds_q42": tpcds_q42, "tpcds_q43": tpcds_q43, "tpcds_q52": tpcds_q52,
@@ -522,7 +587,8 @@ REPORTS = {
     "tpcds_q97": tpcds_q97, "tpcds_q88": tpcds_q88, "tpcds_q27": tpcds_q27, "tpcds_q53": tpcds_q53,
     "tpcds_q63": tpcds_q63, "tpcds_q89": tpcds_q89, "tpcds_q61": tpcds_q61, "tpcds_q90": tpcds_q90,
     "tpcds_q15": tpcds_q15, "tpcds_q1": tpcds_q1, "tpcds_q30": tpcds_q30, "tpcds_q81": tpcds_q81,
-    "tpcds_q50": tpcds_q50, "tpcds_q93": tpcds_q93,
+    "tpcds_q50": tpcds_q50, "tpcds_q93": tpcds_q93, "tpcds_q65": tpcds_q65, "tpcds_q48": tpcds_q48,
+    "tpcds_q79": tpcds_q79,
 }
 
 
@@ -786,3 +852,42 @@ FROM store_sales LEFT JOIN store_returns ON sr_item_sk = ss_item_sk AND sr_ticke
 LEFT JOIN reason ON sr_reason_sk = r_reason_sk
 WHERE r_reason_desc = 'reason 28'
 GROUP BY ss_customer_sk ORDER BY sumsales ASC NULLS LAST, ss_customer_sk ASC NULLS LAST LIMIT 100"""
+
+REPORT_SQL["tpcds_q65"] = """
+WITH sa AS (SELECT ss_store_sk, ss_item_sk, sum(ss_sales_price) AS revenue
+            FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk
+            WHERE d_month_seq BETWEEN 1200 AND 1211 GROUP BY ss_store_sk, ss_item_sk),
+     sb AS (SELECT ss_store_sk, avg(revenue) AS ave FROM sa GROUP BY ss_store_sk)
+SELECT s_store_name, i_item_desc, sa.revenue, i_current_price, i_brand
+FROM sa JOIN sb ON sa.ss_store_sk = sb.ss_store_sk JOIN store ON sa.ss_store_sk = s_store_sk
+JOIN item ON sa.ss_item_sk = i_item_sk
+WHERE sa.revenue <= 0.1 * sb.ave
+ORDER BY s_store_name ASC NULLS LAST, i_item_desc ASC NULLS LAST, sa.revenue ASC NULLS LAST,
+         i_current_price ASC NULLS LAST, i_brand ASC NULLS LAST
+LIMIT 100"""
+
+REPORT_SQL["tpcds_q48"] = """
+SELECT sum(ss_quantity) AS total_quantity
+FROM store_sales JOIN store ON ss_store_sk = s_store_sk JOIN date_dim ON ss_sold_date_sk = d_date_sk
+JOIN customer_demographics ON ss_cdemo_sk = cd_demo_sk JOIN customer_address ON ss_addr_sk = ca_address_sk
+WHERE d_year = 2000
+  AND ((cd_marital_status = 'M' AND cd_education_status = '4 yr Degree' AND ss_sales_price BETWEEN 900 AND 1100)
+    OR (cd_marital_status = 'D' AND cd_education_status = '2 yr Degree' AND ss_sales_price BETWEEN 1100 AND 1300)
+    OR (cd_marital_status = 'S' AND cd_education_status = 'College' AND ss_sales_price BETWEEN 1300 AND 1500))
+  AND ((ca_country = 'United States' AND ca_state IN ('CA', 'GA', 'TN') AND ss_net_profit BETWEEN 0 AND 2000)
+    OR (ca_country = 'United States' AND ca_state IN ('TX', 'NY', 'OH') AND ss_net_profit BETWEEN 150 AND 3000)
+    OR (ca_country = 'United States' AND ca_state IN ('WA', 'IL', 'MI') AND ss_net_profit BETWEEN 50 AND 25000))"""
+
+REPORT_SQL["tpcds_q79"] = """
+SELECT c_last_name, c_first_name, substr(s_city, 1, 30) AS city, ss_ticket_number, amt, profit
+FROM (SELECT ss_ticket_number, ss_customer_sk, ss_addr_sk, s_city, sum(ss_coupon_amt) AS amt,
+             sum(ss_net_profit) AS profit
+      FROM store_sales JOIN date_dim ON ss_sold_date_sk = d_date_sk JOIN store ON ss_store_sk = s_store_sk
+      JOIN household_demographics ON ss_hdemo_sk = hd_demo_sk
+      WHERE (hd_dep_count = 6 OR hd_vehicle_count > 2) AND d_dow = 1 AND d_year IN (1998, 1999, 2000)
+        AND s_number_employees BETWEEN 150 AND 250
+      GROUP BY ss_ticket_number, ss_customer_sk, ss_addr_sk, s_city) ms
+JOIN customer ON ss_customer_sk = c_customer_sk
+ORDER BY c_last_name ASC NULLS LAST, c_first_name ASC NULLS LAST, city ASC NULLS LAST, profit ASC NULLS LAST,
+         ss_ticket_number ASC NULLS LAST, amt ASC NULLS LAST
+LIMIT 100"""
