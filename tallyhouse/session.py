@@ -34,10 +34,15 @@ def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
     split wider than the cluster, as any large table is, is returned unchanged, so no
     shuffle is added where the scan itself spreads the work.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if target <= 1 or df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError):
+        return df  # a remote session: leave the layout to the server
+    if target <= 1 or splits >= target:
         return df
-    if estimated_bytes(df) < min_bytes:
+    size = estimated_bytes(df)
+    if size is None or size < min_bytes:
         return df
     return df.repartition(target)
 
@@ -66,9 +71,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 DEFAULT_BROADCAST_BYTES = 32 << 20
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of `df` (file sizes carried through the plan)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of `df` (file sizes carried through the plan).
+
+    None when the session does not expose its plans (a remote session).
+    """
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        return None
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
@@ -80,6 +91,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     returned as it is, so the join falls back to a shuffled join (with skew
     splitting by AQE).
     """
-    if estimated_bytes(df) <= max_bytes or df.limit(max_rows + 1).count() <= max_rows:
+    size = estimated_bytes(df)
+    if (size is not None and size <= max_bytes) or df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
