@@ -73,14 +73,19 @@ def numbered_lines(spark: SparkSession, paths: str | Sequence[str], line_sep: st
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = ",", n_fields: int = 6,
-                   quote: str = '"', header_lines: int = 0, line_sep: str | None = None,
-                   trim: bool = False, skip_blank: bool = False) -> DataFrame:
+                   quote: str | None = '"', header_lines: int = 0, line_sep: str | None = None,
+                   trim: bool = False, skip_blank: bool = False, reject_invalid: bool = False) -> DataFrame:
     """Delimited files as positional text columns c1..cN, with file and line lineage.
 
     Separators inside quotes are kept and enclosing quotes removed; a field past the
     end of a line is NULL. The first `header_lines` lines of each file are skipped.
+    Bytes that are not valid UTF-8 are replaced by U+FFFD; `reject_invalid` drops
+    such lines instead.
     """
     lines = numbered_lines(spark, paths, line_sep=line_sep).where(F.col("line_no") > header_lines)
+    if reject_invalid:
+        lines = lines.where(F.is_valid_utf8(F.col("line")))
+    lines = lines.withColumn("line", F.make_valid_utf8(F.col("line")))
     if skip_blank:
         lines = lines.where(F.length(F.trim(F.col("line"))) > 0)
     cols = positional_columns(split_fields(F.col("line"), sep, quote), n_fields)

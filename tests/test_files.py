@@ -80,3 +80,15 @@ def test_unquoted_fields_keep_quote_characters(spark, tmp_path):
     _write(str(tmp_path / "q" / "raw.txt"), 'a%"b%c\n')
     got = fs.read_delimited(spark, str(tmp_path / "q"), sep="%", n_fields=3, quote=None).collect()
     assert [(r.c1, r.c2, r.c3) for r in got] == [("a", '"b', "c")]
+
+
+def test_invalid_utf8_is_replaced_or_rejected(spark, tmp_path):
+    folder = tmp_path / "bad"
+    folder.mkdir()
+    # made-up bytes for the test: the second line holds an invalid UTF-8 sequence
+    (folder / "f.txt").write_bytes(b"ok%1\nbad\xff\xfe%2\nfine%3\n")
+    replaced = sorted((r.line_no, r.c1) for r in fs.read_delimited(spark, str(folder), sep="%", n_fields=2).collect())
+    assert replaced[1][1].startswith("bad") and "�" in replaced[1][1]
+    kept = sorted(r.line_no for r in fs.read_delimited(spark, str(folder), sep="%", n_fields=2,
+                                                       reject_invalid=True).collect())
+    assert kept == [1, 3]
