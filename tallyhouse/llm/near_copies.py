@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.components import components
+from tallyhouse.llm.components import components, stored
 from tallyhouse.llm.text_arrays import row_of_each, slices, split_words
 from tallyhouse.session import shared_root
 
@@ -133,7 +133,7 @@ def _rarity(docs: DataFrame) -> np.ndarray:
     return -np.log(counts / counts.sum())
 
 
-def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar: float = 0.8, rounds: int = 3) -> DataFrame:
+def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", similar: float = 0.8, rounds: int = 2) -> DataFrame:
     """One row per row of `docs`: doc_id, group_id, group_size, kept.
 
     A group is connected by links between texts whose weighted similarity is `similar` or more, and
@@ -173,8 +173,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
             close = similarities(part.column("left_text"), part.column("right_text"), rarity.value) >= similar
             yield part.select(["a", "b"]).filter(pa.array(close))
 
-    groups = members.select("node").distinct().select("node", F.col("node").alias("root"))
-    links = None
+    groups = stored(members.select("node").distinct().select("node", F.col("node").alias("root")))
     for turn in range(rounds):
         placed = members.join(groups, "node")
         order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
@@ -184,13 +183,11 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
                  .select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct())
         found = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left_text")), "a")
                  .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right_text")), "b")
-                 .select("a", "b", "left_text", "right_text").mapInArrow(verify, "a binary, b binary")).checkpoint()
-        links = found if links is None else links.union(found)
-        linked = components(links)
-        groups = (members.select("node").distinct().join(linked, "node", "left")
-                  .select("node", F.coalesce("root", "node").alias("root"))).checkpoint()
-        if found.isEmpty():
-            break
+                 .select("a", "b", "left_text", "right_text").mapInArrow(verify, "a binary, b binary"))
+        roots = (found.join(groups.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
+                 .join(groups.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b"))
+        merged = components(roots.select(F.col("_a").alias("a"), F.col("_b").alias("b"))).withColumnRenamed("node", "old").withColumnRenamed("root", "new")
+        groups = stored(groups.join(merged, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root")))
     grouped = sampled.select("doc_id", "node").join(groups, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     sizes = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "root").select("doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))
