@@ -31,14 +31,20 @@ def template(line: Column) -> Column:
     for pattern, field in VARIABLE_FIELDS:
         general = F.regexp_replace(general, pattern, field)
     chosen = F.when(line.rlike("[0-9@]|://"), general).otherwise(line)
-    return F.lower(F.trim(F.regexp_replace(chosen, r"[ \t-\r]+", " ")))
+    return F.lower(F.trim(F.translate(chosen, "\t\u000b\f\r", "    ")))
 
 
-def tree_path(line: Column) -> Column:
-    """A line's way through the template tree: its number of words, leading words and leaf."""
-    words = F.split(template(line), " ")
-    return F.struct(F.size(words).alias("words"), F.xxhash64(F.slice(words, 1, LEADING_WORDS)).alias("lead"),
-                    F.xxhash64(words).alias("leaf"))
+def tree_path(general: Column) -> Column:
+    """A template's way through the tree: its number of words, leading words and leaf."""
+    return F.struct((F.char_length(general) - F.char_length(F.replace(general, F.lit(" "), F.lit(""))) + 1).alias("words"),
+                    F.xxhash64(F.substring_index(general, " ", LEADING_WORDS)).alias("lead"), F.xxhash64(general).alias("leaf"))
+
+
+def tree_paths(text: Column) -> Column:
+    """Tree paths of all lines of a text; every template is made once and then read."""
+    templates = F.transform(F.split(text, "\n", -1), template)
+    single = F.transform(templates, lambda t: F.when(t.contains("  "), F.regexp_replace(t, " +", " ")).otherwise(t))
+    return F.transform(single, tree_path)
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = 3, min_words: int = 3) -> DataFrame:
@@ -53,9 +59,9 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     shared_root(docs.sparkSession)  # makes sure that a checkpoint folder is known
     content = F.col(text)
     key = [F.xxhash64(content).alias("_hash"), F.xxhash64(content, F.lit("again")).alias("_again")]
-    paths = docs.select(*key, F.transform(F.split(content, "\n", -1), tree_path).alias("_paths")).where("_hash IS NOT NULL AND _paths IS NOT NULL")
+    paths = docs.where(content.isNotNull()).select(*key, tree_paths(content).alias("_paths"))
     lowest = F.slice(F.array_sort(F.array_distinct(F.col("_paths.leaf"))), 1, 2)
-    lines = (paths.select("_hash", "_again", lowest.alias("_low"), F.posexplode("_paths").alias("_line", "_path"))
+    lines = (paths.select("_hash", "_again", lowest.alias("_low"), F.posexplode_outer("_paths").alias("_line", "_path"))
              .where(F.col("_path.words") >= min_words)
              .select("_hash", "_again", "_line", "_path.*",
                      F.when(F.get("_low", F.lit(0)) == F.col("_path.leaf"), F.get("_low", F.lit(1)))
