@@ -75,4 +75,4 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("_row")  # whatever its columns are called
     joined = docs.select(whole, *key).join(drops, ["_hash", "_again"], "left")
     kept = F.when(F.col("_drop").isNull(), content).otherwise(F.array_join(left, "\n"))
-    return joined.select(*[kept.alias(name) if name == text else F.col("_row").getField(name) for name in docs.columns])
+    return joined.select(*[kept.alias(name) if name == text else F.col("_row").getField(name).alias(name) for name in docs.columns])

@@ -41,7 +41,7 @@ def line_starts(data: np.ndarray) -> np.ndarray:
 
 def place_tokens(ends: np.ndarray, starts: np.ndarray, rule: str) -> np.ndarray:
     """Section of every token, from the tokens' end positions and the sections' start positions."""
-    begins = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    begins = np.concatenate([[0], ends])[:-1].astype(np.int64)
     first = np.searchsorted(starts, begins, side="right") - 1
     if rule == "first":
         return first
