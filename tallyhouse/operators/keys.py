@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.session import bounded_broadcast, shared_root
+from tallyhouse.session import shared_root
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the row's index in the low 33 bits
 
@@ -41,7 +41,7 @@ def assign_sequence(df: DataFrame, column: str, start: int = 1, step: int = 1) -
     sizes = base.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part", (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    joined = base.join(bounded_broadcast(offsets), "_part")
+    joined = base.join(offsets, "_part")
     index = F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")
     return joined.select(*df.columns, (F.lit(start) + F.lit(step) * index).cast("bigint").alias(column))
 
@@ -60,7 +60,7 @@ def prefix_sums(df: DataFrame, order: Sequence[str], value: str, column: str = "
         "_part", F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_off"))
     within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
     local = base.withColumn("_local", F.sum(value).over(within))
-    joined = local.join(bounded_broadcast(offsets), "_part")
+    joined = local.join(offsets, "_part")
     total_before = F.coalesce(F.col("_off"), F.lit(0)) + F.coalesce(F.col("_local"), F.lit(0))
     return joined.select(*df.columns, total_before.cast("bigint").alias(column))
 

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import bounded_broadcast
 from tallyhouse.sources.staged import split_fields
 
 # An optional sign and digits, after spaces are trimmed.
@@ -107,7 +106,7 @@ def file_tallies(checked: DataFrame) -> DataFrame:
 
 def _skip_files(checked: DataFrame, layout: Sequence[Field], skip: Column) -> DataFrame:
     skipped = file_tallies(checked).where(skip).select("relative_path")
-    return good_rows(checked, layout).join(bounded_broadcast(skipped), "relative_path", "left_anti")
+    return good_rows(checked, layout).join(skipped, "relative_path", "left_anti")
 
 
 def load_continue(checked: DataFrame, layout: Sequence[Field] = ORDER_EXPORT_FIELDS) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import bounded_broadcast
 
 
 def bucket_ranges(ranges: DataFrame, start: str, end: str, bits: int) -> DataFrame:
@@ -35,7 +34,7 @@ def range_join(points: DataFrame, value: Column | str, ranges: DataFrame, start:
     value_col = F.col(value) if isinstance(value, str) else value
     pts = points.withColumn("_point_value", value_col).withColumn(
         "_point_bucket", F.shiftright(F.col("_point_value"), bits))
-    rng = bounded_broadcast(bucket_ranges(ranges, start, end, bits))
+    rng = bucket_ranges(ranges, start, end, bits)
     cond = (
         (F.col("_point_bucket") == F.col("_range_bucket"))
         & (F.col("_point_value") >= F.col(start))

@@ -49,19 +49,28 @@ def _cells_in_band(width: Column) -> Column:
     return F.greatest(F.ceil(F.lit(360.0) / width), F.lit(1)).cast("long")
 
 
+def _last_band(h: Column) -> Column:
+    return F.ceil(F.lit(180.0) / h).cast("long") - 1
+
+
+def _cell_at(lng: Column, width: Column) -> Column:
+    """Cell of a longitude from -180 to 180; the last cell of a band may be narrower than the others."""
+    return F.least(F.floor((lng + 180) / width).cast("long"), _cells_in_band(width) - 1)
+
+
 def cell_of(lat: Column, lng: Column, h) -> Column:
     """struct(band, cell) of a point on the grid whose band height is `h` degrees."""
     h = _as_col(h)
-    band = F.floor((lat + 90) / h).cast("long")
+    band = F.least(F.floor((lat + 90) / h).cast("long"), _last_band(h))  # the north pole is in the last band
     width = _cell_width(band, h)
-    cell = F.pmod(F.floor((lng + 180) / width).cast("long"), _cells_in_band(width))
+    cell = _cell_at(lng, width)
     return F.struct(band.alias("band"), cell.alias("cell"))
 
 
 def cells_reached(lat: Column, lng: Column, h) -> Column:
     """array<struct(band, cell)>: every cell a disc of angular radius `h` degrees touches."""
     h = _as_col(h)
-    max_band = F.ceil(F.lit(180.0) / h).cast("long") - 1
+    max_band = _last_band(h)
     lo_band = F.greatest(F.floor((lat - h + 90) / h), F.lit(0)).cast("long")
     hi_band = F.least(F.floor((lat + h + 90) / h).cast("long"), max_band)
     sin_delta = F.sin(F.radians(h))
@@ -75,10 +84,18 @@ def cells_reached(lat: Column, lng: Column, h) -> Column:
         far = F.least(F.greatest(F.abs(near_lo), F.abs(near_hi)), F.lit(90.0))
         ratio = sin_delta / F.cos(F.radians(far))
         span = F.when(ratio >= 1, F.lit(180.0)).otherwise(F.degrees(F.asin(ratio)))
-        first = F.floor((lng - span + 180) / width).cast("long")
-        last = F.floor((lng + span + 180) / width).cast("long")
-        idx = F.when((last - first + 1) >= n_cells, F.sequence(F.lit(0).cast("long"), n_cells - 1)).otherwise(
-            F.transform(F.sequence(first, last), lambda c: F.pmod(c, n_cells)))
+        west, east = lng - span, lng + span
+
+        def cells(start: Column, end: Column) -> Column:
+            return F.sequence(_cell_at(start, width), _cell_at(end, width))
+
+        # What reaches past the date line goes on at the other side of the band.
+        none = F.array().cast("array<bigint>")
+        inside = cells(F.greatest(west, F.lit(-180.0)), F.least(east, F.lit(180.0)))
+        past_west = F.when(west <= -180, cells(F.greatest(west + 360, F.lit(-180.0)), F.lit(180.0))).otherwise(none)
+        past_east = F.when(east >= 180, cells(F.lit(-180.0), F.least(east - 360, F.lit(180.0)))).otherwise(none)
+        idx = F.when(span >= 180, F.sequence(F.lit(0).cast("long"), n_cells - 1)).otherwise(
+            F.array_distinct(F.concat(inside, past_west, past_east)))
         return F.transform(idx, lambda c: F.struct(b.alias("band"), c.alias("cell")))
 
     return F.array_distinct(F.flatten(F.transform(F.sequence(lo_band, hi_band), band_cells)))

@@ -24,7 +24,7 @@ from tallyhouse.functions.timefmt import compact_wall_time, local_wall_time, min
 from tallyhouse.operators.merge import delete_where, first_per_key, merge_insert, merge_update
 from tallyhouse.operators.ordered import with_next
 from tallyhouse.operators.range_join import range_join
-from tallyhouse.session import bounded_broadcast, new_work_dir, read_table
+from tallyhouse.session import new_work_dir, read_table
 from tallyhouse.sources.tables import append_table, snapshot_table, try_read, write_table
 
 # Keys of one JSON log record, old and new shapes together; all read as text.
@@ -109,7 +109,7 @@ def enrich_game_logs(raw: DataFrame, ip_locations: DataFrame, daypart_hours: Dat
         local.alias("game_event_ltz"),
     ).withColumn("dow_name", F.date_format("game_event_ltz", "EEE")) \
      .withColumn("_hour", F.hour("game_event_ltz"))
-    parts = bounded_broadcast(daypart_hours.select(F.col("hour").alias("_hour"), F.col("daypart").alias("tod_name")))
+    parts = daypart_hours.select(F.col("hour").alias("_hour"), F.col("daypart").alias("tod_name"))
     return shaped.join(parts, "_hour", "left").select(*ENRICHED_COLUMNS)
 
 

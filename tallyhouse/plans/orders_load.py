@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import loading as L
 from tallyhouse.operators.keys import assign_sequence, duplicate_keys, write_with_unique_key
-from tallyhouse.session import bounded_broadcast, new_work_dir, read_table
+from tallyhouse.session import new_work_dir, read_table
 from tallyhouse.sources import staged
 from tallyhouse.sources.tables import append_table, try_read, write_table
 
@@ -51,8 +51,8 @@ def files_to_load(files: DataFrame, history: DataFrame, table: str = TARGET_TABL
     out = files
     if not force:
         done = hist.where(F.col("status").isin(*DONE_STATUSES)).select("relative_path", "size_bytes", "last_modified")
-        out = out.join(bounded_broadcast(done), ["relative_path", "size_bytes", "last_modified"], "left_anti")
-    return out.join(bounded_broadcast(seen), "relative_path", "left").select(
+        out = out.join(done, ["relative_path", "size_bytes", "last_modified"], "left_anti")
+    return out.join(seen, "relative_path", "left").select(
         "relative_path", "size_bytes", "last_modified",
         F.coalesce(F.col("has_history"), F.lit(False)).alias("has_history"))
 

@@ -15,10 +15,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import bounded_broadcast
-
-MAX_SIZES = 1000  # a size chart is a short list; longer input is rejected, not cut
-
 
 def name_key(c: Column) -> Column:
     """Upper-case name with each run of non-alphanumeric characters turned into one '_'."""
@@ -27,38 +23,30 @@ def name_key(c: Column) -> Column:
 
 def match_countries(local: DataFrame, nation: DataFrame, region: DataFrame, name: str = "local_name") -> DataFrame:
     """Each local country name with the nation and region it matches (NULLs when none)."""
-    nations = bounded_broadcast(nation.select(name_key(F.col("n_name")).alias("country_key"), "n_nationkey",
-                                              F.col("n_name").alias("nation_name"), "n_regionkey"))
-    regions = bounded_broadcast(region.select(F.col("r_regionkey").alias("n_regionkey"),
-                                              F.col("r_name").alias("region_name")))
+    nations = nation.select(name_key(F.col("n_name")).alias("country_key"), "n_nationkey",
+                                              F.col("n_name").alias("nation_name"), "n_regionkey")
+    regions = region.select(F.col("r_regionkey").alias("n_regionkey"),
+                                              F.col("r_name").alias("region_name"))
     keyed = local.select(F.col(name).alias("local_name"), name_key(F.col(name)).alias("country_key"))
     return keyed.join(nations, "country_key", "left").join(regions, "n_regionkey", "left").select(
         "local_name", "country_key", "n_nationkey", "nation_name", "region_name")
 
 
-def _size_list(sizes: DataFrame) -> list[str]:
-    rows = sizes.orderBy("size_order").limit(MAX_SIZES + 1).collect()
-    if len(rows) > MAX_SIZES:
-        raise ValueError(f"size chart has more than {MAX_SIZES} sizes")
-    return [r["size"] for r in rows]
-
-
 def product_catalog(products: DataFrame, image_files: DataFrame, sizes: DataFrame, upsells: DataFrame) -> DataFrame:
     """One row per product and size, with its image file, the full size list and an upsell text.
 
     Products meet image files on a key computed from the file's base name. The size
-    chart is a short, bounded list, so it is expanded in place rather than joined.
+    chart becomes one ordered list, which every product reads as a scalar subquery.
     Products without a mapped upsell get a fallback text.
     """
-    size_list = _size_list(sizes)
+    ordered = F.array_sort(F.collect_list(F.struct("size_order", "size")))
+    chart = sizes.agg(F.transform(ordered, lambda s: s["size"]).alias("sizes"))
     files = image_files.select(
         F.col("relative_path").alias("image_file"),
         name_key(F.regexp_extract(F.col("relative_path"), r"([^/]+?)(\.[^./]*)?$", 1)).alias("_key"))
     with_image = products.select("*", name_key(F.col("product")).alias("_key")).join(files, "_key", "left")
-    sized = with_image.select(
-        "product", "price", "image_file",
-        F.explode(F.array(*[F.lit(s) for s in size_list])).alias("size"),
-        F.lit(", ".join(size_list)).alias("sizes_available"))
+    sized = with_image.select("product", "price", "image_file", chart.scalar().alias("_sizes")).select(
+        "product", "price", "image_file", F.explode("_sizes").alias("size"), F.array_join("_sizes", ", ").alias("sizes_available"))
     up = upsells.select(F.col("product").alias("_p"), "upsell_product_code")
     return sized.join(up, sized["product"] == up["_p"], "left").select(
         "product", "image_file", "size", "sizes_available", "price",

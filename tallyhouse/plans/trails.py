@@ -99,9 +99,9 @@ def envelope_wkt(env: DataFrame) -> DataFrame:
     def corner(x: str, y: str):
         return F.concat_ws(" ", plain_number(F.col(x)), plain_number(F.col(y)))
 
-    ring = F.concat_ws(", ", corner("min_lng", "min_lat"), corner("max_lng", "min_lat"),
-                       corner("max_lng", "max_lat"), corner("min_lng", "max_lat"), corner("min_lng", "min_lat"))
-    return env.withColumn("wkt", F.concat(F.lit("POLYGON(("), ring, F.lit("))")))
+    ring = F.concat_ws(",", corner("min_lng", "max_lat"), corner("max_lng", "max_lat"), corner("max_lng", "min_lat"),
+                       corner("min_lng", "min_lat"), corner("min_lng", "max_lat"))
+    return env.select(F.concat(F.lit("POLYGON(("), ring, F.lit("))")).alias("wkt"))
 
 
 def wkt_lines(points: DataFrame) -> DataFrame:
@@ -161,6 +161,11 @@ def trail_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     return envelope(read_table(spark, tables_dir, "trail_points"))
 
 
+def trail_envelope_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bounding box of all trail points as polygon text, to draw it on a map."""
+    return envelope_wkt(envelope(read_table(spark, tables_dir, "trail_points")))
+
+
 def trail_wkt_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wkt_lines(read_table(spark, tables_dir, "trail_points"))
 

@@ -1,4 +1,4 @@
-"""Session-level helpers: table paths, the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: table paths and the shared work folder."""
 
 from __future__ import annotations
 
@@ -6,10 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest lookup, in rows, that is shipped to every executor instead of shuffled.
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def table_path(root: str, name: str) -> str:
@@ -17,46 +13,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Below this estimated size a table is not worth spreading over more tasks.
-SPREAD_MIN_BYTES = 4 << 20
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stored Parquet table, spread over the cluster when its scan is too narrow."""
-    return spread(spark.read.parquet(table_path(root, name)))
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Round-robin `df` over the cluster's parallelism when its scan yields fewer splits.
-
-    A large table in few files (or one Parquet row group) is read by few tasks, and
-    everything up to the first shuffle would run on those few cores. A table already
-    split wider than the cluster, as any large table is, is returned unchanged, so no
-    shuffle is added where the scan itself spreads the work.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError):
-        return df  # a remote session: leave the layout to the server
-    if target <= 1 or splits >= target:
-        return df
-    size = estimated_bytes(df)
-    if size is None or size < min_bytes:
-        return df
-    return df.repartition(target)
+    """Read one stored Parquet table."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables and checkpoints.
 
-    It is the folder named by `spark.checkpoint.dir`. Only when the session names
-    none (a local test) is a fresh folder made and registered as the checkpoint dir.
+    It is the folder named by `spark.checkpoint.dir`. Only a local session that names
+    none gets a fresh folder; on a cluster its machines could not share one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="tallyhouse-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -65,33 +38,3 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run of a job."""
     return f"{shared_root(spark)}/tallyhouse/{label}-{uuid.uuid4().hex[:12]}"
-
-
-# Largest optimizer size estimate, in bytes, accepted as proof that a side is small.
-DEFAULT_BROADCAST_BYTES = 32 << 20
-
-
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of `df` (file sizes carried through the plan).
-
-    None when the session does not expose its plans (a remote session).
-    """
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except AttributeError:
-        return None
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """Mark `df` for broadcast only when it is proven small.
-
-    Proof is either the optimizer's size estimate being under `max_bytes`, or a
-    count that reads at most `max_rows + 1` rows. Past both bounds the frame is
-    returned as it is, so the join falls back to a shuffled join (with skew
-    splitting by AQE).
-    """
-    size = estimated_bytes(df)
-    if (size is not None and size <= max_bytes) or df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

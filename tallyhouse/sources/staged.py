@@ -13,7 +13,6 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.session import bounded_broadcast
 
 
 def field_pattern(sep: str = ";", quote: str | None = '"') -> str:
@@ -58,7 +57,7 @@ def select_files(listing: DataFrame, suffix: str | None = None, pattern: str | N
 
 def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of the chosen files (the file listing is far smaller than the lines)."""
-    return lines.join(bounded_broadcast(files.select("relative_path")), "relative_path", "left_semi")
+    return lines.join(files.select("relative_path"), "relative_path", "left_semi")
 
 
 def file_listing(files: DataFrame, lines: DataFrame) -> DataFrame:
