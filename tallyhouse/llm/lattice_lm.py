@@ -26,6 +26,7 @@ from tallyhouse.llm.word_exchange import join_answers, word_requests
 START = "▁"  # the mark that begins a word in the vocabulary
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 WORDS_AT_ONCE = 1 << 15
+STRIP = 1024
 
 
 @dataclass(frozen=True)
@@ -186,15 +187,24 @@ def score_texts(docs: DataFrame, model_path: str, training: str, doc_id: str = "
         total = _totals(asked)[1].filter(pc.field("n_sum") > 0)
         counts = total.column("n_sum").to_numpy()
         used = expected_pieces(total.column("word").to_pylist(), counts, first.value)
-        at = np.flatnonzero(used)
-        # Two more rows carry the numbers of words and of different words.
-        return pa.table({"piece": pa.array(np.append(at, [-1, -2]), pa.int64()), "used": pa.array(np.append(used[at], [counts.sum(), len(counts)]))})
-
-    # One row per piece of the vocabulary, however large the corpus is.
-    learnt = requests.groupBy("part").applyInArrow(learn, "piece long, used double").groupBy("piece").agg(F.sum("used").alias("used")).collect()
-    used = {row.piece: row.used for row in learnt}
-    words, different = int(used.pop(-1, 0)), int(used.pop(-2, 0))
-    weights = 0.1 + np.array([used.get(number, 0.0) for number in range(len(first.value.keys))])
+        # Two more numbers are those of words and of different words.
+        used = np.append(used, [counts.sum(), len(counts)])
+        strips = [used[at:at + STRIP].tobytes() for at in range(0, len(used), STRIP)]
+        turn = asked.column("part")[0].as_py() % 64
+        return pa.table({"strip": pa.array(range(len(strips)), pa.int32()), "turn": pa.array([turn] * len(strips), pa.int32()),
+                         "used": pa.array(strips, pa.binary())})
+
+    def add(some: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(data) for data in some.column("used").to_pylist())
+        return some.slice(0, 1).set_column(2, "used", pa.array([total.tobytes()], pa.binary()))
+
+    # Expected uses travel as strips of numbers, added up in two steps; the sum is as long as the vocabulary.
+    kind = "strip int, turn int, used binary"
+    strips = (requests.groupBy("part").applyInArrow(learn, kind).groupBy("strip", "turn").applyInArrow(add, kind)
+              .groupBy("strip").applyInArrow(add, kind).collect())
+    used = np.concatenate([np.frombuffer(row.used) for row in sorted(strips, key=lambda row: row.strip)] or [np.zeros(len(first.value.keys) + 2)])
+    words, different = int(used[-2]), int(used[-1])
+    weights = 0.1 + used[:-2]
     total = weights.sum() + ends + 1
     final = spark.sparkContext.broadcast(Pieces(first.value.keys, np.log(0.999 * weights / total), first.value.longest, first.value.spelled))
     end_log10 = float(np.log10(0.999 * (ends + 1) / total))
