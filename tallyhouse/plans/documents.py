@@ -65,14 +65,14 @@ def staff_language_slots(docs: DataFrame, slots: int = STAFF_LANGUAGE_SLOTS) ->
 
 
 def post_time(text: F.Column) -> F.Column:
-    """UTC wall time from text like 'Wed Feb 05 10:11:12 +0000 2025' (the offset is applied)."""
+    """UTC wall time from text like 'Wed Feb 05 10:11:12 +0000 2025' (the offset is applied); null if unreadable."""
     parts = F.split(text, " ")
-    local = F.to_timestamp_ntz(
+    local = F.try_to_timestamp(
         F.concat_ws(" ", F.try_element_at(parts, F.lit(6)), F.try_element_at(parts, F.lit(2)), F.try_element_at(parts, F.lit(3)), F.try_element_at(parts, F.lit(4))),
-        F.lit("yyyy MMM dd HH:mm:ss"))
+        F.lit("yyyy MMM dd HH:mm:ss")).cast("timestamp_ntz")
     offset = F.try_element_at(parts, F.lit(5))
     sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    minutes = sign * (F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 4, 2).cast("int"))
+    minutes = sign * (F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 4, 2).try_cast("int"))
     return local - F.make_dt_interval(F.lit(0), F.lit(0), minutes)
 
 

@@ -14,6 +14,7 @@ registry. Reports (session lengths, heat grid, event lists, tallies) read the la
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ LINEAGE = ["log_file_name", "log_file_row_id"]
 CURATED_COLUMNS = ["ip_address", "gamer_name", "game_event_name", "game_event_utc", "city", "region",
                    "country", "gamer_ltz_name", "game_event_ltz", "dow_name", "tod_name"]
 ENRICHED_COLUMNS = LINEAGE + CURATED_COLUMNS
+PLACE_COLUMNS = ["city", "region", "country", "gamer_ltz_name", "game_event_ltz", "dow_name", "tod_name"]
 MERGE_KEY = ["gamer_name", "game_event_utc", "game_event_name"]
 
 # Upper bounds, in session-length minutes, of the heat-grid bands, with their labels.
@@ -63,7 +65,9 @@ def parse_log_records(records: DataFrame) -> DataFrame:
     Text that is not a JSON object gives NULL in every parsed column; a time that is
     missing or not ISO-like gives a NULL time.
     """
-    rec = F.from_json(F.col("raw_log"), LOG_RECORD_SCHEMA)
+    # Read as the only element of an array, a record with more text after it is not valid.
+    listed = F.from_json(F.concat(F.lit("["), "raw_log", F.lit("]")), T.ArrayType(LOG_RECORD_SCHEMA), {"allowSingleQuotes": "false"})
+    rec = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     return records.select(
         "log_file_name", "log_file_row_id", "landed_at",
         parse_wall_time(rec["datetime_iso8601"]).alias("datetime_iso8601"),
@@ -130,14 +134,29 @@ def curated_from_scratch(enriched: DataFrame) -> DataFrame:
     return curate_inserts(empty, enriched)
 
 
+def located_corrections(corrections: DataFrame, ip_locations: DataFrame, daypart_hours: DataFrame) -> DataFrame:
+    """Corrected addresses as logged events, with place and local time where the address lies in a known range.
+
+    Of several corrections for one event the latest comes first in lineage; one without an address is left out.
+    """
+    logged = corrections.where(F.col("ip_address").isNotNull()).select(
+        F.lit("corrections").alias("log_file_name"), (-F.col("correction_id")).alias("log_file_row_id"),
+        F.col("game_event_utc").alias("datetime_iso8601"), F.col("game_event_name").alias("user_event"),
+        F.col("gamer_name").alias("user_login"), "ip_address")
+    located = enrich_game_logs(logged, ip_locations, daypart_hours).select(*LINEAGE, *PLACE_COLUMNS)
+    return logged.withColumnsRenamed({"datetime_iso8601": "game_event_utc", "user_event": "game_event_name",
+                                      "user_login": "gamer_name"}).join(located, LINEAGE, "left")
+
+
 def refresh_curated_places(curated: DataFrame, updates: DataFrame) -> DataFrame:
-    """MERGE ... WHEN MATCHED UPDATE: take place, zone and local-time columns from `updates`.
+    """MERGE ... WHEN MATCHED UPDATE: take the address, and place and local time if known, from `updates`.
 
-    Target rows with no matching (gamer, UTC time, event) stay as they are.
+    Target rows with no matching (gamer, UTC time, event) stay as they are, and so do place and
+    local time where the new address lies in no known range.
     """
-    refreshed = ["ip_address", "city", "region", "country", "gamer_ltz_name", "game_event_ltz", "dow_name", "tod_name"]
-    return merge_update(curated, updates, MERGE_KEY,
-                        assignments={c: F.col(f"src_{c}") for c in refreshed}, prefer=LINEAGE)
+    known = F.col("src_gamer_ltz_name").isNotNull()
+    return merge_update(curated, updates, MERGE_KEY, prefer=LINEAGE, assignments={
+        "ip_address": F.col("src_ip_address"), **{c: F.when(known, F.col(f"src_{c}")).otherwise(F.col(c)) for c in PLACE_COLUMNS}})
 
 
 # ---------------------------------------------------------------- reports
@@ -224,9 +243,9 @@ def file_row_counts(records: DataFrame) -> DataFrame:
 class LogPipeline:
     """The stored layers of the pipeline under one folder.
 
-    raw/ and loaded_files/ are appended per load; the registry is written after the
-    data, so a crash between the two only makes the next load see the file as new
-    and write it again into a fresh load folder that replaces nothing.
+    Each load writes its rows into a folder of its own and registers its files last.
+    Only registered loads are read, so what a crashed load has left is never seen, and
+    its files are loaded again. Each enrichment writes a fresh folder as well.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -234,25 +253,25 @@ class LogPipeline:
         self.root = root.rstrip("/")
         self.raw = f"{self.root}/raw_logs"
         self.registry = f"{self.root}/loaded_files"
-        self.enriched = f"{self.root}/enhanced_logs"
+        self.enriched = None
         self.curated = f"{self.root}/curated_events"
 
     def ingest(self, records: DataFrame) -> int:
         """Load files not registered yet; returns the number of rows appended."""
         loaded = try_read(self.spark, self.registry)
-        raw = ingest_game_logs(records, loaded)
-        n = raw.count()
-        if n:
-            append_table(raw, self.raw)
-            staged = self.spark.read.parquet(self.raw)
-            if loaded is not None:
-                staged = staged.join(loaded.select("log_file_name"), "log_file_name", "left_anti")
-            append_table(loaded_file_entries(staged), self.registry)
-        return n
+        load = f"load-{uuid.uuid4().hex}"
+        written = self.spark.read.parquet(write_table(ingest_game_logs(records, loaded), f"{self.raw}/load={load}"))
+        append_table(loaded_file_entries(written).withColumn("load", F.lit(load)), self.registry)
+        return written.count()
+
+    def raw_logs(self) -> DataFrame:
+        """Raw rows of all registered loads."""
+        loads = self.spark.read.parquet(self.registry).select("load")
+        return self.spark.read.parquet(self.raw).join(loads, "load", "left_semi").select(*RAW_COLUMNS)
 
     def enrich(self, ip_locations: DataFrame, daypart_hours: DataFrame) -> None:
-        raw = self.spark.read.parquet(self.raw)
-        write_table(enrich_game_logs(raw, ip_locations, daypart_hours), self.enriched)
+        self.enriched = write_table(enrich_game_logs(self.raw_logs(), ip_locations, daypart_hours),
+                                    f"{self.root}/enhanced_logs/{uuid.uuid4().hex}")
 
     def create_curated(self, like: DataFrame) -> None:
         write_table(like.select(*CURATED_COLUMNS).where(F.lit(False)), self.curated)
@@ -283,7 +302,7 @@ def game_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load landed records into the raw table (each file once) and read it back."""
     pipeline = LogPipeline(spark, new_work_dir(spark, "game-log-ingest"))
     pipeline.ingest(read_table(spark, tables_dir, "game_log_records"))
-    return spark.read.parquet(pipeline.raw).select(*RAW_COLUMNS)
+    return pipeline.raw_logs()
 
 
 def game_log_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -350,16 +369,10 @@ def log_file_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curated_log_merge_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Refresh curated rows from the records of files that landed a second time.
-
-    The re-landed copies are parsed and enriched again; curated events they match on
-    (gamer, UTC time, event) take their place and time-zone columns; others stay.
-    """
-    records, ranges, parts = _inputs(spark, tables_dir)
-    curated = curated_from_scratch(enrich_game_logs(ingest_game_logs(records), ranges, parts))
-    relanded = records.join(first_landings(records), ["log_file_name", "landed_at"], "left_anti")
-    updates = enrich_game_logs(parse_log_records(relanded), ranges, parts)
-    return refresh_curated_places(curated, updates)
+    """Curated events after their corrected addresses are merged in; events without a correction stay."""
+    _, ranges, parts = _inputs(spark, tables_dir)
+    updates = located_corrections(read_table(spark, tables_dir, "event_corrections"), ranges, parts)
+    return refresh_curated_places(_curated(spark, tables_dir), updates)
 
 
 # ---------------------------------------------------------------- the same results in SQL

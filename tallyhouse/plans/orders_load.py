@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import loading as L
-from tallyhouse.operators.keys import assign_sequence, duplicate_keys, write_with_unique_key
+from tallyhouse.operators.keys import UniqueKeyViolation, assign_sequence, duplicate_keys, write_with_unique_key
 from tallyhouse.session import new_work_dir, read_table
 from tallyhouse.sources import staged
 from tallyhouse.sources.tables import append_table, try_read, write_table
@@ -251,18 +251,33 @@ def load_report_failed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.failed_file_report(_checked(spark, tables_dir))
 
 
+def append_with_keys(rows: DataFrame, folder: str) -> DataFrame:
+    """Append `rows` to the orders under `folder`, keyed on from the highest key given so far; returns all orders.
+
+    The new high-water mark is stored before the rows are: a load that fails in between leaves
+    a gap, and its keys are never given again.
+    """
+    spark, table, marks = rows.sparkSession, f"{folder}/orders_ex", f"{folder}/orders_ex_sequence"
+    stored = try_read(spark, marks)
+    highest = stored.agg(F.max("high_water_mark")).first()[0] if stored is not None else 0
+    keyed = assign_sequence(rows, "order_sk", start=highest + 1, step=1)
+    append_table(keyed.agg(F.coalesce(F.max("order_sk"), F.lit(highest)).alias("high_water_mark")), marks)
+    return spark.read.parquet(append_table(keyed, table))
+
+
 def order_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key the loaded order lines from a counter starting at 1; the high-water mark is stored."""
     rows = L.load_continue(_checked(spark, tables_dir))
-    work = new_work_dir(spark, "order-keys")
-    keyed_path = write_table(assign_sequence(rows, "order_sk", start=1, step=1), f"{work}/orders_ex")
-    keyed = spark.read.parquet(keyed_path)
-    write_table(keyed.agg(F.coalesce(F.max("order_sk"), F.lit(0)).alias("high_water_mark")), f"{work}/orders_ex_sequence")
-    return keyed.select("relative_path", "line_no", "order_sk")
+    return append_with_keys(rows, new_work_dir(spark, "order-keys")).select("relative_path", "line_no", "order_sk")
 
 
 def order_id_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids that keep the loaded orders from being stored under a unique key; none if they were stored."""
     rows = L.load_continue(_checked(spark, tables_dir))
+    try:
+        write_with_unique_key(rows, f"{new_work_dir(spark, 'unique-orders')}/orders_ex", ["order_id"])
+    except UniqueKeyViolation:
+        pass  # nothing was written; the rows below say why
     return duplicate_keys(rows, ["order_id"], extra=[F.count_distinct("relative_path").alias("n_files")])
 
 
@@ -278,7 +293,7 @@ _CHECKED_LINES_CTE = r"""
 files AS (SELECT * FROM landed_files WHERE relative_path LIKE '%.csv'),
 split AS (
     SELECT relative_path, line_no, line,
-           list_transform(regexp_extract_all(line || ';', '("[^"]*"|[^;]*);', 1),
+           list_transform(regexp_extract_all(line || ';', '((?:[^";]|"[^"]*"|")*);', 1),
                           lambda x: regexp_replace(x, '^"(.*)"$', '\1')) AS f
     FROM landed_lines WHERE relative_path IN (SELECT relative_path FROM files)
 ),

@@ -2,8 +2,8 @@
 
 A staged file is seen through two tables: its listing (path, size, modification
 time) and its lines (path, line number, text). Fields are split with one linear
-regular expression: each field is either a double-quoted run (which may hold the
-separator) or a run of anything but the separator, followed by the separator.
+regular expression: a field goes on to the next separator outside double quotes,
+wherever in the field the quotes stand. A quote that never closes is ordinary text.
 """
 
 from __future__ import annotations
@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-
 def field_pattern(sep: str = ";", quote: str | None = '"') -> str:
     """Regex whose group 1 is one field, when run over the line plus a trailing separator."""
     s = re.escape(sep)
     if not quote:
         return f"([^{s}]*){s}"
     q = re.escape(quote)
-    return f"({q}[^{q}]*{q}|[^{s}]*){s}"
+    return f"((?:[^{q}{s}]++|{q}[^{q}]*+{q}|{q})*+){s}"
 
 
 def split_fields(line: Column, sep: str = ";", quote: str | None = '"') -> Column:

@@ -92,8 +92,41 @@ def test_session_lengths_cross_hour_and_day_buckets(spark):
     ]
 
 
-def test_merge_update_changes_only_matches(spark, small_dir):
-    df = g.curated_log_merge_update(spark, small_dir)
-    curated = g._curated(spark, small_dir)
-    assert df.count() == curated.count()
-    assert df.columns == curated.columns
+def test_corrections_change_the_events_they_name(spark, small_dir):
+    changed = g.curated_log_merge_update(spark, small_dir).subtract(g._curated(spark, small_dir))
+    latest = spark.read.parquet(f"{small_dir}/event_corrections.parquet").groupBy(*g.MERGE_KEY).agg(F.collect_set("ip_address").alias("given"))
+    rows = changed.join(latest, g.MERGE_KEY, "left").collect()
+    assert rows and all(row.ip_address in row.given for row in rows)
+
+
+def test_latest_correction_wins_and_unknown_ranges_keep_the_place(spark):
+    # Made-up events and addresses.
+    t = dt.datetime(2025, 1, 6, 12)
+    curated = spark.createDataFrame([("1.0.0.1", "a", "login", t), ("1.0.0.1", "b", "login", t)],
+                                    "ip_address string, gamer_name string, game_event_name string, game_event_utc timestamp_ntz")
+    curated = curated.select("*", *[F.lit(None).cast("string").alias(c) for c in ("city", "region", "country", "gamer_ltz_name", "dow_name", "tod_name")],
+                             F.col("game_event_utc").alias("game_event_ltz")).select(*g.CURATED_COLUMNS)
+    corrections = spark.createDataFrame([(1, "a", t, "login", "1.0.0.2"), (2, "a", t, "login", "1.0.0.3"), (3, "a", t, "login", None), (4, "c", t, "login", "1.0.0.2"),
+                                         (5, "b", t, "login", "9.9.9.9")],
+                                        "correction_id long, gamer_name string, game_event_utc timestamp_ntz, game_event_name string, ip_address string")
+    ranges = spark.createDataFrame([(16777216, 16777471, 16777216, "X", "R", "AU", "Australia/Sydney")],
+                                   "start_ip_int long, end_ip_int long, join_key long, city string, region string, country string, timezone string")
+    parts = spark.createDataFrame([(h, "p") for h in range(24)], "hour int, daypart string")
+    rows = g.refresh_curated_places(curated, g.located_corrections(corrections, ranges, parts)).collect()
+    assert sorted((r.gamer_name, r.ip_address, r.city) for r in rows) == [("a", "1.0.0.3", "X"), ("b", "9.9.9.9", None)]
+
+
+def test_record_that_is_not_json_has_no_values(spark):
+    t = dt.datetime(2025, 1, 6, 12)
+    texts = ['{"user_login": "x"}', "{'user_login': 'x'}", '{"user_login": "x"} more', '{"user_login": "x"}, {"user_login": "y"}', "5", ""]
+    rows = g.parse_log_records(_records(spark, [("a", n, t, text) for n, text in enumerate(texts)])).orderBy("log_file_row_id").collect()
+    assert [row.user_login for row in rows] == ["x", None, None, None, None, None]
+
+
+def test_crashed_load_is_loaded_again_once(spark, tmp_path):
+    t = dt.datetime(2025, 1, 6, 12)
+    records = _records(spark, [("a", 1, t, "{}"), ("a", 2, t, "{}")])
+    pipeline = g.LogPipeline(spark, str(tmp_path / "logs"))
+    g.write_table(g.ingest_game_logs(records), f"{pipeline.raw}/load=load-crashed")  # never registered
+    assert pipeline.ingest(records) == 2 and pipeline.ingest(records) == 0
+    assert pipeline.raw_logs().count() == 2

@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import loading as L
+from tallyhouse.operators.keys import UniqueKeyViolation, write_with_unique_key
 from tallyhouse.plans import orders_load as o
+from tallyhouse.sources.staged import split_fields
 
 from sql_compare import assert_same_rows
 
@@ -122,3 +124,26 @@ def test_errors_of_a_recorded_load(spark, small_dir, tmp_path):
     load_id = target.load(files, lines)
     assert target.errors(load_id).count() == L.validation_errors(o.checked_lines(files, lines)).count()
     assert target.errors().count() == target.errors(load_id).count()
+
+
+def test_separators_inside_quotes_are_kept_anywhere_in_a_field(spark):
+    long = ";".join(['"a;b"x'] * 20_000)
+    lines = spark.createDataFrame([('"say ""a;b""";c',), ('ab"c;d"e;f',), ('a"b;c',), (long,)], "line string")
+    found = [row.f for row in lines.select(split_fields(F.col("line")).alias("f")).collect()]
+    assert found[0] == ['say ""a;b""', "c"] and found[1] == ['ab"c;d"e', "f"] and found[2] == ['a"b', "c"]
+    assert found[3] == ['"a;b"x'] * 20_000
+
+
+def test_later_load_continues_the_keys(spark, tmp_path):
+    rows = spark.range(10).select(F.col("id").alias("line_no"))
+    for loads in (1, 2):
+        keys = [row.order_sk for row in o.append_with_keys(rows, str(tmp_path / "orders")).collect()]
+        assert sorted(keys) == list(range(1, 10 * loads + 1))
+
+
+def test_broken_unique_key_refuses_the_write(spark, tmp_path):
+    rows = spark.createDataFrame([("a",), ("a",), ("b",)], "order_id string")
+    with pytest.raises(UniqueKeyViolation):
+        write_with_unique_key(rows, str(tmp_path / "orders"), ["order_id"])
+    assert not (tmp_path / "orders").exists()
+    assert spark.read.parquet(write_with_unique_key(rows.distinct(), str(tmp_path / "orders"), ["order_id"])).count() == 2
