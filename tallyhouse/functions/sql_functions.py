@@ -17,8 +17,6 @@ _A = ("(pow(sin(radians(lat2 - lat1) / 2), 2) "
       "+ cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lng2 - lng1) / 2), 2))")
 
 SQL_FUNCTIONS = {
-    # Total of three quantities, typed as whole numbers.
-    "sum_three": "(a BIGINT, b BIGINT, c BIGINT) RETURNS BIGINT RETURN a + b + c",
     # A name with surrounding spaces removed and each word capitalised.
     "tidy_name": "(name STRING) RETURNS STRING RETURN initcap(trim(name))",
     # Margin of a sale price over its cost, as a fraction of the price.

@@ -42,7 +42,7 @@ def _sold_on(t: Tables, fact: str, *conds: Column) -> DataFrame:
 
 def brand_revenue(t: Tables, month: int, year: int | None = None, manufact_id: int | None = None,
                   manager_id: int | None = None, by: str = "brand", with_year: bool = True,
-                  k: int = 100) -> DataFrame:
+                  k: int = 100, amount: str = "ss_ext_sales_price") -> DataFrame:
     """Store revenue per brand (or category) in one month, for one manufacturer or manager.
 
     `by` is "brand" (i_brand_id, i_brand) or "category" (i_category_id, i_category).
@@ -56,7 +56,7 @@ def brand_revenue(t: Tables, month: int, year: int | None = None, manufact_id: i
     keys = ["i_brand_id", "i_brand"] if by == "brand" else ["i_category_id", "i_category"]
     sales = _sold_on(t, "store_sales", *conds).join(items, F.col("ss_item_sk") == F.col("i_item_sk"))
     group = (["d_year"] if with_year else []) + keys
-    out = sales.groupBy(*group).agg(F.sum("ss_ext_sales_price").alias("revenue"))
+    out = sales.groupBy(*group).agg(F.sum(amount).alias("revenue"))
     if by == "brand" and with_year:
         order = [_asc("d_year"), _desc("revenue"), _asc(keys[0]), _asc(keys[1])]
     elif by == "brand":
@@ -142,16 +142,16 @@ def out_of_zip_brand_revenue(t: Tables, manager_id: int, month: int, year: int,
 
 
 def ticket_size_customers(t: Tables, days_of_month: Sequence[tuple[int, int]], years: Sequence[int],
-                          counties: Sequence[str], min_lines: int, max_lines: int) -> DataFrame:
-    """Customers with tickets of a given number of lines, bought by households with more
-    dependants than vehicles in listed counties on listed days of the month."""
+                          counties: Sequence[str], min_lines: int, max_lines: int, ratio: float = 1) -> DataFrame:
+    """Customers with tickets of a given number of lines, bought by households with more than
+    `ratio` dependants per vehicle in listed counties on listed days of the month."""
     day_ok = None
     for lo, hi in days_of_month:
         term = F.col("d_dom").between(lo, hi)
         day_ok = term if day_ok is None else day_ok | term
     homes = t["household_demographics"].where(
         F.col("hd_buy_potential").isin(">10000", "Unknown") & (F.col("hd_vehicle_count") > 0)
-        & (F.col("hd_dep_count") / F.col("hd_vehicle_count") > 1))
+        & (F.col("hd_dep_count") / F.col("hd_vehicle_count") > ratio))
     tickets = _sold_on(t, "store_sales", day_ok & F.col("d_year").isin(*years)) \
         .join(t["store"].where(F.col("s_county").isin(*counties)), F.col("ss_store_sk") == F.col("s_store_sk")) \
         .join(homes, F.col("ss_hdemo_sk") == F.col("hd_demo_sk")) \
@@ -298,12 +298,13 @@ def promoted_share(t: Tables, category: str, gmt_offset: float, year: int, month
 
 
 def morning_evening_ratio(t: Tables, morning: int, evening: int, dep_count: int) -> DataFrame:
-    """Web sales in one morning hour against one evening hour, for one household size."""
+    """Web sales in two morning hours against two evening hours, for one household size; hours are named by the first."""
+    early, late = F.col("t_hour").between(morning, morning + 1), F.col("t_hour").between(evening, evening + 1)
     sales = t["web_sales"].join(t["household_demographics"].where(F.col("hd_dep_count") == dep_count),
                                 F.col("ws_ship_hdemo_sk") == F.col("hd_demo_sk")) \
-        .join(t["time_dim"].where(F.col("t_hour").isin(morning, evening)), F.col("ws_sold_time_sk") == F.col("t_time_sk"))
-    counts = sales.agg(F.count(F.when(F.col("t_hour") == morning, 1)).alias("amc"),
-                       F.count(F.when(F.col("t_hour") == evening, 1)).alias("pmc"))
+        .join(t["time_dim"].where(early | late), F.col("ws_sold_time_sk") == F.col("t_time_sk"))
+    counts = sales.agg(F.count_if(early).alias("amc"),
+                       F.count_if(late).alias("pmc"))
     return counts.select(F.try_divide(F.col("amc").cast("decimal(15,4)"), F.col("pmc").cast("decimal(15,4)"))
                          .cast("double").alias("am_pm_ratio"))
 
@@ -324,30 +325,34 @@ RETURNS = {"store_returns": ("sr", "sr_customer_sk", "sr_returned_date_sk", "sr_
            "web_returns": ("wr", "wr_returning_customer_sk", "wr_returned_date_sk", "wr_return_amt")}
 
 
-def heavy_store_returners(t: Tables, year: int, state: str, factor: float = 1.2, k: int = 100) -> DataFrame:
+def _against_mean(per: DataFrame, group: str, value: str) -> DataFrame:
+    """`per` with `_avg`, the mean of `value` in the row's group; rows without a group are left out."""
+    return per.join(per.groupBy(group).agg(F.avg(value).alias("_avg")), group)
+
+
+def heavy_store_returners(t: Tables, year: int, state: str, factor: float = 1.2, k: int = 100,
+                          amount: str = "sr_return_amt") -> DataFrame:
     """Customers whose returns at a store exceed `factor` times that store's average per customer."""
     per = t["store_returns"].join(t["date_dim"].where(F.col("d_year") == year),
                                   F.col("sr_returned_date_sk") == F.col("d_date_sk")) \
-        .groupBy("sr_customer_sk", "sr_store_sk").agg(F.sum("sr_return_amt").alias("total_return"))
-    avg = F.avg("total_return").over(Window.partitionBy("sr_store_sk"))
-    heavy = per.withColumn("_avg", avg).where(F.col("total_return") > F.col("_avg") * factor)
+        .groupBy("sr_customer_sk", "sr_store_sk").agg(F.sum(amount).alias("total_return"))
+    heavy = _against_mean(per, "sr_store_sk", "total_return").where(F.col("total_return") > F.col("_avg") * factor)
     return heavy.join(t["store"].where(F.col("s_state") == state), F.col("sr_store_sk") == F.col("s_store_sk")) \
         .join(t["customer"], F.col("sr_customer_sk") == F.col("c_customer_sk")) \
         .select("c_customer_id").orderBy(_asc("c_customer_id")).limit(k)
 
 
 def heavy_returners_by_state(t: Tables, returns: str, year: int, home_state: str, factor: float = 1.2,
-                             k: int = 100) -> DataFrame:
+                             k: int = 100, amount: str | None = None) -> DataFrame:
     """Customers living in one state whose returns exceed `factor` times the average of
     returners from the same address state (web or catalog returns)."""
-    _, cust, date_col, amount = RETURNS[returns]
+    _, cust, date_col, returned = RETURNS[returns]
     addr = cust.replace("customer_sk", "addr_sk")
     per = t[returns].join(t["date_dim"].where(F.col("d_year") == year), F.col(date_col) == F.col("d_date_sk")) \
         .join(t["customer_address"].select(F.col("ca_address_sk").alias("_ra"), F.col("ca_state").alias("_rstate")),
               F.col(addr) == F.col("_ra")) \
-        .groupBy(F.col(cust).alias("ctr_customer_sk"), "_rstate").agg(F.sum(amount).alias("ctr_total_return"))
-    avg = F.avg("ctr_total_return").over(Window.partitionBy("_rstate"))
-    heavy = per.withColumn("_avg", avg).where(F.col("ctr_total_return") > F.col("_avg") * factor)
+        .groupBy(F.col(cust).alias("ctr_customer_sk"), "_rstate").agg(F.sum(amount or returned).alias("ctr_total_return"))
+    heavy = _against_mean(per, "_rstate", "ctr_total_return").where(F.col("ctr_total_return") > F.col("_avg") * factor)
     out = heavy.join(t["customer"], F.col("ctr_customer_sk") == F.col("c_customer_sk")) \
         .join(t["customer_address"].where(F.col("ca_state") == home_state),
               F.col("c_current_addr_sk") == F.col("ca_address_sk")) \
@@ -391,8 +396,7 @@ def weak_items_per_store(t: Tables, month_seq_from: int, share: float = 0.1, k:
     """Items whose revenue at a store is at most `share` of that store's average item revenue."""
     per = _sold_on(t, "store_sales", F.col("d_month_seq").between(month_seq_from, month_seq_from + 11)) \
         .groupBy("ss_store_sk", "ss_item_sk").agg(F.sum("ss_sales_price").alias("revenue"))
-    avg = F.avg("revenue").over(Window.partitionBy("ss_store_sk"))
-    weak = per.withColumn("_ave", avg).where(F.col("revenue") <= F.col("_ave") * share)
+    weak = _against_mean(per, "ss_store_sk", "revenue").where(F.col("revenue") <= F.col("_avg") * share)
     out = weak.join(t["store"], F.col("ss_store_sk") == F.col("s_store_sk")) \
         .join(t["item"], F.col("ss_item_sk") == F.col("i_item_sk")) \
         .select("s_store_name", "i_item_desc", "revenue", "i_current_price", "i_brand")
@@ -487,7 +491,8 @@ def tpcds_q19(t: Tables) -> DataFrame:
 
 
 def tpcds_q34(t: Tables) -> DataFrame:
-    return ticket_size_customers(t, [(1, 3), (25, 28)], [1999, 2000, 2001], ["County0", "County1", "County2"], 5, 10)
+    return ticket_size_customers(t, [(1, 3), (25, 28)], [1999, 2000, 2001], ["County0", "County1", "County2"], 5, 10,
+                                 ratio=1.2)
 
 
 def tpcds_q73(t: Tables) -> DataFrame:
@@ -684,16 +689,16 @@ FROM (SELECT ss_ticket_number, ss_customer_sk, count(*) AS cnt
       JOIN household_demographics ON ss_hdemo_sk = hd_demo_sk
       WHERE ({days}) AND d_year IN (1999, 2000, 2001) AND s_county IN ({counties})
         AND hd_buy_potential IN ('>10000', 'Unknown') AND hd_vehicle_count > 0
-        AND hd_dep_count / hd_vehicle_count > 1
+        AND hd_dep_count / hd_vehicle_count > {ratio}
       GROUP BY ss_ticket_number, ss_customer_sk) t
 JOIN customer ON ss_customer_sk = c_customer_sk
 WHERE cnt BETWEEN {lo} AND {hi}
 ORDER BY cnt DESC NULLS FIRST, c_last_name ASC NULLS LAST, c_first_name ASC NULLS LAST,
          c_preferred_cust_flag ASC NULLS LAST, ss_ticket_number ASC NULLS LAST"""
 REPORT_SQL["tpcds_q34"] = _TICKETS.format(days="d_dom BETWEEN 1 AND 3 OR d_dom BETWEEN 25 AND 28",
-                                          counties="'County0', 'County1', 'County2'", lo=5, hi=10)
+                                          counties="'County0', 'County1', 'County2'", lo=5, hi=10, ratio=1.2)
 REPORT_SQL["tpcds_q73"] = _TICKETS.format(days="d_dom BETWEEN 1 AND 2",
-                                          counties="'County0', 'County1', 'County2', 'County3'", lo=1, hi=5)
+                                          counties="'County0', 'County1', 'County2', 'County3'", lo=1, hi=5, ratio=1)
 
 _NAME_DAYS = """
 SELECT DISTINCT c_last_name, c_first_name, d_date
@@ -779,10 +784,10 @@ SELECT promotions, total, promotions::DOUBLE / total::DOUBLE * 100 AS promo_perc
 
 REPORT_SQL["tpcds_q90"] = """
 SELECT (CASE WHEN pmc = 0 THEN NULL ELSE amc::DECIMAL(15, 4) / pmc::DECIMAL(15, 4) END)::DOUBLE AS am_pm_ratio FROM (
-    SELECT count(*) FILTER (WHERE t_hour = 8) AS amc, count(*) FILTER (WHERE t_hour = 19) AS pmc
+    SELECT count(*) FILTER (WHERE t_hour IN (8, 9)) AS amc, count(*) FILTER (WHERE t_hour IN (19, 20)) AS pmc
     FROM web_sales JOIN household_demographics ON ws_ship_hdemo_sk = hd_demo_sk
     JOIN time_dim ON ws_sold_time_sk = t_time_sk
-    WHERE hd_dep_count = 6 AND t_hour IN (8, 19))"""
+    WHERE hd_dep_count = 6 AND t_hour IN (8, 9, 19, 20))"""
 
 REPORT_SQL["tpcds_q15"] = """
 SELECT ca_zip, sum(cs_sales_price) AS sales

@@ -5,11 +5,11 @@ from tallyhouse.functions.sql_functions import distance_from_origin, register_sq
 
 
 def test_sql_functions_run_inline(spark):
-    assert set(register_sql_functions(spark)) == {"sum_three", "tidy_name", "price_margin", "distance_km"}
-    row = spark.sql("SELECT sum_three(1, 2, 3) AS s, tidy_name('  ada lovelace ') AS n, "
+    assert set(register_sql_functions(spark)) == {"tidy_name", "price_margin", "distance_km"}
+    row = spark.sql("SELECT tidy_name('  ada lovelace ') AS n, "
                     "price_margin(10.0, 7.5) AS m, price_margin(0, 1) AS z, "
                     "distance_km(0.0, 0.0, 1.0, 0.0) AS d, distance_km(0.0, 0.0, NULL, 0.0) AS dn").collect()[0]
-    assert row.s == 6 and row.n == "Ada Lovelace" and row.m == pytest.approx(0.25) and row.z is None
+    assert row.n == "Ada Lovelace" and row.m == pytest.approx(0.25) and row.z is None
     assert row.d == pytest.approx(111.19508, abs=1e-4) and row.dn is None
     plan = spark.sql("SELECT tidy_name(name) FROM VALUES ('x') AS t(name)")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
