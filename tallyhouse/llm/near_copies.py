@@ -5,9 +5,11 @@ shingles so that two texts draw the same one as often as their weighted Jaccard
 Each shingle competes in one of a fixed number of bins, so a text is read once for all its samples;
 an empty bin borrows from another. Texts that agree on all samples of a band are candidates.
 
-Copies are not compared with each other pair by pair: equal texts are one node, and in a bucket of
-candidates every text is compared with one leader. Further rounds take other leaders for buckets
-whose texts are not yet in one group.
+Few copies are compared with each other pair by pair: equal texts are one node, and in a bucket of
+candidates every text is first compared with a leader, the text that shares buckets with most
+others, as an original does with its edited copies. Further rounds take the next leaders for buckets
+whose texts are not yet in one group. What is still apart then is compared pair by pair, in blocks
+of limited size, so that no link between candidates is missed.
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ BINS = 64
 BAND = 4  # samples that must agree
 FEATURES = 1 << 14  # shingles are counted by this many hash values
 PRIOR = 1000  # occurrences that every feature is credited with
+BLOCK = 256  # texts of a bucket that are compared with as many others in one go
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -116,6 +119,39 @@ def similarities(left: pa.Array, right: pa.Array, rarity: np.ndarray) -> np.ndar
     return shared / np.maximum(totals - shared, 1e-12)
 
 
+def links_within(texts: pa.Array, roots: np.ndarray, blocks: np.ndarray, rarity: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of texts as similar as `similar` or more, which join all groups that such pairs connect.
+
+    Texts with the same root are in one group already. With two blocks, pairs lie between them.
+    """
+    rows, found, weights = weighted(texts, rarity)
+    order = np.argsort(rows, kind="stable")
+    rows, weights = rows[order], weights[order]
+    codes = np.unique(found[order], return_inverse=True)[1]
+    totals = np.bincount(rows, weights, len(texts))
+    starts = np.searchsorted(rows, np.arange(len(texts) + 1))
+    across = blocks.min() != blocks.max()
+    roots = np.unique(roots, return_inverse=True)[1]
+    own, left, right = np.zeros(len(codes) and codes.max() + 1), [], []
+    for one in np.flatnonzero(blocks == blocks.min()):
+        others = roots != roots[one]
+        if across:
+            others &= blocks != blocks[one]
+        if not others.any():
+            continue
+        mine = slice(starts[one], starts[one + 1])
+        own[codes[mine]] = weights[mine]
+        shared = np.bincount(rows, np.minimum(own[codes], weights), len(texts))
+        own[codes[mine]] = 0
+        close = np.flatnonzero(others & (shared >= similar * np.maximum(totals + totals[one] - shared, 1e-12)))
+        # One link for each group that is joined; its texts have one root from then on.
+        joined, first = np.unique(roots[close], return_index=True)
+        left += [one] * len(first)
+        right += close[first].tolist()
+        roots[np.isin(roots, joined)] = roots[one]
+    return np.array(left, np.int64), np.array(right, np.int64)
+
+
 def _rarity(docs: DataFrame) -> np.ndarray:
     """Weight of every feature: minus the logarithm of its share of all shingles in the corpus."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,8 +192,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
     kind = rows.schema["doc_id"].dataType.simpleString()
     sampled = rows.mapInArrow(sample, f"doc_id {kind}, node binary, bands array<bigint>").checkpoint()
     entries = sampled.groupBy("node").agg(F.first("bands").alias("bands")).select("node", F.explode("bands").alias("band")).where("band <> 0")
-    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = entries.join(shared, "band", "left_semi").checkpoint()
+    shared = entries.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    members = entries.join(shared, "band").checkpoint()
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
@@ -173,21 +209,45 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sim
             close = similarities(part.column("left_text"), part.column("right_text"), rarity.value) >= similar
             yield part.select(["a", "b"]).filter(pa.array(close))
 
-    groups = stored(members.select("node").distinct().select("node", F.col("node").alias("root")))
-    for turn in range(rounds):
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        nodes = block.column("node").combine_chunks()
+        roots = block.column("root").combine_chunks().dictionary_encode().indices.to_numpy()
+        left, right = links_within(block.column("text").combine_chunks(), roots, block.column("own").to_numpy(), rarity.value, similar)
+        return pa.table({"a": nodes.take(pa.array(left)), "b": nodes.take(pa.array(right))})
+
+    def joined(groups: DataFrame, found: DataFrame) -> DataFrame:
+        """`groups` with those made one that the links in `found` connect."""
+        roots = (found.join(groups.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
+                 .join(groups.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b"))
+        merged = components(roots.select(F.col("_a").alias("a"), F.col("_b").alias("b"))).withColumnRenamed("node", "old").withColumnRenamed("root", "new")
+        return stored(groups.join(merged, F.col("root") == F.col("old"), "left").select("node", "reach", F.coalesce("new", "root").alias("root")))
+
+    groups = stored(members.groupBy("node").agg(F.sum("n").alias("reach")).select("node", "reach", F.col("node").alias("root")))
+    members = members.select("node", "band")
+    for _ in range(rounds):
         placed = members.join(groups, "node")
-        order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-        leaders = (placed.groupBy("band").agg(F.min(F.struct(order.alias("order"), "node", "root")).alias("first"),
-                                              F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high"))
+        leaders = stored(placed.groupBy("band").agg(F.min(F.struct((-F.col("reach")).alias("order"), "node", "root")).alias("first"),
+                                                    F.min("root").alias("low"), F.max("root").alias("high"))
+                         .where("low <> high").select("band", "first"))
         pairs = (placed.join(leaders, "band").where("root <> first.root")
                  .select(F.least("node", "first.node").alias("a"), F.greatest("node", "first.node").alias("b")).distinct())
         found = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left_text")), "a")
                  .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right_text")), "b")
                  .select("a", "b", "left_text", "right_text").mapInArrow(verify, "a binary, b binary"))
-        roots = (found.join(groups.select(F.col("node").alias("a"), F.col("root").alias("_a")), "a")
-                 .join(groups.select(F.col("node").alias("b"), F.col("root").alias("_b")), "b"))
-        merged = components(roots.select(F.col("_a").alias("a"), F.col("_b").alias("b"))).withColumnRenamed("node", "old").withColumnRenamed("root", "new")
-        groups = stored(groups.join(merged, F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root")))
+        groups = joined(groups, found)
+        # A leader has been compared with its whole bucket; a bucket in one group is done.
+        members = members.join(leaders, "band").where("node <> first.node").select("node", "band")
+
+    placed = stored(members.join(groups, "node").select("node", "band", "root"))
+    apart = (placed.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("low"), F.max("root").alias("high"),
+                                        F.bit_xor(F.xxhash64("node")).alias("_same"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("_again"))
+             .where("low <> high").groupBy("n", "_same", "_again").agg(F.min("band").alias("band")))  # of buckets with the same texts, one
+    blocks = F.ceil(F.col("n") / BLOCK)
+    dealt = (placed.join(apart, "band").withColumn("own", F.pmod(F.xxhash64("node", F.lit(2)), blocks))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+             .select("band", "node", "root", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    groups = joined(groups, dealt.join(texts, "node").groupBy("band", "low", "high").applyInArrow(compare, "a binary, b binary"))
     grouped = sampled.select("doc_id", "node").join(groups, "node", "left").select("doc_id", F.coalesce("root", "node").alias("root"))
     sizes = grouped.groupBy("root").agg(F.min("doc_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
     return grouped.join(sizes, "root").select("doc_id", "group_id", "group_size", F.col("doc_id").eqNullSafe(F.col("group_id")).alias("kept"))

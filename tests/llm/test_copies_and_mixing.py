@@ -61,6 +61,23 @@ def test_near_copies_equal_brute_force(spark):
     rows = near_copies.near_copies(docs).collect()
     assert {row.doc_id: row.group_id for row in rows} == _groups(links, range(len(texts)))
     assert all(row.kept == (row.doc_id == row.group_id) for row in rows)
+    pairwise = near_copies.near_copies(docs, rounds=0).collect()
+    assert {row.doc_id: row.group_id for row in pairwise} == _groups(links, range(len(texts)))
+
+
+def test_copies_edited_independently_join_their_original(spark):
+    # Made-up words; each copy is like the original, but not like the other copies.
+    rng = random.Random(5)
+    base = [f"w{n}" for n in range(200)]
+    texts = [" ".join(base)]
+    for n in range(1000):
+        copy = list(base)
+        for part in range(3):
+            copy[rng.randrange(66 * part + 5, 66 * part + 60)] = f"x{n}y{part}"
+        texts.append(" ".join(copy))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for rounds in (2, 0):
+        assert {row.group_size for row in near_copies.near_copies(docs, rounds=rounds).collect()} == {1001}
 
 
 def test_recurring_templates_go_and_copied_documents_stay(spark):
