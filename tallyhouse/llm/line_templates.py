@@ -37,7 +37,17 @@ def template(line: Column) -> Column:
 def tree_path(general: Column) -> Column:
     """A template's way through the tree: its number of words, leading words and leaf."""
     return F.struct((F.char_length(general) - F.char_length(F.replace(general, F.lit(" "), F.lit(""))) + 1).alias("words"),
-                    F.xxhash64(F.substring_index(general, " ", LEADING_WORDS)).alias("lead"), F.xxhash64(general).alias("leaf"))
+                    F.xxhash64(F.substring_index(general, " ", LEADING_WORDS)).alias("lead"), F.xxhash64(general).alias("leaf"),
+                    F.char_length(general).alias("length"))
+
+
+def draw(path: Column) -> Column:
+    """A line's rank in the draw for the line that stands for its document, and its leaf; the lowest wins.
+
+    Equal lines have equal ranks, and a line wins as often as its share of the document's characters says.
+    """
+    even = (F.shiftrightunsigned(path["leaf"], 11) + F.lit(0.5)) / F.lit(2.0**53)
+    return F.struct((-F.ln(even) / (path["length"] + 1)).alias("rank"), path["leaf"].alias("leaf"))
 
 
 def tree_paths(text: Column) -> Column:
@@ -50,8 +60,9 @@ def tree_paths(text: Column) -> Column:
 def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = 3, min_words: int = 3) -> DataFrame:
     """`docs` without the lines whose template recurs in `min_documents` different documents or more.
 
-    Copies of a document count as one: a document is known by the smallest hash among its other
-    lines, which whole and near copies share, so text is not lost for having been copied. Lines of
+    Copies of a document count as one: a document is known by one of its other lines, drawn by hash
+    and length, which whole and near copies share, so text is not lost for having been copied, while
+    pages with the same short headers and footers are told apart by their own long text. Lines of
     fewer than `min_words` words recur by chance and stay, as blank lines do. A null text stays
     null, a text of nothing but recurring lines becomes empty, and every other text is unchanged.
     Repeated rows are treated alike; all rows and columns are kept.
@@ -60,10 +71,10 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     content = F.col(text)
     key = [F.xxhash64(content).alias("_hash"), F.xxhash64(content, F.lit("again")).alias("_again")]
     paths = docs.where(content.isNotNull()).select(*key, tree_paths(content).alias("_paths"))
-    lowest = F.slice(F.array_sort(F.array_distinct(F.col("_paths.leaf"))), 1, 2)
+    lowest = F.slice(F.array_sort(F.array_distinct(F.transform("_paths", draw))), 1, 2)["leaf"]
     lines = (paths.select("_hash", "_again", lowest.alias("_low"), F.posexplode_outer("_paths").alias("_line", "_path"))
              .where(F.col("_path.words") >= min_words)
-             .select("_hash", "_again", "_line", "_path.*",
+             .select("_hash", "_again", "_line", "_path.words", "_path.lead", "_path.leaf",
                      F.when(F.get("_low", F.lit(0)) == F.col("_path.leaf"), F.get("_low", F.lit(1)))
                      .otherwise(F.get("_low", F.lit(0))).alias("_document"))).checkpoint()
     node = ["words", "lead", "leaf"]

@@ -95,6 +95,14 @@ def test_recurring_templates_go_and_copied_documents_stay(spark):
     assert line_templates.drop_recurring_lines(docs.limit(0)).count() == 0
 
 
+def test_pages_with_many_shared_lines_are_different_documents(spark):
+    # Made-up pages: 40 short lines that all have, and one long line of their own.
+    menu = "\n".join(f"go to {a}{b} section" for a in "abcdefgh" for b in "pqrst")
+    own = ["own " + " ".join(random.Random(n).choices(["red", "green", "blue", "white"], k=300)) for n in range(20)]
+    docs = spark.createDataFrame([(n, f"{menu}\n{text}") for n, text in enumerate(own)], "doc_id long, text string")
+    assert {row.doc_id: row.text for row in line_templates.drop_recurring_lines(docs).collect()} == dict(enumerate(own))
+
+
 def test_targets_are_reshared_below_their_limit():
     assert source_mixing.fill_targets([10, 100, 1000], [1, 2, 3], 3) == [30, 300, 780]
     assert source_mixing.fill_targets([], [], 3) == []
