@@ -1,9 +1,10 @@
 """Lines that recur across documents in everything but their variable fields.
 
 Lines are parsed into a tree of fixed depth: first by their number of words, then by their leading
-words, with variable fields (numbers, addresses, links, codes) generalised on the way; the leaf is
-the rest of the generalised line. A leaf reached from several documents is boilerplate, and its
-lines are dropped.
+words, with typed fields (numbers, addresses, links, codes) generalised on the way. In each node,
+the places where lines have many different words are fields too, if more places have the same word;
+the leaf is the line with all its fields generalised. A leaf reached from several documents is boilerplate,
+and its lines are dropped.
 """
 
 from __future__ import annotations
@@ -11,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.components import stored
 from tallyhouse.session import shared_root
 
-LEADING_WORDS = 3
+LEADING_WORDS = 2  # these must be the same in all uses of a template
 
 # What varies between uses of a template, and what stands for it; applied in this order. Each
 # pattern starts only where a run of its characters starts, so very long words take linear time.
@@ -34,20 +36,20 @@ def template(line: Column) -> Column:
     return F.lower(F.trim(F.translate(chosen, "\t\u000b\f\r", "    ")))
 
 
+def draw(general: Column) -> Column:
+    """A line's rank in the draw for the line that stands for its document; the lowest wins.
+
+    Equal lines have equal ranks, and a line wins as often as its share of the document's characters says.
+    """
+    even = (F.shiftrightunsigned(F.xxhash64(general), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    return -F.ln(even) / (F.char_length(general) + 1)
+
+
 def tree_path(general: Column) -> Column:
     """A template's way through the tree: its number of words, leading words and leaf."""
     return F.struct((F.char_length(general) - F.char_length(F.replace(general, F.lit(" "), F.lit(""))) + 1).alias("words"),
                     F.xxhash64(F.substring_index(general, " ", LEADING_WORDS)).alias("lead"), F.xxhash64(general).alias("leaf"),
-                    F.char_length(general).alias("length"))
-
-
-def draw(path: Column) -> Column:
-    """A line's rank in the draw for the line that stands for its document, and its leaf; the lowest wins.
-
-    Equal lines have equal ranks, and a line wins as often as its share of the document's characters says.
-    """
-    even = (F.shiftrightunsigned(path["leaf"], 11) + F.lit(0.5)) / F.lit(2.0**53)
-    return F.struct((-F.ln(even) / (path["length"] + 1)).alias("rank"), path["leaf"].alias("leaf"))
+                    draw(general).alias("rank"), general.alias("general"))
 
 
 def tree_paths(text: Column) -> Column:
@@ -57,6 +59,24 @@ def tree_paths(text: Column) -> Column:
     return F.transform(single, tree_path)
 
 
+def varying_places(lines: DataFrame, least: int) -> DataFrame:
+    """Nodes (words, lead) with places that vary and more places that have the same word, and the former.
+
+    A place varies if it has `least` different words or more, none of them in most of the different lines.
+    Separators and typed fields are no words that lines could have in common.
+    """
+    node = ["words", "lead"]
+    shared = (lines.groupBy(*node).agg(F.count(F.lit(1)).alias("n"), F.min("leaf").alias("low"), F.max("leaf").alias("high"))
+              .where((F.col("n") >= least) & (F.col("low") != F.col("high"))).select(*node))
+    different = lines.join(shared, node, "left_semi").select(*node, "general").distinct()
+    words = different.select(*node, F.posexplode(F.split("general", " ")).alias("place", "word")).groupBy(*node, "place", "word").agg(F.count(F.lit(1)).alias("n"))
+    places = (words.groupBy(*node, "place").agg(F.count(F.lit(1)).alias("different"), F.max(F.struct("n", "word")).alias("most"), F.sum("n").alias("all"))
+              .withColumn("varies", (F.col("different") >= least) & (2 * F.col("most.n") <= F.col("all"))))
+    same = F.count_if(~F.col("varies") & F.col("most.word").rlike(r"^[^<\p{L}]*+\p{L}"))
+    return (places.groupBy(*node).agg(F.collect_set(F.when(F.col("varies"), F.col("place"))).alias("_varying"), same.alias("same"))
+            .where((F.size("_varying") > 0) & (F.size("_varying") < F.col("same"))).drop("same"))
+
+
 def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = 3, min_words: int = 3) -> DataFrame:
     """`docs` without the lines whose template recurs in `min_documents` different documents or more.
 
@@ -71,12 +91,17 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     content = F.col(text)
     key = [F.xxhash64(content).alias("_hash"), F.xxhash64(content, F.lit("again")).alias("_again")]
     paths = docs.where(content.isNotNull()).select(*key, tree_paths(content).alias("_paths"))
-    lowest = F.slice(F.array_sort(F.array_distinct(F.transform("_paths", draw))), 1, 2)["leaf"]
+    lowest = F.slice(F.array_sort(F.array_distinct(F.col("_paths.rank"))), 1, 2)
     lines = (paths.select("_hash", "_again", lowest.alias("_low"), F.posexplode_outer("_paths").alias("_line", "_path"))
              .where(F.col("_path.words") >= min_words)
-             .select("_hash", "_again", "_line", "_path.words", "_path.lead", "_path.leaf",
-                     F.when(F.get("_low", F.lit(0)) == F.col("_path.leaf"), F.get("_low", F.lit(1)))
-                     .otherwise(F.get("_low", F.lit(0))).alias("_document"))).checkpoint()
+             .select("_hash", "_again", "_line", "_path.words", "_path.lead", "_path.leaf", "_path.general",
+                     F.when(F.get("_low", F.lit(0)) == F.col("_path.rank"), F.get("_low", F.lit(1)))
+                     .otherwise(F.get("_low", F.lit(0))).alias("_document")))
+    lines = stored(lines)
+    fixed = F.transform(F.split("general", " "), lambda word, place: F.when(F.array_contains("_varying", place), "").otherwise(word))
+    lines = (lines.join(varying_places(lines, min_documents), ["words", "lead"], "left")
+             .select("_hash", "_again", "_line", "_document", "words", "lead",
+                     F.when(F.col("_varying").isNull(), F.col("leaf")).otherwise(F.xxhash64(fixed)).alias("leaf"))).checkpoint()
     node = ["words", "lead", "leaf"]
     recurring = (lines.select(*node, "_document").distinct().groupBy(*node).agg(F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") >= min_documents).drop("_n"))

@@ -103,6 +103,18 @@ def test_pages_with_many_shared_lines_are_different_documents(spark):
     assert {row.doc_id: row.text for row in line_templates.drop_recurring_lines(docs).collect()} == dict(enumerate(own))
 
 
+def test_lines_recur_with_other_words_in_their_fields(spark):
+    # Made-up names and lines.
+    names = ["Anna", "Peter", "Olaf", "Mina", "Jo", "Kim"]
+    parts = ["Sports", "News", "Travel", "Food", "Music", "Books"]
+    prose = ["it was late when they came home", "it was a cold and windy morning", "it was never his plan to stay",
+             "it was her brother who had called", "it was not far from the river", "it was all they could carry away"]
+    prose = [f"{text}\nThe | {text.replace(' ', 'x')} | {text[7:10]}{n} | y{n * 'z'}" for n, text in enumerate(prose)]
+    docs = spark.createDataFrame([(n, f"Welcome back, {names[n]}\nPosted by {names[n]} in {parts[n]}\n{prose[n]}") for n in range(6)],
+                                 "doc_id long, text string")
+    assert {row.doc_id: row.text for row in line_templates.drop_recurring_lines(docs).collect()} == dict(enumerate(prose))
+
+
 def test_targets_are_reshared_below_their_limit():
     assert source_mixing.fill_targets([10, 100, 1000], [1, 2, 3], 3) == [30, 300, 780]
     assert source_mixing.fill_targets([], [], 3) == []
