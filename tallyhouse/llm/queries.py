@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import (compression_quality, exact_copies, lattice_lm, line_templates, near_copies, rule_ledger,
-                            section_tokens, source_mixing, token_files, word_bpe)
+from tallyhouse.llm import (compression_quality, exact_copies, fill_in_middle, lattice_lm, line_templates, near_copies,
+                            rule_ledger, section_tokens, source_mixing, token_files, vector_search, word_bpe)
 from tallyhouse.llm.vocabulary import tokenizer_file
 from tallyhouse.session import new_work_dir
 
@@ -63,3 +63,13 @@ def likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's measures, failed rules and verdict."""
     return rule_ledger.document_verdicts(_table(spark, tables_dir, "documents"))
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's form, cuts and digests as a text with its middle moved to the end."""
+    return fill_in_middle.rearranged_digests(_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth embedding, among all of them."""
+    return vector_search.every_hundredth(_table(spark, tables_dir, "embeddings"))
