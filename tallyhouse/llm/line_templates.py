@@ -28,7 +28,7 @@ VARIABLE_FIELDS: tuple[tuple[str, str], ...] = (
 
 
 def template(line: Column) -> Column:
-    """The line in lower case and single spaces, with its variable fields generalised."""
+    """The line in lower case, with its variable fields generalised."""
     general = line
     for pattern, field in VARIABLE_FIELDS:
         general = F.regexp_replace(general, pattern, field)
@@ -36,6 +36,11 @@ def template(line: Column) -> Column:
     return F.lower(F.trim(F.translate(chosen, "\t\u000b\f\r", "    ")))
 
 
+def single_spaces(general: Column) -> Column:
+    """The template with one space between words."""
+    return F.when(general.contains("  "), F.regexp_replace(general, " +", " ")).otherwise(general)
+
+
 def draw(general: Column) -> Column:
     """A line's rank in the draw for the line that stands for its document; the lowest wins.
 
@@ -49,32 +54,37 @@ def tree_path(general: Column) -> Column:
     """A template's way through the tree: its number of words, leading words and leaf."""
     return F.struct((F.char_length(general) - F.char_length(F.replace(general, F.lit(" "), F.lit(""))) + 1).alias("words"),
                     F.xxhash64(F.substring_index(general, " ", LEADING_WORDS)).alias("lead"), F.xxhash64(general).alias("leaf"),
-                    draw(general).alias("rank"), general.alias("general"))
+                    draw(general).alias("rank"))
 
 
 def tree_paths(text: Column) -> Column:
     """Tree paths of all lines of a text; every template is made once and then read."""
-    templates = F.transform(F.split(text, "\n", -1), template)
-    single = F.transform(templates, lambda t: F.when(t.contains("  "), F.regexp_replace(t, " +", " ")).otherwise(t))
-    return F.transform(single, tree_path)
+    return F.transform(F.transform(F.transform(F.split(text, "\n", -1), template), single_spaces), tree_path)
 
 
-def varying_places(lines: DataFrame, least: int) -> DataFrame:
-    """Nodes (words, lead) with places that vary and more places that have the same word, and the former.
+def leaves_without_words(lines: DataFrame, texts: DataFrame, least: int) -> DataFrame:
+    """Leaves (words, lead, leaf) whose places with varying words are generalised too, with their new leaf as `general`.
 
-    A place varies if it has `least` different words or more, none of them in most of the different lines.
-    Separators and typed fields are no words that lines could have in common.
+    A place varies if it has `least` different words or more, none of them in most of the node's different lines,
+    and if more places of the node have a word in common. Separators and typed fields are no such words.
+    Lines are known by their hashes; only one line of each leaf in nodes with `least` leaves is looked up
+    in `texts` (_hash, _again, _text).
     """
-    node = ["words", "lead"]
-    shared = (lines.groupBy(*node).agg(F.count(F.lit(1)).alias("n"), F.min("leaf").alias("low"), F.max("leaf").alias("high"))
-              .where((F.col("n") >= least) & (F.col("low") != F.col("high"))).select(*node))
-    different = lines.join(shared, node, "left_semi").select(*node, "general").distinct()
-    words = different.select(*node, F.posexplode(F.split("general", " ")).alias("place", "word")).groupBy(*node, "place", "word").agg(F.count(F.lit(1)).alias("n"))
+    node, leaf, place = ["words", "lead"], ["words", "lead", "leaf"], ["_hash", "_again", "_line"]
+    leaves = lines.groupBy(*leaf).agg(F.min(F.struct(*place)).alias("at"))
+    open_nodes = leaves.groupBy(*node).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).select(*node)
+    wanted = stored(leaves.join(open_nodes, node, "left_semi").select(*leaf, "at.*"))
+    found = texts.select("_hash", "_again", F.posexplode(F.split("_text", "\n", -1)).alias("_line", "line")).join(wanted, place)
+    different = stored(found.groupBy(*leaf).agg(F.first("line").alias("line")).select(*leaf, template(F.col("line")).alias("general"))
+                       .select(*leaf, F.split(single_spaces(F.col("general")), " ").alias("general")))
+    words = different.select(*node, F.posexplode("general").alias("place", "word")).groupBy(*node, "place", "word").agg(F.count(F.lit(1)).alias("n"))
     places = (words.groupBy(*node, "place").agg(F.count(F.lit(1)).alias("different"), F.max(F.struct("n", "word")).alias("most"), F.sum("n").alias("all"))
               .withColumn("varies", (F.col("different") >= least) & (2 * F.col("most.n") <= F.col("all"))))
     same = F.count_if(~F.col("varies") & F.col("most.word").rlike(r"^[^<\p{L}]*+\p{L}"))
-    return (places.groupBy(*node).agg(F.collect_set(F.when(F.col("varies"), F.col("place"))).alias("_varying"), same.alias("same"))
-            .where((F.size("_varying") > 0) & (F.size("_varying") < F.col("same"))).drop("same"))
+    varying = (places.groupBy(*node).agg(F.collect_set(F.when(F.col("varies"), F.col("place"))).alias("_varying"), same.alias("same"))
+               .where((F.size("_varying") > 0) & (F.size("_varying") < F.col("same"))).drop("same"))
+    fixed = F.transform("general", lambda word, at: F.when(F.array_contains("_varying", at), "").otherwise(word))
+    return different.join(varying, node).select(*leaf, F.xxhash64(fixed).alias("general"))
 
 
 def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int = 3, min_words: int = 3) -> DataFrame:
@@ -94,15 +104,13 @@ def drop_recurring_lines(docs: DataFrame, text: str = "text", min_documents: int
     lowest = F.slice(F.array_sort(F.array_distinct(F.col("_paths.rank"))), 1, 2)
     lines = (paths.select("_hash", "_again", lowest.alias("_low"), F.posexplode_outer("_paths").alias("_line", "_path"))
              .where(F.col("_path.words") >= min_words)
-             .select("_hash", "_again", "_line", "_path.words", "_path.lead", "_path.leaf", "_path.general",
+             .select("_hash", "_again", "_line", "_path.words", "_path.lead", "_path.leaf",
                      F.when(F.get("_low", F.lit(0)) == F.col("_path.rank"), F.get("_low", F.lit(1)))
                      .otherwise(F.get("_low", F.lit(0))).alias("_document")))
     lines = stored(lines)
-    fixed = F.transform(F.split("general", " "), lambda word, place: F.when(F.array_contains("_varying", place), "").otherwise(word))
-    lines = (lines.join(varying_places(lines, min_documents), ["words", "lead"], "left")
-             .select("_hash", "_again", "_line", "_document", "words", "lead",
-                     F.when(F.col("_varying").isNull(), F.col("leaf")).otherwise(F.xxhash64(fixed)).alias("leaf"))).checkpoint()
     node = ["words", "lead", "leaf"]
+    general = leaves_without_words(lines, docs.where(content.isNotNull()).select(*key, content.alias("_text")), min_documents)
+    lines = lines.join(stored(general), node, "left").withColumn("leaf", F.coalesce("general", "leaf")).drop("general")
     recurring = (lines.select(*node, "_document").distinct().groupBy(*node).agg(F.count(F.lit(1)).alias("_n"))
                  .where(F.col("_n") >= min_documents).drop("_n"))
     drops = (lines.join(recurring, node, "left_semi").groupBy("_hash", "_again").agg(F.collect_set("_line").alias("_drop")))
