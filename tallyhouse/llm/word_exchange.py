@@ -25,7 +25,7 @@ from tallyhouse.llm.text_arrays import pack, slices, split_words, text_bytes, un
 BLOCK_BYTES = 32 << 20
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], text: str, block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+def text_blocks(batches: Iterable[pa.RecordBatch], text: str, block_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Slices with their block number; it depends on the order of rows, not on batch sizes."""
     first, read = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
@@ -62,7 +62,7 @@ def word_requests(docs: DataFrame, text: str, parts: int, counted: str | None =
                 "words": pa.array([pack(found.slice(a, b - a).combine_chunks()) for a, b in zip(starts, ends)],
                                   pa.binary())})
 
-        for block, rows in _blocks(batches, text, block_bytes):
+        for block, rows in text_blocks(batches, text, block_bytes):
             if block != current and seen:
                 yield flush()
                 seen = []
@@ -92,7 +92,7 @@ def join_answers(docs: DataFrame, text: str, answers: DataFrame, finish: Callabl
     same partitions and order as when the requests were made, as a scan of files does.
     """
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, rows in _blocks(batches, text, block_bytes):
+        for block, rows in text_blocks(batches, text, block_bytes):
             yield pa.record_batch({"block": pa.array([block], pa.int64()), "rows": pa.array([pack(rows)], pa.binary())})
 
     def meet(rows: pa.Table, replies: pa.Table) -> pa.Table:
