@@ -66,7 +66,7 @@ def parse_log_records(records: DataFrame) -> DataFrame:
     missing or not ISO-like gives a NULL time.
     """
     # Read as the only element of an array, a record with more text after it is not valid.
-    listed = F.from_json(F.concat(F.lit("["), "raw_log", F.lit("]")), T.ArrayType(LOG_RECORD_SCHEMA), {"allowSingleQuotes": "false"})
+    listed = F.from_json(F.concat(F.lit("["), "raw_log", F.lit("]")), T.ArrayType(LOG_RECORD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     rec = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
     return records.select(
         "log_file_name", "log_file_row_id", "landed_at",

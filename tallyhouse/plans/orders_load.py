@@ -18,7 +18,7 @@ from tallyhouse.operators import loading as L
 from tallyhouse.operators.keys import UniqueKeyViolation, assign_sequence, duplicate_keys, write_with_unique_key
 from tallyhouse.session import new_work_dir, read_table
 from tallyhouse.sources import staged
-from tallyhouse.sources.tables import append_table, try_read, write_table
+from tallyhouse.sources.tables import append_table, declare_table, insert_columns, try_read, write_table
 
 TARGET_TABLE = "orders_ex"
 STAGED_SUFFIX = ".csv"
@@ -81,6 +81,8 @@ class StagedLoad:
     `<table>_rejects/load_id=N/` its bad lines, and `load_history/` one row per file
     and load. The history row is written after the data, and `table()` reads only
     loads that the history records, so a crash in between leaves no visible rows.
+    `<table>_emptied/` records up to which load the table has been emptied: this one record
+    hides both the rows and the history of earlier loads.
     """
 
     def __init__(self, spark: SparkSession, root: str, table: str = TARGET_TABLE,
@@ -91,9 +93,31 @@ class StagedLoad:
         self.data_path = f"{self.root}/{table}"
         self.rejects_path = f"{self.root}/{table}_rejects"
         self.history_path = f"{self.root}/load_history"
+        self.emptied_path = f"{self.root}/{table}_emptied"
         self.earlier_history = earlier_history
 
+    def _emptied_up_to(self) -> int:
+        marks = try_read(self.spark, self.emptied_path)
+        return marks.agg(F.max("load_id")).first()[0] if marks is not None else 0
+
+    def _last_load(self) -> int:
+        """The highest load id ever used; a folder left by a crashed load counts too."""
+        return max([self._all_history().agg(F.max("load_id")).first()[0] or 0, self._emptied_up_to(),
+                    *_partition_ids(self.spark, self.data_path, "load_id"),
+                    *_partition_ids(self.spark, self.rejects_path, "load_id")])
+
+    def truncate(self) -> None:
+        """Empty the table and void its load history in one step, so that files loaded earlier count as new.
+
+        The histories of other tables stay. Until the record is written, the old table and history are seen.
+        """
+        self.spark.range(1).select(F.lit(self._last_load()).cast("long").alias("load_id")).coalesce(1) \
+            .write.mode("append").parquet(self.emptied_path)
+
     def history(self) -> DataFrame:
+        return self._all_history().where((F.col("table_name") != self.table_name) | (F.col("load_id") > self._emptied_up_to()))
+
+    def _all_history(self) -> DataFrame:
         own = try_read(self.spark, self.history_path)
         parts = [h.select(*HISTORY_COLUMNS) for h in (self.earlier_history, own) if h is not None]
         if not parts:
@@ -105,7 +129,7 @@ class StagedLoad:
 
     def table(self) -> DataFrame:
         data = self.spark.read.parquet(self.data_path)
-        recorded = self.spark.read.parquet(self.history_path).select("load_id").distinct()
+        recorded = self.spark.read.parquet(self.history_path).where(F.col("load_id") > self._emptied_up_to()).select("load_id").distinct()
         return data.join(recorded, "load_id", "left_semi").drop("load_id")
 
     def errors(self, load_id: int | None = None) -> DataFrame:
@@ -121,10 +145,7 @@ class StagedLoad:
         todo = files_to_load(files, history, self.table_name, force=force)
         if todo.isEmpty():
             return None
-        # A folder left by a crashed load is never reused, recorded or not.
-        load_id = max([history.agg(F.max("load_id")).collect()[0][0] or 0,
-                       *_partition_ids(self.spark, self.data_path, "load_id"),
-                       *_partition_ids(self.spark, self.rejects_path, "load_id")]) + 1
+        load_id = self._last_load() + 1
         checked = checked_lines(todo, lines)
         good = policy(checked)
         write_table(good, f"{self.data_path}/load_id={load_id}")
@@ -188,6 +209,47 @@ def orders_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return target.table().select(*L.LINE_KEY, *[f.name for f in L.ORDER_EXPORT_FIELDS])
 
 
+def orders_truncate_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty the loaded orders table with its history and load every staged file again; the new history."""
+    files, lines = _stage(spark, tables_dir)
+    earlier = read_table(spark, tables_dir, "load_history")
+    target = StagedLoad(spark, new_work_dir(spark, "orders-reload"), earlier_history=earlier)
+    target.load(files, lines, policy=L.load_continue)
+    target.truncate()
+    target.load(files, lines, policy=L.load_continue)
+    if target.load(files, lines, policy=L.load_continue) is not None:
+        raise RuntimeError("files were loaded twice after the table was emptied")
+    before = earlier.where(F.col("table_name") == TARGET_TABLE).select("relative_path").distinct().withColumn("_before", F.lit(True))
+    return target.history().where(F.col("table_name") == TARGET_TABLE).join(before, "relative_path", "left").select(
+        "relative_path", "size_bytes", "last_modified", "row_count", "error_count", "status",
+        F.coalesce("_before", F.lit(False)).alias("loaded_before"))
+
+
+# A table of another shape than the files: columns that a load doesn't name get their default, or null.
+SHAPED_ORDERS_TABLE = """
+    relative_path STRING, line_no BIGINT, order_id STRING, profit BIGINT, amount BIGINT, profitable_flag STRING,
+    category_substring STRING, order_filled BOOLEAN DEFAULT false, order_ts TIMESTAMP DEFAULT current_timestamp(), quantity BIGINT"""
+
+# Columns that a load fills, each from an expression over the checked lines.
+SHAPED_ORDERS_LOAD = {
+    "relative_path": "relative_path",
+    "line_no": "line_no",
+    "order_id": "order_id",
+    "profit": "profit",
+    "amount": "amount",
+    "profitable_flag": "CASE WHEN profit < 0 THEN 'not profitable' ELSE 'profitable' END",
+    "category_substring": "left(category, 5)",
+}
+
+
+def orders_shaped_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good order lines loaded into a declared table: chosen, reordered and computed columns, defaults for the rest."""
+    path = f"{new_work_dir(spark, 'shaped-orders')}/orders"
+    table = declare_table(spark, path, SHAPED_ORDERS_TABLE)
+    insert_columns(table, L.load_continue(_checked(spark, tables_dir)), SHAPED_ORDERS_LOAD)
+    return spark.table(table)
+
+
 def stage_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = staged.select_files(read_table(spark, tables_dir, "landed_files"), pattern=EXPORT_NAME_PATTERN)
     return staged.file_listing(files, read_table(spark, tables_dir, "landed_lines"))
@@ -408,3 +470,16 @@ HISTORY_REPORT_SQL = """
 SELECT load_id, relative_path, loaded_at, row_count, error_count, status, first_error
 FROM load_history
 WHERE table_name = 'orders_ex' AND loaded_at >= TIMESTAMP '2025-02-01 00:00:00' AND error_count > 0"""
+
+RELOADED_FILES_SQL = "WITH " + _CHECKED_LINES_CTE + """,
+counts AS (SELECT relative_path, count(*) FILTER (error IS NULL) AS good, count(*) FILTER (error IS NOT NULL) AS bad FROM checked GROUP BY relative_path)
+SELECT relative_path, size_bytes, last_modified, coalesce(good, 0) AS row_count, coalesce(bad, 0) AS error_count,
+       CASE WHEN coalesce(bad, 0) = 0 THEN 'LOADED' WHEN good > 0 THEN 'PARTIALLY_LOADED' ELSE 'LOAD_FAILED' END AS status,
+       relative_path IN (SELECT relative_path FROM load_history WHERE table_name = 'orders_ex') AS loaded_before
+FROM landed_files LEFT JOIN counts USING (relative_path) WHERE relative_path LIKE '%.csv'"""
+
+# Without the time of the load.
+SHAPED_ORDERS_SQL = "WITH " + _CHECKED_LINES_CTE + f""",
+good AS (SELECT {_GOOD} FROM checked WHERE error IS NULL)
+SELECT relative_path, line_no, order_id, profit, amount, CASE WHEN profit < 0 THEN 'not profitable' ELSE 'profitable' END AS profitable_flag,
+       left(category, 5) AS category_substring, false AS order_filled, NULL::BIGINT AS quantity FROM good"""

@@ -15,12 +15,24 @@ from tallyhouse.functions.geo import haversine, path_length, plain_number
 from tallyhouse.operators.line_distance import arcs_of, nearest_lines
 from tallyhouse.operators.ordered import with_next
 from tallyhouse.session import new_work_dir, read_table
+from tallyhouse.sources.external import ExternalTable
 from tallyhouse.sources.tables import write_table
 
 POINT_BUCKET = 4096
 ORDER = ["sequence_1", "sequence_2"]
 
 
+def point_table(spark: SparkSession, location: str) -> ExternalTable:
+    """Point files under `location` as a table: ids, places to eight decimals, and both places as one text."""
+    return ExternalTable(spark, location, "trail_name string, sequence_1 long, longitude double, latitude double", {
+        "point_id": "sequence_1",
+        "trail_name": "trail_name",
+        "lng": "cast(longitude as decimal(11,8))",
+        "lat": "cast(latitude as decimal(11,8))",
+        "coord_pair": "concat(lng, ' ', lat)",
+    })
+
+
 def distinct_points(points: DataFrame) -> DataFrame:
     """Trail points with exact repeats counted once."""
     return points.distinct()
@@ -235,3 +247,8 @@ TRAIL_ENVELOPE_SQL = """
 SELECT min(longitude) AS min_lng, max(longitude) AS max_lng, min(latitude) AS min_lat, max(latitude) AS max_lat,
        count(*) AS n_rows
 FROM trail_points"""
+
+POINT_FILES_SQL = """
+SELECT sequence_1 AS point_id, trail_name, round(longitude, 8)::DECIMAL(11,8) AS lng, round(latitude, 8)::DECIMAL(11,8) AS lat,
+       printf('%.8f %.8f', longitude, latitude) AS coord_pair
+FROM trail_points"""

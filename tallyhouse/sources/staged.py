@@ -23,13 +23,14 @@ def field_pattern(sep: str = ";", quote: str | None = '"') -> str:
     return f"((?:[^{q}{s}]++|{q}[^{q}]*+{q}|{q})*+){s}"
 
 
-def split_fields(line: Column, sep: str = ";", quote: str | None = '"') -> Column:
+def split_fields(line: Column, sep: str = ";", quote: str | None = '"', trim: bool = False) -> Column:
     """Fields of a delimited line, separators inside quotes kept, enclosing quotes removed.
 
-    An empty line has one empty field. No field is trimmed. `quote=None` turns
-    quoting off, so quote characters are ordinary text.
+    An empty line has one empty field. `trim` removes spaces around fields, outside their
+    quotes. `quote=None` turns quoting off, so quote characters are ordinary text.
     """
     raw = F.regexp_extract_all(F.concat(line, F.lit(sep)), F.lit(field_pattern(sep, quote)), 1)
+    raw = F.transform(raw, lambda field: F.trim(field)) if trim else raw
     if not quote:
         return raw
     q = re.escape(quote)

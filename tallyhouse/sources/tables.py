@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
@@ -18,6 +22,28 @@ def append_table(df: DataFrame, path: str) -> str:
     return path
 
 
+def declare_table(spark: SparkSession, path: str, columns: str) -> str:
+    """Declare a Parquet table at `path`; `columns` are SQL column definitions, defaults included. Returns its name."""
+    name = f"stored_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{path}'")
+    return name
+
+
+def insert_columns(table: str, rows: DataFrame, columns: Mapping[str, str]) -> None:
+    """Append `rows` to a declared table. `columns` maps the columns to fill to SQL expressions over `rows`.
+
+    They are matched by name, in any order; each value must fit its column's type. Columns that aren't named get
+    their declared default, which is worked out once for all rows, or null.
+    """
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.select(*[F.expr(expression).alias(name) for name, expression in columns.items()]).createOrReplaceTempView(view)
+    names = ", ".join(f"`{name}`" for name in columns)
+    try:
+        rows.sparkSession.sql(f"INSERT INTO {table} ({names}) SELECT {names} FROM {view}")
+    finally:
+        rows.sparkSession.catalog.dropTempView(view)
+
+
 def snapshot_table(spark: SparkSession, source_path: str, backup_path: str) -> str:
     """Independent copy of a table: a distributed read and write, never a move."""
     spark.read.parquet(source_path).write.mode("errorifexists").parquet(backup_path)

@@ -41,9 +41,9 @@ ON_DEMAND = {"availableNow": True}
 
 
 class LogStream:
-    """Stored layers and the streaming query that feeds them."""
+    """Stored layers and the streaming query that feeds them; only the raw one if no locations are given."""
 
-    def __init__(self, spark: SparkSession, root: str, ip_locations: DataFrame, daypart_hours: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, ip_locations: DataFrame | None = None, daypart_hours: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ip_locations = ip_locations
@@ -59,14 +59,27 @@ class LogStream:
     def _commits(self) -> DataFrame | None:
         return try_read(self.spark, self.commits_path)
 
-    def _committed(self, path: str, before_batch: int | None = None) -> DataFrame | None:
+    def last_batch(self) -> int:
+        """The newest committed batch, -1 if there is none."""
+        commits = self._commits()
+        return -1 if commits is None else commits.agg(F.max("batch_id")).first()[0]
+
+    def added(self, after_batch: int, up_to_batch: int) -> DataFrame:
+        """Raw rows of the committed batches after one batch, up to and including another."""
+        return self._committed(self.raw_path, up_to_batch + 1, after_batch)
+
+    def _committed(self, path: str, before_batch: int | None = None, after_batch: int = -1,
+                   dates: list | None = None) -> DataFrame | None:
         data, commits = try_read(self.spark, path), self._commits()
         if data is None or commits is None:
             return None
+        data = data.where(F.col("batch_id") > after_batch)
+        if dates is not None:
+            data = data.where(F.col("event_date").isin(dates))
         if before_batch is not None:
-            commits = commits.where(F.col("batch_id") < before_batch)
+            data, commits = data.where(F.col("batch_id") < before_batch), commits.where(F.col("batch_id") < before_batch)
         return data.join(commits.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi") \
-            .drop("batch_id", "attempt")
+            .drop("batch_id", "attempt", "event_date")
 
     def raw(self) -> DataFrame | None:
         return self._committed(self.raw_path)
@@ -91,15 +104,22 @@ class LogStream:
         raw_written = self.spark.read.parquet(out(self.raw_path))
         gamelog.loaded_file_entries(raw_written).write.parquet(out(self.registry_path))
 
-        enriched = gamelog.enrich_game_logs(raw_written, self.ip_locations, self.daypart_hours)
-        target = self._committed(self.curated_path, before_batch=batch_id)
-        if target is None:
-            target = enriched.select(*gamelog.CURATED_COLUMNS).where(F.lit(False))
-        gamelog.curate_inserts(target, enriched).write.parquet(out(self.curated_path))
+        if self.ip_locations is not None:
+            self._curate(raw_written, batch_id, out(self.curated_path))
 
         self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string") \
             .write.mode("append").parquet(self.commits_path)
 
+    def _curate(self, raw: DataFrame, batch_id: int, path: str) -> None:
+        """Merge a batch into the curated table, of which only the batch's own dates are read."""
+        enriched = gamelog.enrich_game_logs(raw, self.ip_locations, self.daypart_hours)
+        days = [row[0] for row in raw.select(F.col("datetime_iso8601").cast("date")).distinct().collect() if row[0]]
+        target = self._committed(self.curated_path, before_batch=batch_id, dates=days)
+        if target is None:
+            target = enriched.select(*gamelog.CURATED_COLUMNS).where(F.lit(False))
+        new = gamelog.curate_inserts(target, enriched).withColumn("event_date", F.col("game_event_utc").cast("date"))
+        new.repartition("event_date", F.hour("game_event_utc")).write.partitionBy("event_date").parquet(path)
+
     # ------------------------------------------------------------ the streaming query
 
     def start(self, landing_dir: str, trigger: dict | None = None, max_files_per_trigger: int | None = None) -> StreamingQuery:

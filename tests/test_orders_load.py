@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ CASES = [
     (o.load_report_failed_files, o.FAILED_FILES_SQL),
     (o.order_id_duplicates, o.ORDER_ID_DUPLICATES_SQL),
     (o.staged_positional_scan, o.POSITIONAL_SCAN_SQL),
+    (o.orders_truncate_reload, o.RELOADED_FILES_SQL),
 ]
 
 
@@ -147,3 +150,24 @@ def test_broken_unique_key_refuses_the_write(spark, tmp_path):
         write_with_unique_key(rows, str(tmp_path / "orders"), ["order_id"])
     assert not (tmp_path / "orders").exists()
     assert spark.read.parquet(write_with_unique_key(rows.distinct(), str(tmp_path / "orders"), ["order_id"])).count() == 2
+
+
+def test_shaped_load_fills_named_columns_and_defaults(spark, small_dir):
+    rows = o.orders_shaped_load(spark, small_dir)
+    assert_same_rows(rows.drop("order_ts"), o.SHAPED_ORDERS_SQL, small_dir)
+    assert rows.select("order_ts").distinct().count() == 1 and rows.where("order_ts IS NULL").count() == 0
+
+
+def test_emptying_a_table_hides_rows_and_history_together(spark, tmp_path):
+    # Made-up files of one good and one bad line each.
+    day = dt.datetime(2025, 1, 1)
+    files = spark.createDataFrame([(f"f{n}.csv", 9, day) for n in range(3)], "relative_path string, size_bytes long, last_modified timestamp_ntz")
+    lines = spark.createDataFrame([(f"f{n}.csv", at, line) for n in range(3) for at, line in enumerate(["header", "a;1;2;3;x;y", "bad"], 1)],
+                                  "relative_path string, line_no long, line string")
+    target = o.StagedLoad(spark, str(tmp_path))
+    assert target.load(files.where("relative_path <> 'f2.csv'"), lines) == 1 and target.table().count() == 2
+    target.truncate()
+    again = o.StagedLoad(spark, str(tmp_path))  # as after a restart
+    assert again.table().count() == again.history().count() == 0
+    assert again.load(files, lines) == 2 and again.table().count() == 3 and again.history().count() == 3
+    assert again.load(files, lines) is None
