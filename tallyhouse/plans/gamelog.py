@@ -25,7 +25,7 @@ from tallyhouse.functions.timefmt import compact_wall_time, local_wall_time, min
 from tallyhouse.operators.merge import delete_where, first_per_key, merge_insert, merge_update
 from tallyhouse.operators.ordered import with_next
 from tallyhouse.operators.range_join import range_join
-from tallyhouse.session import new_work_dir, read_table
+from tallyhouse.session import new_work_dir, read_table, shared_root, table_path
 from tallyhouse.sources.tables import append_table, snapshot_table, try_read, write_table
 
 # Keys of one JSON log record, old and new shapes together; all read as text.
@@ -269,9 +269,9 @@ class LogPipeline:
         loads = self.spark.read.parquet(self.registry).select("load")
         return self.spark.read.parquet(self.raw).join(loads, "load", "left_semi").select(*RAW_COLUMNS)
 
-    def enrich(self, ip_locations: DataFrame, daypart_hours: DataFrame) -> None:
+    def enrich(self, ip_locations: DataFrame, daypart_hours: DataFrame, path: str | None = None) -> None:
         self.enriched = write_table(enrich_game_logs(self.raw_logs(), ip_locations, daypart_hours),
-                                    f"{self.root}/enhanced_logs/{uuid.uuid4().hex}")
+                                    path or f"{self.root}/enhanced_logs/{uuid.uuid4().hex}")
 
     def create_curated(self, like: DataFrame) -> None:
         write_table(like.select(*CURATED_COLUMNS).where(F.lit(False)), self.curated)
@@ -293,9 +293,34 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
             read_table(spark, tables_dir, "daypart_hours"))
 
 
+def stored_layers(spark: SparkSession, tables_dir: str) -> LogPipeline:
+    """The raw, enriched and curated layers of the landed records, loaded by the first report that needs them.
+
+    They are kept in the shared folder under a mark of the input files (paths, sizes, times), so all later
+    reports read them, and changed inputs are loaded anew. A load counts once its record is written.
+    """
+    names = ["game_log_records", "ip_locations", "daypart_hours"]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load([table_path(tables_dir, name) for name in names])
+    mark = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    root = f"{shared_root(spark)}/tallyhouse/log-layers/{mark}"
+    ready = try_read(spark, f"{root}/ready")
+    build = ready.agg(F.min("build")).first()[0] if ready is not None else None
+    if build is None:
+        build = f"load-{uuid.uuid4().hex}"
+        records, ranges, parts = _inputs(spark, tables_dir)
+        pipeline = LogPipeline(spark, f"{root}/{build}")
+        pipeline.ingest(records)
+        pipeline.enrich(ranges, parts, f"{pipeline.root}/enhanced_logs/first")
+        pipeline.create_curated(spark.read.parquet(pipeline.enriched))
+        pipeline.merge_curated()
+        spark.range(1).select(F.lit(build).alias("build")).coalesce(1).write.mode("append").parquet(f"{root}/ready")
+    pipeline = LogPipeline(spark, f"{root}/{build}")
+    pipeline.enriched = f"{pipeline.root}/enhanced_logs/first"
+    return pipeline
+
+
 def _curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, ranges, parts = _inputs(spark, tables_dir)
-    return curated_from_scratch(enrich_game_logs(ingest_game_logs(records), ranges, parts))
+    return spark.read.parquet(stored_layers(spark, tables_dir).curated)
 
 
 def game_log_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,8 +352,7 @@ def game_log_curate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_pending_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows landed after 2025-03-01 that a consumer at that mark has not read."""
-    raw = ingest_game_logs(read_table(spark, tables_dir, "game_log_records"))
-    return pending_rows(raw, dt.datetime(2025, 3, 1))
+    return pending_rows(stored_layers(spark, tables_dir).raw_logs(), dt.datetime(2025, 3, 1))
 
 
 def gamer_session_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -344,10 +368,9 @@ def gamer_event_times_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def log_layer_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records, ranges, parts = _inputs(spark, tables_dir)
-    raw = ingest_game_logs(records)
-    enriched = enrich_game_logs(raw, ranges, parts)
-    return layer_tallies(records, raw, enriched, curated_from_scratch(enriched))
+    layers = stored_layers(spark, tables_dir)
+    return layer_tallies(read_table(spark, tables_dir, "game_log_records"), layers.raw_logs(),
+                         spark.read.parquet(layers.enriched), spark.read.parquet(layers.curated))
 
 
 def forget_gamer_records(spark: SparkSession, tables_dir: str, gamer: str = "hotshot_kestrel") -> DataFrame:
@@ -355,12 +378,10 @@ def forget_gamer_records(spark: SparkSession, tables_dir: str, gamer: str = "hot
 
     Both tables are rewritten as new versions; the remaining raw records are returned.
     """
-    records, ranges, parts = _inputs(spark, tables_dir)
     work = new_work_dir(spark, "forget-gamer")
-    kept_raw = delete_where(records, F.col("raw_log").contains(gamer))
+    kept_raw = delete_where(read_table(spark, tables_dir, "game_log_records"), F.col("raw_log").contains(gamer))
     write_table(kept_raw, f"{work}/game_log_records")
-    curated = curated_from_scratch(enrich_game_logs(ingest_game_logs(records), ranges, parts))
-    write_table(delete_where(curated, F.col("gamer_name") == F.lit(gamer)), f"{work}/curated_events")
+    write_table(delete_where(_curated(spark, tables_dir), F.col("gamer_name") == F.lit(gamer)), f"{work}/curated_events")
     return spark.read.parquet(f"{work}/game_log_records").select("log_file_name", "log_file_row_id", "landed_at")
 
 

@@ -130,3 +130,10 @@ def test_crashed_load_is_loaded_again_once(spark, tmp_path):
     g.write_table(g.ingest_game_logs(records), f"{pipeline.raw}/load=load-crashed")  # never registered
     assert pipeline.ingest(records) == 2 and pipeline.ingest(records) == 0
     assert pipeline.raw_logs().count() == 2
+
+
+def test_reports_read_the_stored_layers(spark, tiny_dir):
+    for report in (g.gamer_session_lengths, g.session_heatgrid_report, g.gamer_event_times_list):
+        files = report(spark, tiny_dir).inputFiles()
+        assert files and all("log-layers" in path for path in files)
+    assert g.stored_layers(spark, tiny_dir).root == g.stored_layers(spark, tiny_dir).root
