@@ -55,20 +55,13 @@ def product_catalog(products: DataFrame, image_files: DataFrame, sizes: DataFram
 
 
 def load_daily_sales(spark: SparkSession, paths: str | Sequence[str], load_time: Column | None = None) -> DataFrame:
-    """Daily store sales from Parquet exports, typed for the sales table.
+    """Pieces sold per day, shop and product, from Parquet exports that give a day as its first epoch second.
 
-    `row_number` is the row's position inside its file (from 1), `date` comes from
-    epoch seconds as a UTC calendar date, and `load_date` stamps the load.
+    `file_row` is a row's position inside its file, from 1; `sale_date` is a UTC date; `loaded_at` is the same in all rows.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.parquet(*paths)
-    stamp = load_time if load_time is not None else F.localtimestamp()
-    return raw.select(
-        (F.col("_metadata.row_index") + 1).alias("row_number"),
-        F.col("__index_level_0__").cast("bigint").alias("index_level"),
-        F.col("cat_id").cast("string"),
-        F.date_from_unix_date(F.floor(F.col("date") / 86400).cast("int")).alias("date"),
-        *[F.col(c).cast("string") for c in ("dept_id", "id", "item_id", "state_id", "store_id")],
-        F.col("value").cast("bigint"),
-        stamp.alias("load_date"),
-    )
+    exports = spark.read.parquet(*([paths] if isinstance(paths, str) else paths))
+    return exports.select(
+        F.date_from_unix_date(F.floor(F.col("day_start") / 86400).cast("int")).alias("sale_date"),
+        F.col("shop").cast("bigint").alias("shop_id"), F.col("product").cast("bigint").alias("product_id"), "shelf", "kind",
+        F.col("pieces").cast("bigint").alias("pieces_sold"), (F.col("_metadata.row_index") + 1).alias("file_row"),
+        (F.localtimestamp() if load_time is None else load_time).alias("loaded_at"))
