@@ -238,16 +238,19 @@ def state_averages_with_subtotals(t: Tables, gender: str, marital: str, educatio
     return out.orderBy(_asc("i_item_id"), _asc("s_state"), _asc("g_state")).limit(k)
 
 
-def _item_mix(items: DataFrame, mix: Sequence[tuple[Sequence[str], Sequence[str]]]) -> DataFrame:
+def _item_mix(items: DataFrame, mix: Sequence[tuple[Sequence[str], ...]]) -> DataFrame:
+    """Items of any entry of `mix`: categories, classes and, if given, brands."""
     cond = None
-    for categories, classes in mix:
-        term = F.col("i_category").isin(*categories) & F.col("i_class").isin(*classes)
+    for chosen in mix:
+        term = F.lit(True)
+        for column, values in zip(("i_category", "i_class", "i_brand"), chosen):
+            term = term & F.col(column).isin(*values)
         cond = term if cond is None else cond | term
     return items.where(cond)
 
 
 def period_deviation(t: Tables, key: str, period: str, month_seq_from: int,
-                     mix: Sequence[tuple[Sequence[str], Sequence[str]]], k: int = 100) -> DataFrame:
+                     mix: Sequence[tuple[Sequence[str], ...]], k: int = 100) -> DataFrame:
     """Per `key` (manufacturer or manager) and period (quarter or month) of a year, store sales
     that differ from the key's average period by more than 10%."""
     sales = _sold_on(t, "store_sales", F.col("d_month_seq").between(month_seq_from, month_seq_from + 11)) \
@@ -261,7 +264,7 @@ def period_deviation(t: Tables, key: str, period: str, month_seq_from: int,
     return out.orderBy(_asc("avg_sales"), _asc("sum_sales"), _asc(key), _asc(period)).limit(k)
 
 
-def store_month_deviation(t: Tables, year: int, mix: Sequence[tuple[Sequence[str], Sequence[str]]],
+def store_month_deviation(t: Tables, year: int, mix: Sequence[tuple[Sequence[str], ...]],
                           k: int = 100) -> DataFrame:
     """Monthly store sales per class, brand and store that differ from their yearly average by over 10%."""
     sales = _sold_on(t, "store_sales", F.col("d_year") == year) \
@@ -297,11 +300,13 @@ def promoted_share(t: Tables, category: str, gmt_offset: float, year: int, month
                          .alias("promo_percent"))
 
 
-def morning_evening_ratio(t: Tables, morning: int, evening: int, dep_count: int) -> DataFrame:
-    """Web sales in two morning hours against two evening hours, for one household size; hours are named by the first."""
+def morning_evening_ratio(t: Tables, morning: int, evening: int, dep_count: int, page_chars: tuple[int, int]) -> DataFrame:
+    """Web sales in two morning hours against two evening hours, for one household size and pages of `page_chars`
+    characters; hours are named by the first."""
     early, late = F.col("t_hour").between(morning, morning + 1), F.col("t_hour").between(evening, evening + 1)
     sales = t["web_sales"].join(t["household_demographics"].where(F.col("hd_dep_count") == dep_count),
                                 F.col("ws_ship_hdemo_sk") == F.col("hd_demo_sk")) \
+        .join(t["web_page"].where(F.col("wp_char_count").between(*page_chars)), F.col("ws_web_page_sk") == F.col("wp_web_page_sk")) \
         .join(t["time_dim"].where(early | late), F.col("ws_sold_time_sk") == F.col("t_time_sk"))
     counts = sales.agg(F.count_if(early).alias("amc"),
                        F.count_if(late).alias("pmc"))
@@ -517,6 +522,11 @@ def tpcds_q88(t: Tables) -> DataFrame:
 
 MIX_A = [(["Economy", "Promo", "Small"], ["widget", "gear", "plate"]), (["Large", "Medium", "Standard"], ["bolt", "rod", "ring"])]
 MIX_B = [(["Economy", "Promo", "Small"], ["gizmo", "anvil", "widget"]), (["Large", "Medium", "Standard"], ["gear", "plate", "rod"])]
+BRANDS = [[f"Brand#{n}" for n in (11, 12, 14, 23, 25, 31)], [f"Brand#{n}" for n in (21, 33, 42, 44, 51, 55)]]
+
+
+def _branded(mix: Sequence[tuple[Sequence[str], ...]]) -> list[tuple[Sequence[str], ...]]:
+    return [(*chosen, brands) for chosen, brands in zip(mix, BRANDS)]
 
 
 def tpcds_q27(t: Tables) -> DataFrame:
@@ -524,11 +534,11 @@ def tpcds_q27(t: Tables) -> DataFrame:
 
 
 def tpcds_q53(t: Tables) -> DataFrame:
-    return period_deviation(t, "i_manufact_id", "d_qoy", 1200, MIX_A)
+    return period_deviation(t, "i_manufact_id", "d_qoy", 1200, _branded(MIX_A))
 
 
 def tpcds_q63(t: Tables) -> DataFrame:
-    return period_deviation(t, "i_manager_id", "d_moy", 1200, MIX_B)
+    return period_deviation(t, "i_manager_id", "d_moy", 1200, _branded(MIX_B))
 
 
 def tpcds_q89(t: Tables) -> DataFrame:
@@ -540,7 +550,7 @@ def tpcds_q61(t: Tables) -> DataFrame:
 
 
 def tpcds_q90(t: Tables) -> DataFrame:
-    return morning_evening_ratio(t, morning=8, evening=19, dep_count=6)
+    return morning_evening_ratio(t, morning=8, evening=19, dep_count=6, page_chars=(5000, 5200))
 
 
 def tpcds_q15(t: Tables) -> DataFrame:
@@ -743,6 +753,8 @@ _MIX_A_SQL = ("((i_category IN ('Economy', 'Promo', 'Small') AND i_class IN ('wi
               "(i_category IN ('Large', 'Medium', 'Standard') AND i_class IN ('bolt', 'rod', 'ring')))")
 _MIX_B_SQL = ("((i_category IN ('Economy', 'Promo', 'Small') AND i_class IN ('gizmo', 'anvil', 'widget')) OR "
               "(i_category IN ('Large', 'Medium', 'Standard') AND i_class IN ('gear', 'plate', 'rod')))")
+_BRANDS_SQL = """ AND (i_category IN ('Economy', 'Promo', 'Small') AND i_brand IN ('Brand#11', 'Brand#12', 'Brand#14', 'Brand#23', 'Brand#25', 'Brand#31')
+  OR i_category IN ('Large', 'Medium', 'Standard') AND i_brand IN ('Brand#21', 'Brand#33', 'Brand#42', 'Brand#44', 'Brand#51', 'Brand#55'))"""
 _DEVIATION = """
 SELECT {key}, sum_sales, avg_sales, {period} FROM (
     SELECT {key}, {period}, sum_sales, (avg(sum_sales) OVER (PARTITION BY {key}))::DOUBLE AS avg_sales
@@ -754,8 +766,8 @@ SELECT {key}, sum_sales, avg_sales, {period} FROM (
 WHERE CASE WHEN avg_sales > 0 THEN abs(sum_sales::DOUBLE - avg_sales) / avg_sales END > 0.1
 ORDER BY avg_sales ASC NULLS LAST, sum_sales ASC NULLS LAST, {key} ASC NULLS LAST, {period} ASC NULLS LAST
 LIMIT 100"""
-REPORT_SQL["tpcds_q53"] = _DEVIATION.format(key="i_manufact_id", period="d_qoy", mix=_MIX_A_SQL)
-REPORT_SQL["tpcds_q63"] = _DEVIATION.format(key="i_manager_id", period="d_moy", mix=_MIX_B_SQL)
+REPORT_SQL["tpcds_q53"] = _DEVIATION.format(key="i_manufact_id", period="d_qoy", mix=_MIX_A_SQL + _BRANDS_SQL)
+REPORT_SQL["tpcds_q63"] = _DEVIATION.format(key="i_manager_id", period="d_moy", mix=_MIX_B_SQL + _BRANDS_SQL)
 
 REPORT_SQL["tpcds_q89"] = """
 SELECT i_category, i_class, i_brand, s_store_name, s_company_name, d_moy, sum_sales, avg_monthly_sales FROM (
@@ -786,8 +798,8 @@ REPORT_SQL["tpcds_q90"] = """
 SELECT (CASE WHEN pmc = 0 THEN NULL ELSE amc::DECIMAL(15, 4) / pmc::DECIMAL(15, 4) END)::DOUBLE AS am_pm_ratio FROM (
     SELECT count(*) FILTER (WHERE t_hour IN (8, 9)) AS amc, count(*) FILTER (WHERE t_hour IN (19, 20)) AS pmc
     FROM web_sales JOIN household_demographics ON ws_ship_hdemo_sk = hd_demo_sk
-    JOIN time_dim ON ws_sold_time_sk = t_time_sk
-    WHERE hd_dep_count = 6 AND t_hour IN (8, 9, 19, 20))"""
+    JOIN time_dim ON ws_sold_time_sk = t_time_sk JOIN web_page ON ws_web_page_sk = wp_web_page_sk
+    WHERE hd_dep_count = 6 AND wp_char_count BETWEEN 5000 AND 5200 AND t_hour IN (8, 9, 19, 20))"""
 
 REPORT_SQL["tpcds_q15"] = """
 SELECT ca_zip, sum(cs_sales_price) AS sales
