@@ -157,3 +157,34 @@ FROM ds_sales WHERE sold_date IS NOT NULL AND (channel = 'store' AND hd_buy_pote
   OR channel = 'catalog' AND customer_sk IS NULL)
 GROUP BY ALL
 """
+
+
+def returned_purchases(spark: SparkSession, tables_dir: str, year: int = 1999) -> DataFrame:
+    """Returned store purchases per item, store and state of the address, where the next year had some but no more.
+
+    Items count if the catalog sold them for over twice what it paid back. Both years come from one pass over the sales.
+    """
+    line = ["channel", "order_number", "item_sk"]
+    sales, returns = read_table(spark, tables_dir, "ds_sales"), read_table(spark, tables_dir, "ds_returns")
+    sold = sales.where("channel = 'catalog'").groupBy("item_sk").agg(F.sum(_cents("ext_list_price")).alias("sold"))
+    refunded = returns.where("channel = 'catalog'").groupBy("item_sk").agg(F.sum(_cents("return_amount")).alias("refunded"))
+    good = sold.join(refunded, "item_sk", "left").where(F.col("sold") > 2 * F.coalesce("refunded", F.lit(0))).select("item_sk")
+    bought = (sales.where((F.col("channel") == "store") & _days(f"{year}-01-01", f"{year + 1}-12-31"))
+              .join(returns.select(*line), line, "left_semi").join(good, "item_sk", "left_semi"))
+    first = F.year("sold_date") == year
+    return bought.groupBy("item_sk", "i_product_name", "outlet_id", "outlet_name", "ca_state").agg(
+        F.count_if(first).alias("purchases"), F.count_if(~first).alias("purchases_next"),
+        _money(F.sum(F.when(first, _cents("list_price")))).alias("list_price"), _money(F.sum(F.when(~first, _cents("list_price")))).alias("list_price_next"),
+    ).where("purchases_next BETWEEN 1 AND purchases")
+
+
+RETURNED_PURCHASES_SQL = """
+WITH good AS (SELECT item_sk FROM ds_sales WHERE channel = 'catalog' GROUP BY item_sk
+              HAVING sum(ext_list_price) > 2 * coalesce((SELECT sum(return_amount) FROM ds_returns r WHERE r.channel = 'catalog' AND r.item_sk = ds_sales.item_sk), 0)),
+bought AS (SELECT *, year(sold_date) AS y FROM ds_sales s WHERE channel = 'store' AND year(sold_date) IN (1999, 2000) AND item_sk IN (FROM good)
+           AND EXISTS (FROM ds_returns r WHERE r.channel = s.channel AND r.order_number = s.order_number AND r.item_sk = s.item_sk))
+SELECT item_sk, i_product_name, outlet_id, outlet_name, ca_state, count(*) FILTER (y = 1999) AS purchases, count(*) FILTER (y = 2000) AS purchases_next,
+       sum(list_price) FILTER (y = 1999) AS list_price, sum(list_price) FILTER (y = 2000) AS list_price_next
+FROM bought GROUP BY item_sk, i_product_name, outlet_id, outlet_name, ca_state
+HAVING purchases_next BETWEEN 1 AND purchases
+"""

@@ -11,14 +11,14 @@ from tallyhouse.plans import shopper_reports as r
 REPORTS = [
     (r.multichannel_shoppers, r.MULTICHANNEL_SHOPPERS_SQL), (r.best_customer_orders, r.BEST_CUSTOMER_ORDERS_SQL),
     (r.average_stock, r.AVERAGE_STOCK_SQL), (r.list_prices_by_quantity, r.LIST_PRICES_BY_QUANTITY_SQL),
-    (r.sales_with_gaps, r.SALES_WITH_GAPS_SQL),
+    (r.sales_with_gaps, r.SALES_WITH_GAPS_SQL), (r.returned_purchases, r.RETURNED_PURCHASES_SQL),
 ]
 
 
 @pytest.mark.parametrize("report, sql", REPORTS, ids=lambda x: getattr(x, "__name__", ""))
 def test_reports_equal_sql(spark, small_dir, odd_dir, report, sql):
     found = assert_same_rows(report(spark, small_dir), sql, small_dir)
-    assert found or report is r.best_customer_orders  # these are rare in small tables
+    assert found or report in (r.best_customer_orders, r.returned_purchases)  # these are rare in small tables
     assert_same_rows(report(spark, odd_dir), sql, odd_dir)
 
 
@@ -55,3 +55,16 @@ def test_stock_is_summed_up_before_the_levels_are_made(spark, small_dir):
     plan = _plan(r.average_stock(spark, small_dir))
     assert plan.index("Expand") < plan.index("quantity_on_hand")  # the scan, printed last, is below two aggregations
     assert plan.count("Aggregate", plan.index("Expand")) >= 3
+
+
+def test_returned_purchases_of_two_years(spark, tmp_path):
+    # Made-up sales: item 1 was returned in both years, item 2 only in the first, item 3 is refunded too often by the catalog.
+    lines = [("catalog", 90 + item, item, dt.date(1999, 1, 1), 10.0, 10.0) for item in (1, 2, 3)]
+    lines += [("store", 10 * item + n, item, dt.date(1999 + n % 2, 5, 1), 3.0, 3.0) for item in (1, 2, 3) for n in (0, 1, 2)]
+    sales = spark.createDataFrame(lines, "channel string, order_number long, item_sk long, sold_date date, list_price double, ext_list_price double")
+    named = sales.selectExpr("*", "'p' AS i_product_name", "'s1' AS outlet_id", "'S' AS outlet_name", "'TX' AS ca_state")
+    named.write.parquet(f"{tmp_path}/ds_sales.parquet")
+    back = sales.where("channel = 'store' AND NOT (item_sk = 2 AND year(sold_date) = 2000) OR order_number = 93")
+    back.selectExpr("channel", "order_number", "item_sk", "list_price AS return_amount").write.parquet(f"{tmp_path}/ds_returns.parquet")
+    rows = r.returned_purchases(spark, str(tmp_path)).collect()
+    assert [(row.item_sk, row.purchases, row.purchases_next, float(row.list_price), float(row.list_price_next)) for row in rows] == [(1, 2, 1, 6.0, 3.0)]
