@@ -59,6 +59,47 @@ GROUP BY cd_gender, cd_marital_status, cd_education_status, cd_purchase_estimate
 """
 
 
+def active_shoppers_by_state(spark: SparkSession, tables_dir: str, first: str = "2002-01-01", last: str = "2002-09-30") -> DataFrame:
+    """Purchase estimates by home state, gender and marital status of store customers who also bought by web or catalog.
+
+    Each customer counts once per row; customers without an estimate count, but add nothing to the statistics.
+    """
+    sales = read_table(spark, tables_dir, "ds_sales").where(_days(first, last))
+    other = [sales.where(F.col("channel") == channel).select("customer_sk") for channel in ("web", "catalog")]
+    who = ["c_state", "cd_gender", "cd_marital_status"]
+    shoppers = (where_any_exists(sales.where("channel = 'store'"), ["customer_sk"], *other)
+                .groupBy(*who, "customer_sk").agg(F.max("cd_purchase_estimate").alias("estimate")))
+    return shoppers.groupBy(*who).agg(F.count(F.lit(1)).alias("customers"), F.min("estimate").cast("long").alias("lowest"),
+                                      F.max("estimate").cast("long").alias("highest"), F.avg("estimate").alias("average"))
+
+
+ACTIVE_SHOPPERS_SQL = """
+WITH s AS (SELECT * FROM ds_sales WHERE sold_date BETWEEN DATE '2002-01-01' AND DATE '2002-09-30'),
+one AS (SELECT c_state, cd_gender, cd_marital_status, customer_sk, max(cd_purchase_estimate) AS e FROM s
+        WHERE channel = 'store' AND customer_sk IN (SELECT customer_sk FROM s WHERE channel <> 'store' AND customer_sk IS NOT NULL) GROUP BY ALL)
+SELECT c_state, cd_gender, cd_marital_status, count(*) AS customers, min(e)::BIGINT AS lowest, max(e)::BIGINT AS highest, avg(e) AS average
+FROM one GROUP BY c_state, cd_gender, cd_marital_status
+"""
+
+
+def web_sales_by_state(spark: SparkSession, tables_dir: str, first: str = "2001-04-01", last: str = "2001-06-30",
+                       states: tuple[str, ...] = ("CA", "GA", "TX"), categories: tuple[str, ...] = ("Jewelry", "Music")) -> DataFrame:
+    """Web sales of a quarter per state of the address: everything sold to some states, elsewhere all versions of items in some categories."""
+    sales = read_table(spark, tables_dir, "ds_sales")
+    items = sales.where(F.col("i_category").isin(*categories)).select("i_item_id")
+    web = sales.where((F.col("channel") == "web") & _days(first, last)).alias("_web")
+    wanted = F.col("ca_state").isin(*states) | items.where(F.col("i_item_id") == F.col("_web.i_item_id").outer()).exists()
+    return web.where(wanted).groupBy("ca_state").agg(F.sum("sales_price").cast("decimal(20,2)").alias("sales"))
+
+
+WEB_SALES_BY_STATE_SQL = """
+SELECT ca_state, sum(sales_price) AS sales FROM ds_sales
+WHERE channel = 'web' AND sold_date BETWEEN DATE '2001-04-01' AND DATE '2001-06-30'
+  AND (coalesce(ca_state IN ('CA', 'GA', 'TX'), false) OR i_item_id IN (SELECT i_item_id FROM ds_sales WHERE i_category IN ('Jewelry', 'Music')))
+GROUP BY ca_state
+"""
+
+
 def best_customer_orders(spark: SparkSession, tables_dir: str, month: tuple[str, str] = ("2000-02-01", "2000-02-29"),
                          years: tuple[str, str] = ("2000-01-01", "2003-12-31"), least_percent: int = 95,
                          more_than: int = 4) -> DataFrame:

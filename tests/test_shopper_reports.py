@@ -12,6 +12,7 @@ REPORTS = [
     (r.multichannel_shoppers, r.MULTICHANNEL_SHOPPERS_SQL), (r.best_customer_orders, r.BEST_CUSTOMER_ORDERS_SQL),
     (r.average_stock, r.AVERAGE_STOCK_SQL), (r.list_prices_by_quantity, r.LIST_PRICES_BY_QUANTITY_SQL),
     (r.sales_with_gaps, r.SALES_WITH_GAPS_SQL), (r.returned_purchases, r.RETURNED_PURCHASES_SQL),
+    (r.active_shoppers_by_state, r.ACTIVE_SHOPPERS_SQL), (r.web_sales_by_state, r.WEB_SALES_BY_STATE_SQL),
 ]
 
 
@@ -38,7 +39,8 @@ def test_rows_are_marked_by_existence_and_never_multiplied(spark, small_dir):
     first = spark.createDataFrame([(1,), (1,), (2,), (None,)], "k int")
     second = spark.createDataFrame([(1,), (3,), (3,)], "k int")
     assert sorted(map(tuple, where_any_exists(rows, ["k"], first, second).collect())) == [(1, "a"), (1, "a"), (2, "b"), (3, "c")]
-    assert "ExistenceJoin" in _plan(r.multichannel_shoppers(spark, small_dir))
+    for report in (r.multichannel_shoppers, r.active_shoppers_by_state, r.web_sales_by_state):
+        assert "ExistenceJoin" in _plan(report(spark, small_dir))
 
 
 def test_a_shopper_of_both_other_channels_counts_once(spark, tmp_path):
