@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,15 +23,30 @@ from tallyhouse.llm.vocabulary import shipped
 
 # How a byte-level vocabulary of this family splits text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern looks back over white space one character at a time, which its engine does not do for a million of them.
+LONG_SPACE = regex.compile(r"\p{White_Space}{100000,}")
 
 
 @lru_cache(maxsize=2)
-def byte_level(ranks_file: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """Encoding of a file of base64 pieces and ranks, and the byte length of every id."""
+def byte_level(ranks_file: bytes) -> tuple[Callable[[str], np.ndarray], np.ndarray]:
+    """Encoder for a file of base64 pieces and ranks, and the byte length of every id."""
     ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, ranks_file.splitlines())}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     sizes[list(ranks.values())] = [len(piece) for piece in ranks]
-    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+    text_encoding = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    space_encoding = tiktoken.Encoding("space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text) if len(text) >= 100_000 else ():
+            # No token crosses the start of white space, nor the start of its last character if text follows.
+            stop = run.end() - (run.end() < len(text))
+            parts += [text_encoding.encode_to_numpy(text[at:run.start()], disallowed_special=()),
+                      space_encoding.encode_to_numpy(text[run.start():stop], disallowed_special=())]
+            at = stop
+        return np.concatenate([*parts, text_encoding.encode_to_numpy(text[at:], disallowed_special=())])
+
+    return encode, sizes
 
 
 def line_starts(data: np.ndarray) -> np.ndarray:
@@ -72,13 +88,13 @@ def section_token_counts(docs: DataFrame, ranks_path: str, doc_id: str = "doc_id
     ranks = shipped(docs.sparkSession, ranks_path)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, sizes = byte_level(ranks.value)
+        encode, sizes = byte_level(ranks.value)
         for part in slices(batches, "text"):
             rows, numbers, froms, tos, counts = [], [], [], [], []
             for row, content in enumerate(part.column("text").to_pylist()):
                 data = np.frombuffer((content or "").encode(), np.uint8)
                 starts = sections(data)
-                ids = encoding.encode_to_numpy(content or "", disallowed_special=())
+                ids = encode(content or "")
                 place = place_tokens(np.cumsum(sizes[ids]), starts, rule)
                 chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 edges = chars[np.append(starts, len(data))]

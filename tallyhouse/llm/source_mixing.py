@@ -153,10 +153,16 @@ def mix(docs: DataFrame, weights: Callable[[list[str | None]], Sequence[float]],
 
 
 def document_shares(docs: DataFrame) -> DataFrame:
-    """What a mix of all sources, weighted 1, 2, 3 in turn, takes of every document."""
+    """What a mix of all sources, weighted 1, 2, 3 in turn, takes of every document.
+
+    Rows with the same id, or without one, lie in one block and are taken equally often.
+    """
     mixed, sources = mix(docs.select("doc_id", "source", "text"), lambda names: [1 + n % 3 for n in range(len(names))])
-    copies = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_copies"))
+    key = ["source", "doc_id"]
+    drawn = mixed.select(*key, F.lit(1).alias("taken"), F.lit(0).alias("held"))
+    times = (drawn.unionByName(docs.select(*key, F.lit(0).alias("taken"), F.lit(1).alias("held")))
+             .groupBy(F.col("source").alias("_of"), F.col("doc_id").alias("_id")).agg(F.expr("sum(taken) div sum(held)").alias("_times")))
     sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return (sized.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-            .join(copies, F.col("doc_id") == F.col("_id"), "left")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("_copies", F.lit(0))).cast("long").alias("taken")))
+            .join(times, F.col("source").eqNullSafe(F.col("_of")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("_times")).alias("taken")))

@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +29,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
                       text: str = "text", ids_per_file: int = IDS_PER_FILE) -> None:
     """Write every whole text's ids and `end_id` after them, documents in ascending `doc_id`.
 
-    Null and empty texts give just the end id; repeated rows are written each, next to each
-    other; an empty table gives no file. Only `doc_id` and `text` are read. Tasks write files of
+    Null and empty texts give just the end id; rows without an id come first; repeated rows are
+    written each, next to each other; an empty table gives no file. Only `doc_id` and `text` are read. Tasks write files of
     their own names, and the table of files in `folder`/files is written last: what a lost or
     repeated task has left is in no table and is never read.
     """
@@ -41,13 +42,14 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         names, sizes, ids, held = [], [], [], 0
 
         def flush() -> pa.RecordBatch:
-            numbers = np.concatenate(names)
+            found = pa.chunked_array(names, pa.int64())
+            numbers = pc.fill_null(found, 0).to_numpy()
             file = f"{uuid.uuid4().hex}.dac"
             starts = np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
             with store.open_output_stream(f"{path}/{file}") as out:
                 write_codes(out, numbers, starts, np.concatenate(ids))
-            return pa.record_batch({"file": pa.array([file]), "first_doc": pa.array(numbers[:1], pa.int64()),
-                                    "last_doc": pa.array(numbers[-1:], pa.int64()), "ids": pa.array([held], pa.int64())})
+            return pa.record_batch({"file": pa.array([file]), "first_doc": found[:1].combine_chunks(), "last_doc": found[-1:].combine_chunks(),
+                                    "unnamed": pa.array([found.null_count], pa.int64()), "ids": pa.array([held], pa.int64())})
 
         for part in slices(batches, "text"):
             words, starts = split_words(part.column("text"))
@@ -57,7 +59,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
             begin, table = np.append(begin, len(table) + 1), np.append(table, np.uint32(end_id))
             picks = np.insert(coded.indices.to_numpy().astype(np.int64), starts[1:], len(begin) - 2)
             made, ends = gather_lists(table, begin, picks)
-            names.append(part.column("doc_id").to_numpy())
+            names.append(part.column("doc_id"))
             sizes.append(np.diff(ends[starts + np.arange(len(starts))]))
             ids.append(made.astype(np.uint32))
             held += len(made)
@@ -70,8 +72,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     store, path = _store(folder)
     store.create_dir(path, recursive=True)
     ordered = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-               .where(F.col("doc_id").isNotNull()).repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
-    ordered.mapInArrow(write, "file string, first_doc long, last_doc long, ids long").write.parquet(f"{folder}/files")
+               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+    ordered.mapInArrow(write, "file string, first_doc long, last_doc long, unnamed long, ids long").write.parquet(f"{folder}/files")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +83,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.parquet(f"{folder}/files")
     before = Window.orderBy("first_doc", "last_doc", "file").rowsBetween(Window.unboundedPreceding, -1)
-    placed = files.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0))).repartition("file")
+    placed = files.withColumn("before", F.coalesce(F.sum("ids").over(before), F.lit(0)))
+    spread = placed.select("file", "unnamed", "before").repartition(max(1, files.count()), "file")  # files are large, their rows small
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, path = _store(folder)
@@ -96,12 +99,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         ids = codes.read(int(starts[at]), int(starts[stop])).astype("<u4")
                         offsets = pa.py_buffer((4 * (starts[at:stop + 1] - starts[at])).astype(np.int32))
                         yield pa.record_batch({
-                            "doc_id": pa.array(names[at:stop], pa.int64()),
+                            "doc_id": pa.array(names[at:stop], pa.int64(), mask=np.arange(at, stop) < row["unnamed"]),
                             "start": pa.array(row["before"] + starts[at:stop], pa.int64()),
                             "token_ids": pa.Array.from_buffers(pa.binary(), stop - at, [None, offsets, pa.py_buffer(ids)])})
                         at = stop
 
-    return placed.select("file", "before").mapInArrow(read, "doc_id long, start long, token_ids binary")
+    return spread.mapInArrow(read, "doc_id long, start long, token_ids binary")
 
 
 def token_file_digests(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> DataFrame:

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sql_compare import assert_same_rows
@@ -142,6 +143,16 @@ def test_mix_comes_near_its_targets_and_reruns_agree(spark, small_dir, odd_dir):
     assert source_mixing.document_shares(odd.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_rows_without_id_share_what_is_taken(spark):
+    # Made-up rows: sources `a` and `b` have the same words; `b` weighs twice as much.
+    rows = [(1, "a", "one two three four")] * 3 + [(None, "a", "five six")] * 2 + [(1, "b", "seven")] + [(n, "b", "w " * 5) for n in range(2, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = source_mixing.document_shares(docs).collect()
+    assert len(found) == len(rows) and all(row.taken % row.size == 0 and row.taken <= 3 * row.size for row in found)
+    mixed, _ = source_mixing.mix(docs, lambda names: [1, 2])
+    assert sum(row.taken for row in found) == mixed.agg(F.sum(source_mixing.word_count(F.col("text")))).first()[0] > 0
+
+
 def test_pipeline_runs_over_odd_tables(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:

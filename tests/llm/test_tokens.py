@@ -8,7 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
+from tiktoken.load import load_tiktoken_bpe
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import direct_codes, section_tokens, token_files, word_bpe
@@ -78,6 +80,28 @@ def test_token_files_return_every_document_in_order(spark, odd_docs, odd_dir, to
             before += len(ids)
 
 
+def test_documents_without_an_id_come_first_in_token_files(spark, tokenizer):
+    docs = spark.createDataFrame([(3, "three"), (None, "no id, two"), (None, "no id"), (1, None)], "doc_id long, text string")
+    rows = token_files.token_file_digests(docs, new_work_dir(spark, "test-tokens"), tokenizer_file("word_bpe_49k.json"), end_id=2).orderBy("start").collect()
+    assert [row.doc_id for row in rows] == [None, None, 1, 3]
+    sizes = [len(tokenizer.encode(text, add_special_tokens=False).ids) + 1 for text in ("", "three")]
+    assert [row.n_tokens for row in rows[2:]] == sizes and rows[2].start == rows[0].n_tokens + rows[1].n_tokens
+
+
+def test_long_white_space_is_encoded_like_short(spark):
+    path = tokenizer_file("byte_bpe_50k.tiktoken")
+    with open(path, "rb") as file:
+        encode, sizes = section_tokens.byte_level(file.read())
+    plain = tiktoken.Encoding("plain", pat_str=section_tokens.SPLIT_PATTERN, special_tokens={}, mergeable_ranks=load_tiktoken_bpe(path))
+    for space in (" " * 150_000, "\t \n\u2003" * 40_000):
+        for text in (f"a{space}b c", f"{space}\nb{space}", f"x {space}\u00a0!"):
+            assert encode(text).tolist() == plain.encode(text)
+    docs = spark.createDataFrame([(1, "a" + " " * 1_500_000 + "b\nc")], "doc_id long, text string")
+    rows = section_tokens.section_token_counts(docs, path).orderBy("section").collect()
+    assert [(row.start_char, row.end_char) for row in rows] == [(0, 1_500_003), (1_500_003, 1_500_004)] and rows[1].n_tokens == 1
+    assert section_tokens.section_token_counts(docs.limit(0), path).count() == 0
+
+
 def test_section_counts_follow_token_offsets(odd_docs):
     whole = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     whole.encode_special_tokens = True
