@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ipaddress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tallyhouse.functions.ip import ipv4_block, ipv4_is_valid, ipv4_to_long
 from tallyhouse.operators.range_join import range_join
 from tallyhouse.plans.gamelog import RAW_LOGS_CTE, ingest_game_logs
 from tallyhouse.plans.trails import haversine_sql
-from tallyhouse.session import read_table
+from tallyhouse.session import new_work_dir, read_table
 
 
 def address_profile(raw_logs: DataFrame) -> DataFrame:
@@ -36,6 +38,19 @@ def address_locations(profile: DataFrame, ip_locations: DataFrame) -> DataFrame:
         "ip_address", "start_ip", "end_ip", "city", "region", "country", "timezone")
 
 
+def store_ranges(ip_locations: DataFrame, path: str, rows_per_page: int = 1000) -> str:
+    """Store ranges in the order of their start, in small pages, so that a search for one address reads few of them."""
+    (ip_locations.repartitionByRange("start_ip_int").sortWithinPartitions("start_ip_int")
+     .write.option("parquet.page.row.count.limit", rows_per_page).parquet(path))
+    return path
+
+
+def ranges_holding(ranges: DataFrame, address: str) -> DataFrame:
+    """The ranges that hold one IPv4 address. Both bounds are compared in the scan."""
+    value = int(ipaddress.IPv4Address(address))
+    return ranges.where((F.col("start_ip_int") <= value) & (F.col("end_ip_int") >= value))
+
+
 def ranges_per_city(ip_locations: DataFrame) -> DataFrame:
     """Number of range rows per (city, region, country), largest first."""
     return ip_locations.groupBy("city", "region", "country").agg(F.count(F.lit(1)).alias("range_count")) \
@@ -60,6 +75,17 @@ def ip_address_geolocation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return address_locations(ip_address_profile(spark, tables_dir), read_table(spark, tables_dir, "ip_locations"))
 
 
+def busiest_address_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Place of the valid address with the most log rows, smallest address first, looked up in stored ranges."""
+    logs = ingest_game_logs(read_table(spark, tables_dir, "game_log_records")).where(ipv4_is_valid(F.col("ip_address")))
+    address = F.col("ip_address")
+    first = logs.groupBy(address).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), ipv4_to_long(address), address).first()
+    ranges = spark.read.parquet(store_ranges(read_table(spark, tables_dir, "ip_locations"), f"{new_work_dir(spark, 'ip-ranges')}/ranges"))
+    # Leading zeros are decimal here, but not allowed by the parser of single addresses.
+    found = ranges.limit(0) if first is None else ranges_holding(ranges, ".".join(str(int(part)) for part in first.ip_address.split(".")))
+    return found.select(F.lit(first and first.ip_address).cast("string").alias("ip_address"), "city", "region", "country", "lat", "lng", "postal", "timezone")
+
+
 def ip_ranges_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranges_per_city(read_table(spark, tables_dir, "ip_locations"))
 
@@ -101,6 +127,12 @@ SELECT v.ip_address, l.start_ip, l.end_ip, l.city, l.region, l.country, l.timezo
 FROM valued v LEFT JOIN ip_locations l ON v.ipv4_int BETWEEN l.start_ip_int AND l.end_ip_int
 WHERE v.is_valid"""
 
+BUSIEST_ADDRESS_SQL = "WITH " + _PROFILE_CTE + """,
+busiest AS (SELECT ip_address, ipv4_int FROM valued JOIN raw_logs USING (ip_address) WHERE is_valid
+            GROUP BY ALL ORDER BY count(*) DESC, ipv4_int, ip_address LIMIT 1)
+SELECT ip_address, city, region, country, lat, lng, postal, timezone
+FROM busiest JOIN ip_locations ON ipv4_int BETWEEN start_ip_int AND end_ip_int"""
+
 RANGES_PER_CITY_SQL = """
 SELECT city, region, country, count(*) AS range_count FROM ip_locations GROUP BY city, region, country"""
 

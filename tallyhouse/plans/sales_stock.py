@@ -60,8 +60,12 @@ HAVING inv_before > 0 AND 3 * inv_after >= 2 * inv_before AND 2 * inv_after <= 3
 """
 
 
-def unsteady_stock(spark: SparkSession, tables_dir: str, year: int = 2001, month: int = 1, least: float = 1.0) -> DataFrame:
-    """Items whose stock in a warehouse varied by more than its mean in a month and in the next."""
+def unsteady_stock(spark: SparkSession, tables_dir: str, year: int = 2001, month: int = 1, least: float = 1.0,
+                   least_first: float = 1.0) -> DataFrame:
+    """Items whose stock in a warehouse varied by more than `least` times its mean in a month and in the next.
+
+    In the first month it must also have varied by more than `least_first` times its mean.
+    """
     stock = read_table(spark, tables_dir, "ds_inventory").where(
         (F.year("inv_date") == year) & F.month("inv_date").isin(month, month + 1))
     keys = [F.col("warehouse_sk").alias("w_warehouse_sk"), F.col("item_sk").alias("i_item_sk")]
@@ -72,7 +76,7 @@ def unsteady_stock(spark: SparkSession, tables_dir: str, year: int = 2001, month
                 .agg(mean.alias(f"mean_{number}"), F.try_divide(spread, mean).alias(f"cov_{number}"))
                 .where(F.col(f"cov_{number}") > least))
 
-    return varied(1, month).join(varied(2, month + 1), ["w_warehouse_sk", "i_item_sk"])
+    return varied(1, month).where(F.col("cov_1") > least_first).join(varied(2, month + 1), ["w_warehouse_sk", "i_item_sk"])
 
 
 UNSTEADY_STOCK_SQL = """
@@ -86,14 +90,25 @@ WHERE a.m = 1 AND b.m = 2 AND a.cov > 1 AND b.cov > 1
 """
 
 
+def very_unsteady_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items whose stock in a warehouse varied very strongly in January 2001 and strongly in February."""
+    return unsteady_stock(spark, tables_dir, least_first=1.5)
+
+
+VERY_UNSTEADY_STOCK_SQL = f"SELECT * FROM ({UNSTEADY_STOCK_SQL}) WHERE cov_1 > 1.5"
+
+
 def category_item_sales(spark: SparkSession, tables_dir: str, category: str = "Jewelry", first: str = "1999-09-01",
-                        last: str = "1999-09-30", gmt_offset: int = -6) -> DataFrame:
-    """Sales over all channels of every item known in a category, in a period, to buyers of one time zone."""
+                        last: str = "1999-09-30", gmt_offset: int = -6, key: str = "i_item_id") -> DataFrame:
+    """Sales over all channels of every item known in a category, in a period, to buyers of one time zone.
+
+    With another `key`, such as the manufacturer, all items count whose key is known in the category.
+    """
     sales = read_table(spark, tables_dir, "ds_sales")
-    items = sales.where(F.col("i_category") == category).select("i_item_id").distinct()
+    items = sales.where(F.col("i_category") == category).select(key).distinct()
     sold = sales.where(F.col("sold_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
                        & (F.col("ca_gmt_offset") == gmt_offset))
-    return (sold.join(items, "i_item_id", "left_semi").groupBy("i_item_id")
+    return (sold.join(items, key, "left_semi").groupBy(key)
             .agg(F.sum("ext_sales_price").cast("decimal(20,2)").alias("total_sales")))
 
 
@@ -104,3 +119,17 @@ WHERE sold_date BETWEEN DATE '1999-09-01' AND DATE '1999-09-30' AND ca_gmt_offse
   AND i_item_id IN (SELECT i_item_id FROM ds_sales WHERE i_category = 'Jewelry')
 GROUP BY i_item_id
 """
+
+
+def manufacturer_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales in July 1999 of all manufacturers that make electronics, to buyers in the east."""
+    return category_item_sales(spark, tables_dir, "Electronics", "1999-07-01", "1999-07-31", gmt_offset=-5, key="i_manufact_id")
+
+
+MANUFACTURER_SALES_SQL = """
+SELECT i_manufact_id, sum(ext_sales_price)::DECIMAL(20,2) AS total_sales
+FROM ds_sales
+WHERE year(sold_date) = 1999 AND month(sold_date) = 7 AND ca_gmt_offset = -5
+  AND i_manufact_id IN (SELECT i_manufact_id FROM ds_sales WHERE i_category = 'Electronics')
+GROUP BY i_manufact_id
+"""

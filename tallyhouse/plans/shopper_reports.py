@@ -132,6 +132,14 @@ GROUP BY channel, c_last_name, c_first_name
 """
 
 
+def best_customer_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What all of the best store customers together spent in that month on those items; one row, null if nothing."""
+    return best_customer_orders(spark, tables_dir).agg(F.sum("sales").cast("decimal(20,2)").alias("sales"))
+
+
+BEST_CUSTOMER_TOTAL_SQL = f"SELECT sum(sales) AS sales FROM ({BEST_CUSTOMER_ORDERS_SQL})"
+
+
 def average_stock(spark: SparkSession, tables_dir: str, first: str = "1999-03-01", last: str = "2000-02-29") -> DataFrame:
     """Average stock over a year by product, brand, class and category, and at every level above.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import documents as J
 from tallyhouse.functions.geo import haversine, path_length, plain_number
+from tallyhouse.functions.shapes import shape_from_geojson, shape_from_wkt, shape_to_geojson, shape_to_wkt
 from tallyhouse.operators.line_distance import arcs_of, nearest_lines
 from tallyhouse.operators.ordered import with_next
 from tallyhouse.session import new_work_dir, read_table
@@ -132,6 +133,18 @@ def wkt_lines(points: DataFrame) -> DataFrame:
                             .otherwise(F.concat(F.lit("LINESTRING("), "_body", F.lit(")"))).alias("wkt"))
 
 
+def geojson_lines(points: DataFrame) -> DataFrame:
+    """Each point trail as a GeoJSON geometry; NULL if its WKT text is not a shape."""
+    return wkt_lines(points).select("trail_name", shape_to_geojson(shape_from_wkt(F.col("wkt"))).alias("geometry"))
+
+
+def feature_shapes(files: DataFrame) -> DataFrame:
+    """Each feature's geometry as WKT text; NULL if it is no point, line or polygon."""
+    flat = files.select("file_name", F.posexplode(J.array_at(J.parse(F.col("doc")), "$.features")).alias("feature_index", "f"))
+    return flat.select("file_name", F.col("feature_index").cast("int"),
+                       shape_to_wkt(shape_from_geojson(J.get(F.col("f"), "$.geometry", "variant"))).alias("wkt"))
+
+
 def nearest_trails(points: DataFrame) -> DataFrame:
     """For each trail of two or more vertices, the other such trail nearest to it by line distance."""
     pts = distinct_points(points)
@@ -182,6 +195,16 @@ def trail_wkt_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wkt_lines(read_table(spark, tables_dir, "trail_points"))
 
 
+def trail_geojson_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point-built trail as GeoJSON, to hand to a web map."""
+    return geojson_lines(read_table(spark, tables_dir, "trail_points"))
+
+
+def trail_feature_wkt(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every feature of the GeoJSON files as WKT, to load into a table of shapes."""
+    return feature_shapes(read_table(spark, tables_dir, "trail_features"))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 def haversine_sql(lat1: str, lng1: str, lat2: str, lng2: str, radius: str = "6371008.8") -> str:
@@ -252,3 +275,13 @@ POINT_FILES_SQL = """
 SELECT sequence_1 AS point_id, trail_name, round(longitude, 8)::DECIMAL(11,8) AS lng, round(latitude, 8)::DECIMAL(11,8) AS lat,
        printf('%.8f %.8f', longitude, latitude) AS coord_pair
 FROM trail_points"""
+
+TRAIL_GEOJSON_SQL = """
+SELECT trail_name, CASE WHEN count(*) = 1 THEN '{"type":"Point","coordinates":' ELSE '{"type":"LineString","coordinates":[' END
+       || string_agg('[' || longitude || ',' || latitude || ']', ',' ORDER BY sequence_1, sequence_2)
+       || CASE WHEN count(*) = 1 THEN '}' ELSE ']}' END AS geometry
+FROM (SELECT DISTINCT * FROM trail_points) GROUP BY trail_name"""
+
+FEATURE_WKT_SQL = "WITH " + _FEATURES_CTE + """
+SELECT file_name, fi::INTEGER AS feature_index, 'LINESTRING(' || string_agg(array_to_string(coords[pi], ' '), ',' ORDER BY pi) || ')' AS wkt
+FROM pts GROUP BY file_name, fi"""
