@@ -145,13 +145,14 @@ def validation_errors(checked: DataFrame) -> DataFrame:
         *LINE_KEY, F.col("line").alias("rejected_record"), "error")
 
 
-def validate_first_rows(checked: DataFrame, n: int, layout: Sequence[Field] = ORDER_EXPORT_FIELDS) -> DataFrame:
-    """Dry run: the first `n` data lines in path and line order, or LoadAborted if one is bad."""
-    first = checked.orderBy(*LINE_KEY).limit(n)
-    bad = [r for r in first.collect() if r["error"] is not None]  # at most n rows
-    if bad:
-        raise LoadAborted(f"validation failed: line {bad[0]['line_no']} of {bad[0]['relative_path']}: {bad[0]['error']}")
-    return first.select(*LINE_KEY, *[f.name for f in layout])
+def validate_first_rows(lines: DataFrame, n: int, layout: Sequence[Field] = ORDER_EXPORT_FIELDS) -> DataFrame:
+    """Dry run: the first `n` data lines in path and line order, typed, or LoadAborted if one is bad. Only these are parsed."""
+    found = lines.select(*LINE_KEY, "line").orderBy(*LINE_KEY).limit(n).collect()  # at most n rows
+    checked = check_lines(lines.sparkSession.createDataFrame(found, lines.select(*LINE_KEY, "line").schema), layout)
+    bad = first_bad_line(checked)
+    if bad is not None:
+        raise LoadAborted(f"validation failed: line {bad[1]} of {bad[0]}: {bad[2]}")
+    return good_rows(checked, layout)
 
 
 def split_rejected(rejects: DataFrame, n: int = 6, sep: str = ";") -> DataFrame:

@@ -284,7 +284,7 @@ def load_validation_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_validate_first_rows(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
-    return L.validate_first_rows(_checked(spark, tables_dir), n)
+    return L.validate_first_rows(L.data_lines(staged.lines_of(*_stage(spark, tables_dir))), n)
 
 
 def load_split_rejected(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -62,6 +62,16 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, "relative_path string, line_no long, line string")
 
 
+def test_first_rows_are_judged_alone(spark):
+    # Made-up order lines; the fourth is bad.
+    rows = _lines(spark, [("b.csv", 2, "nothing"), ("a.csv", 4, "o3;3;1;1;c;s"), ("a.csv", 2, "o1;1;-1;1;c;s"), ("a.csv", 3, 'o2; 2;1;1;"c;d";s')])
+    found = L.validate_first_rows(rows, 3).collect()
+    assert [(row.line_no, row.order_id, row.amount, row.category) for row in found] == [(2, "o1", 1, "c"), (3, "o2", 2, "c;d"), (4, "o3", 3, "c")]
+    with pytest.raises(L.LoadAborted, match="line 2 of b.csv"):
+        L.validate_first_rows(rows, 4)
+    assert L.validate_first_rows(rows.limit(0), 4).count() == 0
+
+
 def test_check_lines_edge_cases(spark):
     lines = _lines(spark, [
         ("f", 2, 'A1;10;-2;+3;Cat;"Sub; Misc"'),
