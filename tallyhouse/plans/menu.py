@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyhouse.functions import documents as J
-from tallyhouse.operators.columns import add_column, drop_columns
+from tallyhouse.operators.columns import add_column, apply_defaults, drop_columns
+from tallyhouse.operators.merge import update_where
 from tallyhouse.session import new_work_dir, table_path
 from tallyhouse.sources.tables import write_table
 
@@ -27,6 +28,10 @@ MENU_SCHEMA = T.StructType([
 ])
 METRICS = "menu_item_health_metrics_obj"
 
+# Layout of the price list that is handed to the trucks.
+PRICE_LIST = {"menu_id": "decimal(19,0)", "menu_item_name": "string", "truck_brand_name": "string", "sale_price_usd": "decimal(38,4)",
+              "currency": "string", "valid_until": "date"}
+
 
 def read_menu(spark: SparkSession, path: str) -> DataFrame:
     """The menu read with its fixed schema, the health-metrics text parsed to VARIANT."""
@@ -56,6 +61,16 @@ def brand_items(menu: DataFrame, brand: str) -> DataFrame:
         "menu_id", "menu_item_id", "menu_item_name", "item_category", "cost_of_goods_usd", "sale_price_usd")
 
 
+def price_list(menu: DataFrame, times_cost: int) -> DataFrame:
+    """The menu as a price list; items sold below `times_cost` times their cost are raised to that.
+
+    Items without a cost or a price keep what they have.
+    """
+    least = (F.col("cost_of_goods_usd") * times_cost).cast("decimal(38,4)")
+    raised = update_where(menu, {"sale_price_usd": least}, F.col("sale_price_usd") < least)
+    return apply_defaults(raised, {"currency": F.lit("USD")}, PRICE_LIST)
+
+
 def save_menu(spark: SparkSession, source_path: str, target_path: str) -> DataFrame:
     """Replace the stored menu table with a typed read of the export, then read it back."""
     read_menu(spark, source_path).write.mode("overwrite").parquet(target_path)
@@ -98,6 +113,12 @@ def table_column_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(v2)
 
 
+def menu_price_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price list in which every item sells for at least three times its cost, stored as a table of its own."""
+    made = price_list(read_menu(spark, table_path(tables_dir, "menu_items")), times_cost=3)
+    return spark.read.parquet(write_table(made, f"{new_work_dir(spark, 'price-list')}/price_list"))
+
+
 # ---------------------------------------------------------------- the same results in SQL (DuckDB)
 
 ITEM_PROFIT_SQL = r"""
@@ -126,3 +147,9 @@ FROM e"""
 BRAND_ITEMS_SQL = r"""
 SELECT menu_id, menu_item_id, menu_item_name, item_category, cost_of_goods_usd, sale_price_usd
 FROM menu_items WHERE truck_brand_name = 'Frost Byte'"""
+
+PRICE_LIST_SQL = """
+SELECT menu_id, menu_item_name, truck_brand_name,
+       CASE WHEN sale_price_usd < 3 * cost_of_goods_usd THEN 3 * cost_of_goods_usd ELSE sale_price_usd END AS sale_price_usd,
+       'USD' AS currency, NULL::DATE AS valid_until
+FROM menu_items"""
