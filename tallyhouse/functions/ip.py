@@ -1,14 +1,12 @@
 """IPv4 address parsing as native column expressions (no Python per row).
 
-The parse is one anchored regular expression, one split and four integer casts, so
-it stays cheap even where the optimizer evaluates it more than once (a join on the
-parsed value gets an inferred not-null filter below the projection).
+The parse is one anchored regular expression and one split whose parts are folded into
+the number, so it stays cheap even where the optimizer evaluates it more than once (a
+join on the parsed value gets an inferred not-null filter below the projection).
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,35 +14,22 @@ from pyspark.sql import functions as F
 IPV4_SHAPE = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
-def _octet_values(address: Column) -> list[Column]:
-    parts = F.split(address, r"\.")
-    values = []
-    for i in range(1, 5):
-        text = F.try_element_at(parts, F.lit(i))
-        # Leading zeros are allowed; only very long digit runs need them stripped before the cast.
-        long_run = F.regexp_replace(text, r"^0+(?=[0-9])", "")
-        values.append(F.when(F.length(text) <= 9, text.try_cast("int")).otherwise(
-            F.when(F.length(long_run) <= 3, long_run.try_cast("int"))))
-    return values
-
-
-def _parsed(address: Column) -> tuple[Column, Column]:
-    values = _octet_values(address)
-    ok = address.rlike(IPV4_SHAPE) & reduce(lambda a, b: a & b, [v.between(0, 255) for v in values])
-    number = reduce(lambda acc, v: F.shiftleft(acc, 8) + v, [v.cast("long") for v in values[1:]],
-                    values[0].cast("long"))
-    return F.coalesce(ok, F.lit(False)), number
+def _octet(digits: Column) -> Column:
+    """Value of a run of digits, NULL above 255. Leading zeros are allowed; only long runs need them stripped."""
+    short = F.when(F.length(digits) <= 3, digits).otherwise(F.regexp_replace(digits, r"^0+(?=[0-9])", ""))
+    return F.when(F.length(short) <= 3, short.try_cast("long"))
 
 
 def ipv4_is_valid(address: Column) -> Column:
     """True when the text is a dotted quad with each part 0-255 (leading zeros allowed)."""
-    return _parsed(address)[0]
+    return ipv4_to_long(address).isNotNull()
 
 
 def ipv4_to_long(address: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid dotted quad, else NULL."""
-    ok, number = _parsed(address)
-    return F.when(ok, number)
+    number = F.aggregate(F.split(address, r"\."), F.lit(0).cast("long"),
+                         lambda total, part: F.when(_octet(part) <= 255, F.shiftleft(total, 8) + _octet(part)))
+    return F.when(address.rlike(IPV4_SHAPE), number)
 
 
 def ipv4_block(value: Column, bits: int = 16) -> Column:

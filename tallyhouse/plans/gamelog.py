@@ -67,8 +67,10 @@ def parse_log_records(records: DataFrame) -> DataFrame:
     """
     # Read as the only element of an array, a record with more text after it is not valid.
     listed = F.from_json(F.concat(F.lit("["), "raw_log", F.lit("]")), T.ArrayType(LOG_RECORD_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    rec = F.when(F.size(listed) == 1, F.get(listed, F.lit(0)))
-    return records.select(
+    # Parsed in a step of its own: written into each column below, the text would be parsed once per use.
+    parsed = records.select("log_file_name", "log_file_row_id", "landed_at", listed.alias("_listed"))
+    rec = F.when(F.size("_listed") == 1, F.get("_listed", F.lit(0)))
+    return parsed.select(
         "log_file_name", "log_file_row_id", "landed_at",
         parse_wall_time(rec["datetime_iso8601"]).alias("datetime_iso8601"),
         rec["user_event"].alias("user_event"),
@@ -97,17 +99,20 @@ def loaded_file_entries(raw: DataFrame, loaded_at: F.Column | None = None) -> Da
 
 def enrich_game_logs(raw: DataFrame, ip_locations: DataFrame, daypart_hours: DataFrame) -> DataFrame:
     """Geolocate rows by IP range and add local time, weekday and part of day."""
-    usable = raw.where(F.col("datetime_iso8601").isNotNull()).withColumn("_ip", ipv4_to_long(F.col("ip_address")))
+    # As rows of a one-element list, time and address are worked out once; a filter on plain columns would repeat
+    # their parsing, and that of the records, for each of its terms.
+    checked = F.array(F.struct(F.col("datetime_iso8601").alias("_utc"), ipv4_to_long(F.col("ip_address")).alias("_ip")))
+    usable = raw.select(*LINEAGE, "ip_address", "user_login", "user_event", F.inline(checked)).where(F.col("_utc").isNotNull())
     ranges = ip_locations.where(F.col("timezone").isNotNull()).select(
         F.col("start_ip_int").alias("_start"), F.col("end_ip_int").alias("_end"),
         F.col("city"), F.col("region"), F.col("country"), F.col("timezone"))
     located = range_join(usable.where(F.col("_ip").isNotNull()), "_ip", ranges, "_start", "_end")
-    local = local_wall_time(F.col("datetime_iso8601"), F.col("timezone"))
+    local = local_wall_time(F.col("_utc"), F.col("timezone"))
     shaped = located.select(
         "log_file_name", "log_file_row_id", "ip_address",
         F.col("user_login").alias("gamer_name"),
         F.col("user_event").alias("game_event_name"),
-        F.col("datetime_iso8601").alias("game_event_utc"),
+        F.col("_utc").alias("game_event_utc"),
         "city", "region", "country",
         F.col("timezone").alias("gamer_ltz_name"),
         local.alias("game_event_ltz"),

@@ -137,3 +137,10 @@ def test_reports_read_the_stored_layers(spark, tiny_dir):
         files = report(spark, tiny_dir).inputFiles()
         assert files and all("log-layers" in path for path in files)
     assert g.stored_layers(spark, tiny_dir).root == g.stored_layers(spark, tiny_dir).root
+
+
+def test_each_record_and_address_is_parsed_once(spark, tiny_dir, capsys):
+    records, ranges, parts = g._inputs(spark, tiny_dir)
+    g.enrich_game_logs(g.ingest_game_logs(records), ranges, parts).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("from_json(") == 1 and plan.count("split(") == 1
