@@ -357,7 +357,7 @@ def game_log_curate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_pending_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows landed after 2025-03-01 that a consumer at that mark has not read."""
-    return pending_rows(stored_layers(spark, tables_dir).raw_logs(), dt.datetime(2025, 3, 1))
+    return pending_rows(ingest_game_logs(read_table(spark, tables_dir, "game_log_records")), dt.datetime(2025, 3, 1))
 
 
 def gamer_session_lengths(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,3 +144,8 @@ def test_each_record_and_address_is_parsed_once(spark, tiny_dir, capsys):
     g.enrich_game_logs(g.ingest_game_logs(records), ranges, parts).explain()
     plan = capsys.readouterr().out
     assert plan.count("from_json(") == 1 and plan.count("split(") == 1
+
+
+def test_pending_rows_need_no_other_layer(spark, tiny_dir):
+    files = g.stream_pending_records(spark, tiny_dir).inputFiles()
+    assert files and all("game_log_records" in path for path in files)
