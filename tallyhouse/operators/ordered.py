@@ -22,9 +22,14 @@ def with_next(df: DataFrame, group: Sequence[str], bucket: Sequence[Column], ord
 
     Rows are ordered within `group` by the `order` columns, ascending with NULLs first.
     `bucket` expressions must coarsen that order: every row of an earlier bucket sorts
-    before every row of a later one. The last row of a group gets NULLs.
+    before every row of a later one. Without any, each group is ordered in one task, which
+    is cheaper where all groups are small. The last row of a group gets NULLs.
     """
     group, order, values = list(group), list(order), list(values)
+    if not bucket:
+        # Sorted by a number first, as most comparisons then need not look at the text of the group.
+        whole = Window.partitionBy(F.xxhash64(*group), *group).orderBy(*order)
+        return df.select("*", *[F.lead(F.col(v)).over(whole).alias(prefix + v) for v in values])
     bucket_names = [f"_bucket{i}" for i in range(len(bucket))]
     tagged = df.select("*", *[b.alias(n) for b, n in zip(bucket, bucket_names)])
     inner = Window.partitionBy(*group, *bucket_names).orderBy(*order)

@@ -50,6 +50,9 @@ MERGE_KEY = ["gamer_name", "game_event_utc", "game_event_name"]
 SESSION_BANDS = [(10, "< 10 mins"), (20, "10 to 19 mins"), (30, "20 to 29 mins"), (40, "30 to 39 mins")]
 LONGEST_BAND = "> 40 mins"
 
+# Gamers with more events than this are not ordered in one task.
+BUSY_GAMER = 100_000
+
 
 # ---------------------------------------------------------------- raw layer
 
@@ -170,11 +173,14 @@ def session_lengths(curated: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     """Minutes from each event to the same gamer's next event, 0 for the last.
 
     Events of a gamer are ordered by local wall time, then event name (NULLs first).
-    The successor is found hour by hour, so a very active gamer is not one task.
+    For gamers with very many events the successor is found hour by hour, so none of them is one task.
     """
-    nxt = with_next(
-        curated, group=["gamer_name"], bucket=[F.date_trunc("hour", F.col("game_event_ltz"))],
-        order=["game_event_ltz", "game_event_name"], values=["game_event_ltz"])
+    busy = F.broadcast(curated.groupBy("gamer_name").count().where(F.col("count") > BUSY_GAMER).select(F.col("gamer_name").alias("_busy")))
+    is_busy = F.col("gamer_name").eqNullSafe(F.col("_busy"))
+    successor = dict(group=["gamer_name"], order=["game_event_ltz", "game_event_name"], values=["game_event_ltz"])
+    needed = curated.select("gamer_name", "game_event_name", "game_event_ltz", *keep)
+    nxt = with_next(needed.join(busy, is_busy, "left_anti"), bucket=[], **successor).unionByName(
+        with_next(needed.join(busy, is_busy, "left_semi"), bucket=[F.date_trunc("hour", F.col("game_event_ltz"))], **successor))
     return nxt.select(
         "gamer_name", "game_event_name",
         F.col("game_event_ltz").alias("login"),

@@ -149,3 +149,21 @@ def test_each_record_and_address_is_parsed_once(spark, tiny_dir, capsys):
 def test_pending_rows_need_no_other_layer(spark, tiny_dir):
     files = g.stream_pending_records(spark, tiny_dir).inputFiles()
     assert files and all("game_log_records" in path for path in files)
+
+
+def _plan(capsys, df):
+    capsys.readouterr()
+    df.explain()
+    return capsys.readouterr().out
+
+
+def test_only_busy_gamers_are_ordered_hour_by_hour(spark, monkeypatch, capsys):
+    # Made-up events; gamers without a name count as one gamer.
+    start = dt.datetime(2025, 1, 1)
+    curated = spark.createDataFrame([(name, "login", start + dt.timedelta(minutes=step * n)) for name, step in (("a", 7), ("b", 45), (None, 50)) for n in range(10)],
+                                    "gamer_name string, game_event_name string, game_event_ltz timestamp_ntz")
+    whole = g.session_lengths(curated)
+    assert "lead(" in _plan(capsys, whole) and whole.where("logout IS NULL").count() == 3
+    for limit in (0, 9):
+        monkeypatch.setattr(g, "BUSY_GAMER", limit)
+        assert g.session_lengths(curated).exceptAll(whole).count() == 0 and g.session_lengths(curated).count() == 30
