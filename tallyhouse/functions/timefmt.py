@@ -11,7 +11,7 @@ ISO_WALL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][
 
 def parse_wall_time(text: Column) -> Column:
     """Wall time (timestamp without zone) from ISO text; NULL for any other form."""
-    return F.when(text.rlike(ISO_WALL_TIME), F.regexp_replace(text, "T", " ").try_cast("timestamp_ntz"))
+    return F.when(text.rlike(ISO_WALL_TIME), text.try_cast("timestamp_ntz"))
 
 
 def minute_boundaries(start: Column, end: Column) -> Column:

@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from tallyhouse.functions.ip import ipv4_to_long
 from tallyhouse.functions.timefmt import compact_wall_time, local_wall_time, minute_boundaries, parse_wall_time
+from tallyhouse.operators.existence import broadcast_if_small
 from tallyhouse.operators.merge import delete_where, first_per_key, merge_insert, merge_update
 from tallyhouse.operators.ordered import with_next
 from tallyhouse.operators.range_join import range_join
@@ -58,8 +59,11 @@ BUSY_GAMER = 100_000
 
 def first_landings(records: DataFrame) -> DataFrame:
     """Rows of each log file's earliest landing; later landings of a name are dropped."""
-    earliest = records.groupBy("log_file_name").agg(F.min("landed_at").alias("landed_at"))
-    return records.join(earliest, ["log_file_name", "landed_at"], "left_semi")
+    landed = records.where(F.col("log_file_name").isNotNull() & F.col("landed_at").isNotNull())
+    # Few files land again; against a list of these the records are filtered where they are read.
+    again = landed.groupBy("log_file_name").agg(F.min("landed_at").alias("_first"), F.max("landed_at").alias("_last")) \
+        .where(F.col("_first") < F.col("_last")).select(F.col("log_file_name").alias("_name"), "_first")
+    return landed.join(broadcast_if_small(again), (F.col("log_file_name") == F.col("_name")) & (F.col("landed_at") > F.col("_first")), "left_anti")
 
 
 def parse_log_records(records: DataFrame) -> DataFrame:
@@ -87,7 +91,8 @@ def ingest_game_logs(records: DataFrame, loaded_files: DataFrame | None = None)
     """Raw log rows of files not loaded before, each file from its earliest landing."""
     fresh = first_landings(records)
     if loaded_files is not None:
-        fresh = fresh.join(loaded_files.select("log_file_name"), "log_file_name", "left_anti")
+        known = records.select("log_file_name").distinct().join(loaded_files.select("log_file_name"), "log_file_name", "left_semi")
+        fresh = fresh.join(broadcast_if_small(known), "log_file_name", "left_anti")
     return parse_log_records(fresh)
 
 

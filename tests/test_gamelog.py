@@ -167,3 +167,13 @@ def test_only_busy_gamers_are_ordered_hour_by_hour(spark, monkeypatch, capsys):
     for limit in (0, 9):
         monkeypatch.setattr(g, "BUSY_GAMER", limit)
         assert g.session_lengths(curated).exceptAll(whole).count() == 0 and g.session_lengths(curated).count() == 30
+
+
+def test_records_are_not_shuffled_to_find_files_that_land_again(spark, tiny_dir, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to broadcast
+    try:
+        plan = _plan(capsys, g.ingest_game_logs(g.read_table(spark, tiny_dir, "game_log_records")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
