@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.existence import broadcast_if_small
+
 
 def _all_present(keys: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -40,14 +42,21 @@ def merge_insert(target: DataFrame, source: DataFrame, keys: Sequence[str], pref
     matches and is inserted as it is. Among source rows sharing a complete key, the
     one with the smallest `prefer` columns is inserted, once. A rerun with the same
     source therefore inserts nothing with a complete key.
+
+    Both tables are read several times, so they should be stored. Keys that occur once
+    in both together, as most do, are found by their hash; their rows are neither sorted
+    nor shuffled.
     """
     keys = list(keys)
-    complete = source.where(_all_present(keys))
-    partial = source.where(~_all_present(keys))
-    candidates = first_per_key(complete, keys, prefer)
-    existing = target.select(*keys).where(_all_present(keys))
-    new = candidates.join(existing, keys, "left_anti")
-    return new.unionByName(partial)
+    key = F.when(_all_present(keys), F.xxhash64(*keys)).alias("_key")
+    repeated = source.select(key).unionByName(target.select(key)).where(F.col("_key").isNotNull()) \
+        .groupBy("_key").count().where(F.col("count") > 1).select("_key")
+    repeated = broadcast_if_small(repeated)
+    keyed = source.select("*", key)
+    alone = keyed.join(repeated, "_key", "left_anti").drop("_key")
+    candidates = first_per_key(keyed.join(repeated, "_key", "left_semi").drop("_key"), keys, prefer)
+    existing = target.select(*keys, key).join(repeated, "_key", "left_semi").drop("_key")
+    return alone.unionByName(candidates.join(existing, keys, "left_anti"))
 
 
 def merge_update(target: DataFrame, source: DataFrame, keys: Sequence[str],
@@ -57,7 +66,8 @@ def merge_update(target: DataFrame, source: DataFrame, keys: Sequence[str],
     `assignments` maps target columns to expressions over the source columns, which
     are visible as `src_<name>`. Target rows with no match stay as they are. When
     several source rows match one target row, the one with the smallest `prefer`
-    columns is used, so the result does not depend on the source order.
+    columns is used, so the result does not depend on the source order. Only target rows
+    whose key has the hash of a source key are joined; the others are passed on as read.
     """
     keys = list(keys)
     src = first_per_key(source.where(_all_present(keys)), keys, prefer)
@@ -66,11 +76,14 @@ def merge_update(target: DataFrame, source: DataFrame, keys: Sequence[str],
     for k in keys:
         term = F.col(k) == F.col(f"src_{k}")
         cond = term if cond is None else cond & term
-    joined = target.join(src, cond, "left")
-    return joined.select(*[
+    key = F.when(_all_present(keys), F.xxhash64(*keys)).alias("_key")
+    named = broadcast_if_small(source.select(key).where(F.col("_key").isNotNull()))
+    keyed = target.select("*", key)
+    joined = keyed.join(named, "_key", "left_semi").join(src, cond, "left")
+    return keyed.join(named, "_key", "left_anti").drop("_key").unionByName(joined.select(*[
         F.when(F.col("_matched"), assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c)
         for c in target.columns
-    ])
+    ]))
 
 
 def delete_where(df: DataFrame, condition: Column) -> DataFrame:

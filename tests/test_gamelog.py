@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.merge import merge_insert, merge_update
 from tallyhouse.plans import gamelog as g
 
 from sql_compare import assert_same_rows
@@ -177,3 +178,16 @@ def test_records_are_not_shuffled_to_find_files_that_land_again(spark, tiny_dir,
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_merge_moves_only_rows_whose_key_comes_again(spark, tmp_path, capsys):
+    # Made-up rows: key 1 is in the target, key 2 comes twice, a missing key never matches.
+    source = "SELECT * FROM VALUES (1, 'x', 5), (2, 'x', 7), (2, 'x', 6), (3, 'x', 8), (NULL, 'x', 9), (NULL, 'x', 9) AS t(id, name, line)"
+    spark.sql(source).write.parquet(str(tmp_path / "source"))
+    spark.sql("SELECT 1 AS id, 'x' AS name, 4 AS line").write.parquet(str(tmp_path / "target"))
+    rows, target = spark.read.parquet(str(tmp_path / "source")), spark.read.parquet(str(tmp_path / "target"))
+    inserts = merge_insert(target, rows, ["id", "name"], prefer=["line"])
+    assert sorted(row.line for row in inserts.collect()) == [6, 8, 9, 9]
+    assert "Exchange" not in _plan(capsys, inserts).split("FileScan")[0]
+    updated = merge_update(target.unionByName(rows), rows, ["id", "name"], {"line": F.col("src_line") * 10}, prefer=["line"])
+    assert sorted(row.line for row in updated.collect()) == [9, 9, 50, 50, 60, 60, 80]
