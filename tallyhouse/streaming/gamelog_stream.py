@@ -6,7 +6,7 @@ micro-batch runs the same DataFrame steps as the batch pipeline:
 1. ingest: keep log files not registered by an earlier batch, from their earliest
    landing, and parse the records;
 2. enrich against the static IP ranges and dayparts (a stream-static join with no
-   state);
+   state) and store the result, which the merge reads several times;
 3. insert-only merge into the curated table, whose committed rows are the merge state.
 
 Exactly-once without deletes: a batch writes into `<table>/batch_id=N/attempt=A/`
@@ -50,6 +50,7 @@ class LogStream:
         self.daypart_hours = daypart_hours
         self.raw_path = f"{self.root}/raw_logs"
         self.registry_path = f"{self.root}/loaded_files"
+        self.enriched_path = f"{self.root}/enhanced_logs"
         self.curated_path = f"{self.root}/curated_events"
         self.commits_path = f"{self.root}/commits"
         self.checkpoint = f"{self.root}/_checkpoint"
@@ -105,15 +106,15 @@ class LogStream:
         gamelog.loaded_file_entries(raw_written).write.parquet(out(self.registry_path))
 
         if self.ip_locations is not None:
-            self._curate(raw_written, batch_id, out(self.curated_path))
+            gamelog.enrich_game_logs(raw_written, self.ip_locations, self.daypart_hours).write.parquet(out(self.enriched_path))
+            self._curate(self.spark.read.parquet(out(self.enriched_path)), batch_id, out(self.curated_path))
 
         self.spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string") \
             .write.mode("append").parquet(self.commits_path)
 
-    def _curate(self, raw: DataFrame, batch_id: int, path: str) -> None:
+    def _curate(self, enriched: DataFrame, batch_id: int, path: str) -> None:
         """Merge a batch into the curated table, of which only the batch's own dates are read."""
-        enriched = gamelog.enrich_game_logs(raw, self.ip_locations, self.daypart_hours)
-        days = [row[0] for row in raw.select(F.col("datetime_iso8601").cast("date")).distinct().collect() if row[0]]
+        days = [row[0] for row in enriched.select(F.col("game_event_utc").cast("date")).distinct().collect()]
         target = self._committed(self.curated_path, before_batch=batch_id, dates=days)
         if target is None:
             target = enriched.select(*gamelog.CURATED_COLUMNS).where(F.lit(False))
