@@ -1,8 +1,9 @@
 """IPv4 address parsing as native column expressions (no Python per row).
 
-The parse is one anchored regular expression and one split whose parts are folded into
-the number, so it stays cheap even where the optimizer evaluates it more than once (a
-join on the parsed value gets an inferred not-null filter below the projection).
+The parse is one anchored regular expression, which also checks the range of each part, and
+one split whose parts are folded into the number, so it stays cheap even where the optimizer
+evaluates it more than once (a join on the parsed value gets an inferred not-null filter below
+the projection).
 """
 
 from __future__ import annotations
@@ -10,14 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four dot-separated runs of ASCII digits and nothing else (no spaces, signs or empty parts).
-IPV4_SHAPE = r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
+# A run of ASCII digits worth 0 to 255, leading zeros allowed.
+_OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]?)(?<=[0-9])"
 
-
-def _octet(digits: Column) -> Column:
-    """Value of a run of digits, NULL above 255. Leading zeros are allowed; only long runs need them stripped."""
-    short = F.when(F.length(digits) <= 3, digits).otherwise(F.regexp_replace(digits, r"^0+(?=[0-9])", ""))
-    return F.when(F.length(short) <= 3, short.try_cast("long"))
+# Four of them with dots between and nothing else (no spaces, signs or empty parts).
+IPV4_SHAPE = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
 def ipv4_is_valid(address: Column) -> Column:
@@ -28,7 +26,7 @@ def ipv4_is_valid(address: Column) -> Column:
 def ipv4_to_long(address: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a valid dotted quad, else NULL."""
     number = F.aggregate(F.split(address, r"\."), F.lit(0).cast("long"),
-                         lambda total, part: F.when(_octet(part) <= 255, F.shiftleft(total, 8) + _octet(part)))
+                         lambda total, part: F.shiftleft(total, 8) + part.cast("long"))
     return F.when(address.rlike(IPV4_SHAPE), number)
 
 

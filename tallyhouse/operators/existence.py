@@ -9,6 +9,8 @@ from operator import and_, or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import shared_root
+
 # Lists of at most this many keys are sent to every task.
 SMALL_LIST = 1_000_000
 
@@ -29,5 +31,8 @@ def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """`keys`, marked for broadcast if a count finds them few, so the table they are joined to needs no shuffle.
 
     Spark's own estimate for a list drawn from a large table is the table's size. A long list is left to Spark.
+    The list is stored, as working it out for the count and again for each join would read that table each time.
     """
+    shared_root(keys.sparkSession)  # makes sure a checkpoint folder is known
+    keys = keys.checkpoint()
     return F.broadcast(keys) if keys.limit(SMALL_LIST + 1).count() <= SMALL_LIST else keys

@@ -26,7 +26,7 @@ from tallyhouse.operators.existence import broadcast_if_small
 from tallyhouse.operators.merge import delete_where, first_per_key, merge_insert, merge_update
 from tallyhouse.operators.ordered import with_next
 from tallyhouse.operators.range_join import range_join
-from tallyhouse.session import new_work_dir, read_table, shared_root, table_path
+from tallyhouse.session import even_reads, new_work_dir, read_table, shared_root, table_path
 from tallyhouse.sources.tables import append_table, snapshot_table, try_read, write_table
 
 # Keys of one JSON log record, old and new shapes together; all read as text.
@@ -276,7 +276,9 @@ class LogPipeline:
         """Load files not registered yet; returns the number of rows appended."""
         loaded = try_read(self.spark, self.registry)
         load = f"load-{uuid.uuid4().hex}"
-        written = self.spark.read.parquet(write_table(ingest_game_logs(records, loaded), f"{self.raw}/load={load}"))
+        with even_reads(self.spark):
+            path = write_table(ingest_game_logs(records, loaded), f"{self.raw}/load={load}")
+        written = self.spark.read.parquet(path)
         append_table(loaded_file_entries(written).withColumn("load", F.lit(load)), self.registry)
         return written.count()
 
@@ -286,8 +288,9 @@ class LogPipeline:
         return self.spark.read.parquet(self.raw).join(loads, "load", "left_semi").select(*RAW_COLUMNS)
 
     def enrich(self, ip_locations: DataFrame, daypart_hours: DataFrame, path: str | None = None) -> None:
-        self.enriched = write_table(enrich_game_logs(self.raw_logs(), ip_locations, daypart_hours),
-                                    path or f"{self.root}/enhanced_logs/{uuid.uuid4().hex}")
+        with even_reads(self.spark):
+            self.enriched = write_table(enrich_game_logs(self.raw_logs(), ip_locations, daypart_hours),
+                                        path or f"{self.root}/enhanced_logs/{uuid.uuid4().hex}")
 
     def create_curated(self, like: DataFrame) -> None:
         write_table(like.select(*CURATED_COLUMNS).where(F.lit(False)), self.curated)
@@ -299,7 +302,8 @@ class LogPipeline:
         # The target's files are listed when the plan is made, so appending to the same
         # folder adds new files without the merge seeing its own output.
         target = self.spark.read.parquet(self.curated)
-        append_table(curate_inserts(target, self.spark.read.parquet(self.enriched)), self.curated)
+        with even_reads(self.spark):
+            append_table(curate_inserts(target, self.spark.read.parquet(self.enriched)), self.curated)
 
 
 # ---------------------------------------------------------------- queries

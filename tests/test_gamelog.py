@@ -3,6 +3,8 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.ip import ipv4_to_long
+from tallyhouse.operators.existence import broadcast_if_small
 from tallyhouse.operators.merge import merge_insert, merge_update
 from tallyhouse.plans import gamelog as g
 
@@ -191,3 +193,28 @@ def test_merge_moves_only_rows_whose_key_comes_again(spark, tmp_path, capsys):
     assert "Exchange" not in _plan(capsys, inserts).split("FileScan")[0]
     updated = merge_update(target.unionByName(rows), rows, ["id", "name"], {"line": F.col("src_line") * 10}, prefer=["line"])
     assert sorted(row.line for row in updated.collect()) == [9, 9, 50, 50, 60, 60, 80]
+
+
+def test_loading_is_dealt_over_more_parts_than_cores(spark, tmp_path):
+    t = dt.datetime(2025, 1, 6, 12)
+    files = 3 * spark.sparkContext.defaultParallelism
+    _records(spark, [(f"f{n}", 1, t, "{}") for n in range(files)]).repartition(files, "log_file_name").write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "records"))
+    pipeline = g.LogPipeline(spark, str(tmp_path / "logs"))
+    before = spark.conf.get("spark.sql.files.minPartitionNum", None)
+    assert pipeline.ingest(spark.read.parquet(str(tmp_path / "records"))) == files
+    assert len(pipeline.raw_logs().inputFiles()) > 2 * spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) == before
+
+
+def test_list_of_keys_is_worked_out_once(spark, tmp_path, capsys):
+    spark.range(5).write.parquet(str(tmp_path / "keys"))
+    keys = broadcast_if_small(spark.read.parquet(str(tmp_path / "keys")).distinct())
+    assert "FileScan" not in _plan(capsys, keys) and keys.count() == 5
+
+
+def test_addresses_have_four_parts_up_to_255(spark):
+    # Made-up addresses.
+    values = {"1.2.3.4": 16909060, "255.255.255.255": 4294967295, "0.0.0.0": 0, "001.02.0003.00000000000000000000000000004": 16909060,
+              "1.2.3.256": None, "1.2.3": None, "1.2.3.4.5": None, "1..3.4": None, "1.2.3.4\n": None, " 1.2.3.4": None, "1.2.3.-4": None, None: None}
+    rows = spark.createDataFrame([(text,) for text in values], "address string").select("address", ipv4_to_long(F.col("address")).alias("value")).collect()
+    assert {row.address: row.value for row in rows} == values
